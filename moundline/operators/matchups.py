@@ -5,6 +5,7 @@ materialized before they are joined: Spark then broadcasts them while they are s
 otherwise splits that player's partition.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -26,22 +27,28 @@ MATCHUP_FEATURES = (*PITCHER_TRAITS, *BATTER_TRAITS, *INTERACTIONS)
 
 
 @dataclass(frozen=True)
-class Traits:
-    """The figures that interactions are made of, one row per pitcher id and per batter."""
+class Lookups:
+    """A table about pitchers and one about batters, each unique on the player and ``keys``."""
 
     pitching: DataFrame
     batting: DataFrame
+    keys: Sequence[str] = ()
 
-    @classmethod
-    def of(cls, pitcher_summary: DataFrame, batter_summary: DataFrame) -> "Traits":
-        """Select the traits from both summaries."""
-        pitching = pitchers.primary_summary(pitcher_summary).select("pitcher", *PITCHER_TRAITS)
-        return cls(pitching, batter_summary.select("batter", *BATTER_TRAITS))
+    def materialized(self) -> "Lookups":
+        """Compute both tables now, so that Spark knows their sizes."""
+        return Lookups(*materialize_all(self.pitching, self.batting), self.keys)
 
-    def attach(self, pairs: DataFrame) -> DataFrame:
-        """Add both players' traits and their interactions; null for an unknown player."""
-        joined = pairs.join(self.pitching, "pitcher", "left").join(self.batting, "batter", "left")
-        return joined.withColumns(interactions()).select(*pairs.columns, *MATCHUP_FEATURES)
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Append both players' columns, which are null for a player without a row."""
+        with_pitcher = rows.join(self.pitching, ["pitcher", *self.keys], "left")
+        joined = with_pitcher.join(self.batting, ["batter", *self.keys], "left")
+        return joined.selectExpr(*dict.fromkeys([*rows.columns, *joined.columns]))
+
+
+def traits(pitcher_summary: DataFrame, batter_summary: DataFrame) -> Lookups:
+    """The figures that interactions are made of."""
+    pitching = pitchers.primary_summary(pitcher_summary).select("pitcher", *PITCHER_TRAITS)
+    return Lookups(pitching, batter_summary.select("batter", *BATTER_TRAITS))
 
 
 def meetings(appearances: DataFrame) -> DataFrame:
@@ -49,15 +56,15 @@ def meetings(appearances: DataFrame) -> DataFrame:
     return appearances.groupBy("pitcher", "batter").agg(F.count("*").alias("meetings"))
 
 
-def matchup_interactions(pairs: DataFrame, traits: Traits) -> DataFrame:
-    """The three interaction features of each pair."""
-    return Traits(*materialize_all(traits.pitching, traits.batting)).attach(pairs)
+def matchup_interactions(pairs: DataFrame, player_traits: Lookups) -> DataFrame:
+    """Both players' traits and the three interaction features of each pair."""
+    return player_traits.materialized().attach(pairs).withColumns(interactions())
 
 
-def request_features(requests: DataFrame, traits: Traits) -> DataFrame:
+def request_features(requests: DataFrame, stored_traits: Lookups) -> DataFrame:
     """Traits, interactions and base state for a table or a stream of requests."""
     situation = base_state()
-    answered = traits.attach(requests.withColumns(situation))
+    answered = stored_traits.attach(requests).withColumns(interactions() | situation)
     return answered.select("request_id", "pitcher", "batter", *MATCHUP_FEATURES, *situation)
 
 
@@ -79,15 +86,14 @@ def power_suppression(appearances: DataFrame) -> DataFrame:
     ``power_suppression`` is one minus that. ``suppression_vs_power``, its product with the
     batter's ``power_score``, is highest where a slugger meets a pitcher who keeps the ball down.
     """
-    allowed, generated = materialize_all(
+    power = Lookups(
         _power_scores(appearances, "pitcher", "power_allowed"),
         _power_scores(appearances, "batter", "power_score"),
     )
     figures = ("meetings", "power_allowed", "power_suppression", "power_score")
     return (
-        meetings(appearances)
-        .join(allowed, "pitcher", "left")
-        .join(generated, "batter", "left")
+        power.materialized()
+        .attach(meetings(appearances))
         .withColumn("power_suppression", round_half_even("1 - power_allowed"))
         .select("pitcher", "batter", *figures)
         .withColumn("suppression_vs_power", F.expr("power_suppression * power_score"))
@@ -114,24 +120,17 @@ def pitch_type_matchups(
     requests: DataFrame, pitcher_profile: DataFrame, batter_profile: DataFrame
 ) -> DataFrame:
     """For each request, how the pitcher throws the pitch asked about and how the batter hits it."""
-    thrown, faced = materialize_all(
-        pitchers.primary_pitches(pitcher_profile).selectExpr(
-            *("pitcher", "pitch_type", "total_pitches", "pitch_type_percentage"),
-            *("release_speed_mean", "stuff_score", "command_score"),
-            "woba_value_mean AS pitcher_woba",
-        ),
-        batters.primary_pitches(batter_profile).selectExpr(
-            *("batter", "pitch_type", "pitches_seen"),
-            *("whiff_rate", "chase_rate", "avg_exit_velocity"),
-            "woba_value_mean AS batter_woba",
-        ),
+    thrown = pitchers.primary_pitches(pitcher_profile).selectExpr(
+        *("pitcher", "pitch_type", "total_pitches", "pitch_type_percentage"),
+        *("release_speed_mean", "stuff_score", "command_score"),
+        "woba_value_mean AS pitcher_woba",
     )
-    asked = requests.select("request_id", "pitcher", "batter", "pitch_type")
-    return (
-        asked.join(thrown, ["pitcher", "pitch_type"], "left")
-        .join(faced, ["batter", "pitch_type"], "left")
-        .select(*asked.columns, *thrown.columns[2:], *faced.columns[2:])
+    faced = batters.primary_pitches(batter_profile).selectExpr(
+        *("batter", "pitch_type", "pitches_seen", "whiff_rate", "chase_rate", "avg_exit_velocity"),
+        "woba_value_mean AS batter_woba",
     )
+    asked = requests.select("request_id", "pitcher", "batter", "pitch_type")
+    return Lookups(thrown, faced, ["pitch_type"]).materialized().attach(asked)
 
 
 def best_pitcher_choice(

@@ -17,7 +17,7 @@ from moundline.operators.pitches import seasons_of, with_game_day
 from moundline.session import map_concurrently, run_concurrently
 from moundline.sources import files
 from moundline.sources.csv_lines import OK, REJECTED_STATUSES, parse_lines
-from moundline.sources.schemas import CORE_COLUMNS, KEY_COLUMNS, check_columns
+from moundline.sources.schemas import CORE_COLUMNS, KEY_COLUMNS, check_columns, small_frame
 from moundline.sources.scratch import materialize
 from moundline.sources.tables import write_table
 
@@ -158,9 +158,9 @@ def backfill_seasons(
             F.max("game_date").alias("last_date"),
         )
     )
-    spans = ", ".join(f"(DATE'{each.start}', DATE'{each.end}')" for each in windows)
+    spans = [(each.start, each.end) for each in windows]
     return (
-        pitches.sparkSession.sql(f"VALUES {spans} AS windows(start_dt, end_dt)")
+        small_frame(pitches.sparkSession, spans, {"start_dt": "date", "end_dt": "date"})
         .join(contents, _label("start_dt", "end_dt") == F.col(RANGE_COLUMN), "left")
         .drop(RANGE_COLUMN)
         .fillna(0, ["row_count", "games"])

@@ -5,10 +5,8 @@ from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from moundline.operators import analyses
-from moundline.operators.relational import union_all
 from moundline.session import map_concurrently
 from moundline.sources import files
 from moundline.sources.processed import (
@@ -20,6 +18,7 @@ from moundline.sources.processed import (
     PROFILE_TABLES,
     load_tables,
 )
+from moundline.sources.schemas import small_frame
 from moundline.sources.tables import table_path, write_table
 
 log = logging.getLogger(__name__)
@@ -75,18 +74,14 @@ def analysis_report(
     """
     tables = load_tables(spark, processed_folder, PROFILE_TABLES)
 
-    def run(name: str) -> DataFrame:
+    def run(name: str) -> tuple[str, str, int]:
         compute, reads = contents[name]
         try:
             rows = _save(compute(*(tables[table] for table in reads)), report_folder, name)
-            status = "saved" if rows else "empty"
         except Exception:
             log.exception("analysis %s failed", name)
-            status, rows = "failed", 0
-        return spark.range(1, numPartitions=1).select(
-            F.lit(name).alias("analysis"),
-            F.lit(status).alias("status"),
-            F.lit(rows).cast("bigint").alias("row_count"),
-        )
-
-    return union_all(map_concurrently(spark, run, contents))
+            return name, "failed", 0
+        return name, "saved" if rows else "empty", rows
+
+    columns = {"analysis": "string", "status": "string", "row_count": "bigint"}
+    return small_frame(spark, map_concurrently(spark, run, contents), columns)

@@ -93,6 +93,11 @@ def zone_swing_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).batter_ratings.select("batter", "zone_swing_rate")
 
 
+def batter_side(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The side of the plate on which each batter first stood."""
+    return batters.batting_sides(Inputs(spark, data_dir).appearances)
+
+
 def qualified_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings of the batters whose sample is large enough to compare."""
     return analyses.qualified(Inputs(spark, data_dir).batter_ratings, analyses.MIN_PITCHES_OVERALL)

@@ -16,7 +16,7 @@ def matchup_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def matchup_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Velocity, stuff and command against the batter's weaknesses, for every pair that has met."""
     data = Inputs(spark, data_dir)
-    traits = matchups.Traits.of(data.pitcher_summary, data.batter_ratings)
+    traits = matchups.traits(data.pitcher_summary, data.batter_ratings)
     return matchups.matchup_interactions(matchups.meetings(data.appearances), traits)
 
 

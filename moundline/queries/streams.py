@@ -48,3 +48,10 @@ def stream_matchup_features(spark: SparkSession, data_dir: str) -> DataFrame:
     data, job = Inputs(spark, data_dir), requests.MatchupFeatures(spark, scratch_folder(spark))
     job.prepare(data.pitcher_summary, data.batter_ratings)
     return _answer_requests(job, data)
+
+
+def stream_outcome_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score requests as they arrive with saved hit, strikeout and walk models."""
+    data, job = Inputs(spark, data_dir), requests.OutcomeScoring(spark, scratch_folder(spark))
+    job.prepare(data.pitches)
+    return _answer_requests(job, data)

@@ -1,9 +1,11 @@
 """Declared layouts of the input tables, and the check that an input fits them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 AT_BAT_KEY = ("game_pk", "at_bat_number")
 PITCH_KEY = (*AT_BAT_KEY, "pitch_number")
@@ -102,10 +104,18 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def small_frame(
+    spark: SparkSession, rows: Iterable[Sequence], columns: Mapping[str, str]
+) -> DataFrame:
+    """A job's few status rows as a table. Going through Arrow needs no Python workers."""
+    schema = T.DataType.fromDDL(ddl(columns))
+    records = [dict(zip(columns, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def empty_frame(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     """A table of the given layout without rows."""
-    blanks = [f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in columns.items()]
-    return spark.range(0).selectExpr(*blanks)
+    return small_frame(spark, [], columns)
 
 
 def check_columns(frame: DataFrame, required: Mapping[str, str], name: str) -> DataFrame:

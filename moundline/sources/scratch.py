@@ -1,6 +1,7 @@
 """Working storage that outlives any executor: folders under ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,16 +29,18 @@ def scratch_folder(spark: SparkSession) -> str:
     return files.make_temporary_folder(spark, shared_folder(spark), "moundline")
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``frame`` once into a scratch table and return that table.
 
     This cuts the lineage, and it tells Spark the true size of the result: a later join
     broadcasts it only if it is under the broadcast threshold, and otherwise shuffles both sides,
-    which lets adaptive execution split the partitions of hot keys.
+    which lets adaptive execution split the partitions of hot keys. Use ``partition_by`` for a
+    table that will be read one slice at a time.
     """
     spark = frame.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    frame.write.parquet(path)
+    clustered = frame.hint("rebalance", *partition_by) if partition_by else frame
+    clustered.write.parquet(path, partitionBy=list(partition_by))
     return spark.read.schema(frame.schema).parquet(path)
 
 

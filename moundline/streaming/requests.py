@@ -6,12 +6,20 @@ Spark's file sink records which files belong to which batch, so each answer is s
 
 from abc import ABC, abstractmethod
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moundline.operators.matchups import Traits, request_features
-from moundline.sources.schemas import REQUEST_COLUMNS, empty_frame
+from moundline.functions.flags import base_state
+from moundline.functions.scores import interactions
+from moundline.models.features import History, at_bat_features, usual_hands
+from moundline.models.outcomes import OUTCOME_MODEL
+from moundline.operators.matchups import Lookups, request_features, traits
+from moundline.session import run_concurrently
 from moundline.sources import files
+from moundline.sources.schemas import REQUEST_COLUMNS, empty_frame
+from moundline.sources.scratch import materialize
 from moundline.sources.tables import load_table, write_tables
 from moundline.streaming import runner
 
@@ -39,17 +47,53 @@ class RequestJob(ABC):
             return self.spark.read.parquet(self._answers)
         return self.answer(empty_frame(self.spark, REQUEST_COLUMNS))
 
+    def _store(self, name: str, lookups: Lookups) -> None:
+        tables = {f"pitcher_{name}": lookups.pitching, f"batter_{name}": lookups.batting}
+        write_tables(tables, self.folder)
+
+    def _load(self, name: str) -> Lookups:
+        roles = ("pitcher", "batter")
+        return Lookups(*(load_table(self.spark, self.folder, f"{role}_{name}") for role in roles))
+
 
 class MatchupFeatures(RequestJob):
     """Both players' traits, their interactions and the base state for each request."""
 
     def prepare(self, pitcher_summary: DataFrame, batter_summary: DataFrame) -> None:
         """Store what the stream looks up."""
-        traits = Traits.of(pitcher_summary, batter_summary)
-        tables = {"pitcher_traits": traits.pitching, "batter_traits": traits.batting}
-        write_tables(tables, self.folder)
+        self._store("traits", traits(pitcher_summary, batter_summary))
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        return request_features(requests, self._load("traits"))
+
+
+class OutcomeScoring(RequestJob):
+    """Hit, strikeout and walk probabilities for each request, also for unknown players."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._model = f"{folder}/model"
+
+    def prepare(self, pitches: DataFrame) -> None:
+        """Train on every season, and store the models with profiles over all the pitches."""
+        run_concurrently(
+            self.spark,
+            lambda: OUTCOME_MODEL.fit(materialize(at_bat_features(pitches)), self._model),
+            lambda: self._store("profiles", History(pitches, per_season=False).overall()),
+            lambda: self._store("hands", usual_hands(pitches)),
+        )
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        pitching = load_table(self.spark, self.folder, "pitcher_traits")
-        batting = load_table(self.spark, self.folder, "batter_traits")
-        return request_features(requests, Traits(pitching, batting))
+        rows = self._load("hands").attach(self._load("profiles").attach(requests))
+        same_hand = F.expr("throws_left = if(throws_left, left_vs_left, left_vs_right)")
+        features = rows.withColumns(interactions() | base_state() | {"same_hand": same_hand})
+        if files.exists(self.spark, self._model):
+            scored = OUTCOME_MODEL.score(PipelineModel.load(self._model), features)
+        else:
+            scored = features.withColumns(dict.fromkeys(OUTCOME_MODEL.labels, F.expr("double(NULL)")))
+        return scored.selectExpr(
+            *("request_id", "pitcher", "batter"),
+            "total_pitches IS NOT NULL AS known_pitcher",
+            "total_pitches_seen IS NOT NULL AS known_batter",
+            *OUTCOME_MODEL.labels,
+        )
