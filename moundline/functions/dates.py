@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+ISO_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+
 _SECONDS_PER_HOUR = 3600
 _SECONDS_PER_DAY = 24 * _SECONDS_PER_HOUR
 
@@ -15,7 +16,7 @@ def season() -> Column:
 
 def strict_date(text: str) -> Column:
     """The date in a text column; null unless it is a real day written exactly as YYYY-MM-DD."""
-    return F.when(F.col(text).rlike(_ISO_DATE), F.col(text).try_cast("date"))
+    return F.when(F.col(text).rlike(rf"\A{ISO_DATE}\z"), F.col(text).try_cast("date"))
 
 
 def utc_day(instant: str) -> Column:

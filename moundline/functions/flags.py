@@ -75,9 +75,9 @@ def _angle_in(band: tuple[float, float]) -> str:
     return f"launch_angle BETWEEN {band[0]} AND {band[1]}"
 
 
-def is_one_of(name: str, values: Sequence[str]) -> Column:
-    """Whether a text column holds one of the values; false if it is null."""
-    return F.isnotnull(name) & F.col(name).isin(*values)
+def is_one_of(name: str, codes: Sequence[str]) -> Column:
+    """Whether a text column holds one of the codes; false if it is null."""
+    return F.expr(f"({name} IN ({', '.join(map(repr, codes))})) IS TRUE")
 
 
 def is_legal_count() -> Column:

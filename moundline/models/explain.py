@@ -42,7 +42,7 @@ def feature_importance(
     return small_frame(spark, shares, columns).withColumn("rank", F.row_number().over(largest_first))
 
 
-def _read_trees(spark: SparkSession, forest: RandomForestRegressionModel) -> list[dict[int, Row]]:
+def read_trees(spark: SparkSession, forest: RandomForestRegressionModel) -> list[dict[int, Row]]:
     """The nodes of each tree by id. Their number is fixed by the forest's size, not the data's."""
     path = f"{scratch_folder(spark)}/forest"
     forest.save(path)
@@ -87,7 +87,7 @@ def _leaf_table(shares: np.ndarray) -> np.ndarray:
 
 def _shapley_values(spark: SparkSession, forest: RandomForestRegressionModel) -> tuple[float, Column]:
     """A forest's mean prediction, and an array column of each feature's contribution to a row's."""
-    trees = _read_trees(spark, forest)
+    trees = read_trees(spark, forest)
     base, tables = 0.0, []
     for tree in trees:
         for prediction, conditions in _leaves(tree, tree[0], {}):

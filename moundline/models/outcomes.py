@@ -67,14 +67,17 @@ def _linear_inputs(training: DataFrame) -> list[str]:
 
     They are held to two deviations, as a profile of a few at-bats can take any value.
     """
-    moments = training.selectExpr(
-        *(f"array(avg(double({name})), stddev_pop(double({name})))" for name in AT_BAT_FEATURES)
-    ).first()
+    values = F.array(*(F.col(name).cast("double") for name in AT_BAT_FEATURES))
+    moments = (
+        training.select(F.posexplode(values))
+        .groupBy("pos")
+        .agg(F.avg("col"), F.when(F.min("col") < F.max("col"), F.stddev_pop("col")))
+    )
     return [
-        f"greatest(-2D, least(2D, coalesce((double({name}) - {mean:e}) / {deviation:e}, 0D)))"
-        if deviation and deviation > 1e-9
+        f"greatest(-2D, least(2D, coalesce((double({name}) - ({mean:e})) / {deviation:e}, 0D)))"
+        if deviation
         else "0D"
-        for name, (mean, deviation) in zip(AT_BAT_FEATURES, moments)
+        for name, (_, mean, deviation) in zip(AT_BAT_FEATURES, sorted(moments.collect()))
     ]
 
 
@@ -83,7 +86,7 @@ def joint_outcome_probabilities(features: DataFrame, model_path: str) -> DataFra
     training, latest = split_latest_season(features)
     if size := training.count():
         regression = LogisticRegression(
-            featuresCol=VECTOR, family="multinomial", regParam=RIDGE_PENALTY, maxIter=30
+            featuresCol=VECTOR, family="multinomial", regParam=RIDGE_PENALTY, tol=1e-4
         )
         pipeline = Pipeline(stages=[*vectorizer(_linear_inputs(training)), regression])
         labelled = in_fixed_order(training, size, PITCH_KEY).select("*", _class_index())

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from moundline.session import map_concurrently
 from moundline.sources.schemas import PITCH_KEY
-from moundline.sources.scratch import materialize
+from moundline.sources.scratch import cached, materialize
 
 VECTOR = "_features"
 SEED = 1
@@ -26,7 +26,7 @@ MISSING = -1e6
 # sibling leaves that predict the same class, which leaves nothing of a tree for a rare outcome.
 random_forest = partial(
     RandomForestRegressor,
-    numTrees=40,
+    numTrees=20,
     maxDepth=5,
     minInstancesPerNode=200,
     featureSubsetStrategy="sqrt",
@@ -102,17 +102,13 @@ class TreeModel:
         targets = [f"double({label}) AS {label}" for label in self.labels.values()]
         rows = training.selectExpr(*self.key, *self.features, *targets)
         encoder = self._encoder(rows)
-        rows = in_fixed_order(rows, size, self.key).persist()
-        encoded = encoder.transform(rows)
-
-        def fit_one(output: str) -> RegressionModel:
-            columns = {"labelCol": self.labels[output], "predictionCol": output}
-            return self.learner(featuresCol=VECTOR, seed=SEED, **columns).fit(encoded)
-
-        try:
-            ensembles = map_concurrently(training.sparkSession, fit_one, self.labels)
-        finally:
-            rows.unpersist()
+        learners = [
+            self.learner(featuresCol=VECTOR, labelCol=label, predictionCol=output, seed=SEED)
+            for output, label in self.labels.items()
+        ]
+        with cached(in_fixed_order(rows, size, self.key)) as ordered:
+            encoded = encoder.transform(ordered)
+            ensembles = map_concurrently(rows.sparkSession, lambda one: one.fit(encoded), learners)
         fitted = PipelineModel([*encoder.stages, *ensembles])
         return save_and_reload(fitted, path) if path else fitted
 

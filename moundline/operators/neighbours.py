@@ -25,17 +25,15 @@ _FINEST_CELL = 2.0**-30
 _MARGIN = 1 + 1e-9
 
 
-def _standardize(rows: DataFrame, key: str, features: Sequence[str]) -> tuple[DataFrame, float]:
-    """Points with coordinates from 0 in standard deviations, and the largest coordinate."""
-    spreads = rows.agg(*(F.struct(F.min(f), F.max(f), F.stddev_pop(f)) for f in features)).first()
-    axes, extent = [], 1.0
-    for feature, (low, high, deviation) in zip(features, spreads):
-        if low == high:
-            axes.append(F.lit(0.0).alias(feature))
-        else:
-            axes.append(((F.col(feature) - low) / deviation).alias(feature))
+def _standardize(rows: DataFrame, axes: Sequence[str]) -> tuple[DataFrame, float]:
+    """Coordinates from 0 in standard deviations, and the largest of them."""
+    spreads = rows.agg(*(F.struct(F.min(a), F.max(a), F.stddev_pop(a)) for a in axes)).first()
+    scaled, extent = dict.fromkeys(axes, F.lit(0.0)), 1.0
+    for axis, (low, high, deviation) in zip(axes, spreads):
+        if low != high:
+            scaled[axis] = (F.col(axis) - low) / deviation
             extent = max(extent, (high - low) / deviation)
-    return rows.select(F.col(key).alias("id"), *axes), extent
+    return rows.withColumns(scaled), extent
 
 
 def _as_others(points: DataFrame, axes: Sequence[str]) -> DataFrame:
@@ -105,16 +103,17 @@ def nearest_neighbours(rows: DataFrame, key: str, features: Sequence[str], k: in
     Distance is Euclidean, with each feature in population standard deviations and a constant one
     ignored. Ties go to the smaller key. Rows that lack a feature are left out.
     """
-    complete = materialize(rows.select(key, *features).dropna())
-    points, extent = _standardize(complete, key, features)
+    axes = [f"axis_{index}" for index in range(len(features))]
+    complete = materialize(rows.select(key, *features).dropna().toDF("id", *axes))
+    points, extent = _standardize(complete, axes)
     # A search also finds the point that asks. Of the points at one location, only the first
     # k + 1 can ever be among the k + 1 nearest, since ties go to the smaller key.
     count = k + 1
-    targets = _ranked(points, features, ["id"], count).drop("rank")
-    balls = materialize(_search_radii(targets, features, extent, count))
+    targets = _ranked(points, axes, ["id"], count).drop("rank")
+    balls = materialize(_search_radii(targets, axes, extent, count))
     nearest_first = ["distance", "other_id"]
-    nearest = _ranked(_within_radius(balls, targets, features), features, nearest_first, count)
-    others = points.join(materialize(nearest), list(features)).where("id <> other_id")
+    nearest = _ranked(_within_radius(balls, targets, axes), axes, nearest_first, count)
+    others = points.join(materialize(nearest), axes).where("id <> other_id")
     return _ranked(others, ["id"], nearest_first, k).selectExpr(
         f"id AS {key}", "rank", "other_id AS neighbour", "distance"
     )

@@ -108,33 +108,32 @@ def overlap_audit(old: DataFrame, new: DataFrame) -> DataFrame:
     shapes = dataset_shapes(old.sparkSession, {"old": old, "new": new})
     filled, start, end = shapes.agg(F.count("*"), F.max("first_date"), F.min("last_date")).first()
     shared_day = F.col("game_date").between(start, end) if filled == 2 else F.lit(False)
-    compared = sorted(set(old.columns).intersection(new.columns).difference(PITCH_KEY))
+    shared = set(old.columns).intersection(new.columns).difference(PITCH_KEY)
+    compared = {name: quoted(name) for name in sorted(shared)}
 
-    def versions(download: DataFrame) -> DataFrame:
-        in_span = with_game_day(download).where(shared_day)
-        return nan_to_null(in_span).groupBy(*PITCH_KEY, *map(quoted, compared)).count()
+    def versions(download: DataFrame, side: str) -> DataFrame:
+        in_span = nan_to_null(with_game_day(download).where(shared_day))
+        counted = in_span.groupBy(*PITCH_KEY, *compared.values()).agg(F.count("*").alias("_copies"))
+        content = F.struct(*compared.values()).alias(side)
+        return counted.select(*PITCH_KEY, content, F.col("_copies").alias(f"{side}_copies"))
 
-    differences = F.concat_ws(
-        ",",
-        *(F.when(F.expr(f"NOT old.{quoted(c)} <=> new.{quoted(c)}"), c) for c in compared),
-    )
+    differing = (F.when(F.expr(f"NOT old.{c} <=> new.{c}"), name) for name, c in compared.items())
     status = (
-        F.when(F.isnull("new.count"), "only_old")
-        .when(F.isnull("old.count"), "only_new")
-        .when(F.col("differences") == "", "same")
+        F.when(F.isnull("new"), "only_old")
+        .when(F.isnull("old"), "only_new")
+        .when(F.size("differing") == 0, "same")
         .otherwise("changed")
     )
     return (
-        versions(old)
-        .alias("old")
-        .join(versions(new).alias("new"), list(PITCH_KEY), "full")
-        .withColumn("differences", differences)
+        versions(old, "old")
+        .join(versions(new, "new"), list(PITCH_KEY), "full")
+        .withColumn("differing", F.array_compact(F.array(*differing)))
         .withColumn("status", status)
         .selectExpr(
             *(f"bigint({key}) AS {key}" for key in PITCH_KEY),
-            "coalesce(old.count, 0) AS old_copies",
+            "coalesce(old_copies, 0) AS old_copies",
             "status",
-            "CASE WHEN status = 'changed' THEN differences END AS changed_columns",
+            "CASE WHEN status = 'changed' THEN array_join(differing, ',') END AS changed_columns",
         )
     )
 

@@ -97,10 +97,10 @@ class Totals:
         return rows.groupBy(*by, *self.keys).agg(*map(F.expr, parts))
 
     def combine(self, totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """Add up rows of totals; a group whose rows were all taken back disappears."""
+        """Add up rows of totals that belong to the same group."""
         parts = [f"sum({name}) AS {name}" for name in self._additive]
         parts += [f"{_pooled_deviation(name)} AS m2_{name}" for name in self.spreads]
-        return totals.groupBy(*by, *self.keys).agg(*map(F.expr, parts)).where(f"{ROWS} <> 0")
+        return totals.groupBy(*by, *self.keys).agg(*map(F.expr, parts))
 
     def negate(self, totals: DataFrame) -> DataFrame:
         """Totals that take these rows back when combined."""

@@ -4,22 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moundline.sources.bucketed import BucketedTable
-from moundline.sources.schemas import FEED_COLUMNS, PITCH_COLUMNS, PITCH_KEY, check_columns
+from moundline.sources.schemas import (
+    CORE_COLUMNS,
+    FEED_COLUMNS,
+    PITCH_COLUMNS,
+    PITCH_KEY,
+    check_columns,
+    conform,
+)
 
 
 def _newest(versions: DataFrame) -> DataFrame:
-    """Each pitch's newest version, and whether any of its versions came from a download.
+    """Each pitch's newest version, and the number of the last download that had the pitch.
 
-    Downloaded rows have no ``sent_at``, which sorts before that of every message.
+    Downloaded rows have no ``sent_at``, so any message beats them; among them the later wins.
     """
-    content = [name for name in FEED_COLUMNS if name not in PITCH_KEY]
+    content = F.struct(*(name for name in FEED_COLUMNS if name not in PITCH_KEY))
     return (
         versions.groupBy(*PITCH_KEY)
         .agg(
-            F.max_by(F.struct(*content), F.struct("sent_at", "message_id")).alias("newest"),
-            F.max("downloaded").alias("downloaded"),
+            F.max_by(content, F.struct("sent_at", "message_id", "download")).alias("newest"),
+            F.max("download").alias("download"),
         )
-        .select(*PITCH_KEY, "newest.*", "downloaded")
+        .select(*PITCH_KEY, "newest.*", "download")
     )
 
 
@@ -33,28 +40,24 @@ class PitchArchive:
     def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
         self._table = BucketedTable(spark, folder, "game_pk", buckets)
 
-    def add_download(self, name: str, pitches: DataFrame) -> None:
+    def add_download(self, pitches: DataFrame) -> None:
         """Store downloaded pitches, each once. A pitch that has a message keeps that version."""
-        rows = check_columns(pitches, PITCH_COLUMNS, name).selectExpr(
-            "bigint(NULL) AS message_id",
-            "CAST(NULL AS TIMESTAMP_LTZ) AS sent_at",
-            *PITCH_COLUMNS,
-            "true AS downloaded",
-        )
-        self._table.merge(f"download-{name}", rows, PITCH_KEY, _newest)
+        self._merge(check_columns(pitches, CORE_COLUMNS, "download"), downloaded=True)
 
-    def merge_messages(self, name: str, messages: DataFrame) -> None:
+    def merge_messages(self, messages: DataFrame) -> None:
         """Insert new pitches and replace corrected ones, whole."""
-        rows = check_columns(messages, FEED_COLUMNS, name).selectExpr(
-            *FEED_COLUMNS, "false AS downloaded"
-        )
-        self._table.merge(f"messages-{name}", rows, PITCH_KEY, _newest)
+        self._merge(check_columns(messages, FEED_COLUMNS, "messages"), downloaded=False)
 
     def read(self) -> DataFrame:
         """The current pitches, each with its winning message and its ``origin``."""
         origin = (
             F.when(F.isnull("message_id"), "archive")
-            .when(F.col("downloaded"), "updated")
+            .when(F.isnotnull("download"), "updated")
             .otherwise("inserted")
         )
         return self._table.read().select(*PITCH_COLUMNS, "message_id", origin.alias("origin"))
+
+    def _merge(self, rows: DataFrame, downloaded: bool) -> None:
+        sequence = self._table.merge_count() if downloaded else None
+        versions = conform(rows, FEED_COLUMNS).withColumn("download", F.lit(sequence).cast("int"))
+        self._table.merge(versions, _newest)

@@ -11,12 +11,19 @@ from moundline.operators.pitches import (
     combine_downloads,
     enrich,
     plate_appearances,
+    with_game_day,
     with_pitch_flags,
 )
 from moundline.operators.relational import union_all
 from moundline.session import run_concurrently
 from moundline.sources import processed, raw
-from moundline.sources.schemas import CORE_COLUMNS, PLAYER_COLUMNS, check_columns
+from moundline.sources.schemas import (
+    CORE_COLUMNS,
+    PITCH_COLUMNS,
+    PLAYER_COLUMNS,
+    check_columns,
+    empty_frame,
+)
 from moundline.sources.scratch import materialize
 from moundline.sources.tables import write_table, write_tables
 
@@ -34,9 +41,17 @@ _PITCHES_PER_ROW = {
 
 
 def read_pitches(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
-    """Combine raw datasets and check that together they hold what profiles need."""
-    combined = combine_downloads(raw.read_datasets(spark, paths))
-    return check_columns(combined, CORE_COLUMNS, "the raw datasets")
+    """Check that each raw dataset holds what profiles need, and combine them.
+
+    The declared layout takes part as an empty download, so its optional columns are always there.
+    """
+    downloads = {
+        name: check_columns(with_game_day(frame), CORE_COLUMNS, name)
+        for name, frame in raw.read_datasets(spark, paths).items()
+    }
+    if not downloads:
+        raise ValueError("there are no raw datasets to read")
+    return combine_downloads({"": empty_frame(spark, PITCH_COLUMNS), **downloads})
 
 
 def write_pitcher_tables(flagged: DataFrame, folder: str) -> dict[str, DataFrame]:

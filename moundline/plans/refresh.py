@@ -6,6 +6,7 @@ from moundline.operators import batters
 from moundline.operators.names import with_batter_names
 from moundline.operators.pitches import plate_appearances, with_game_day, with_pitch_flags
 from moundline.sources.bucketed import BucketedTable
+from moundline.sources.scratch import materialize
 
 
 class BatterProfileStore:
@@ -24,8 +25,9 @@ class BatterProfileStore:
         def renew(totals: DataFrame) -> DataFrame:
             return with_batter_names(batters.with_profile(batters.TOTALS.combine(totals)), players)
 
-        added = batters.tally(plate_appearances(with_pitch_flags(with_game_day(pitches))))
-        self._table.merge(name, added, ["batter"], renew)
+        if not self.has_download(name):
+            added = batters.tally(plate_appearances(with_pitch_flags(with_game_day(pitches))))
+            self._table.merge(materialize(added), renew, name)
 
     def read(self) -> DataFrame:
         """The profiles, equal to those built at once from all downloads so far."""

@@ -18,7 +18,7 @@ from moundline.sources.processed import (
     PROFILE_TABLES,
     load_tables,
 )
-from moundline.sources.schemas import small_frame
+from moundline.sources.schemas import empty_frame, small_frame
 from moundline.sources.tables import table_path, write_table
 
 log = logging.getLogger(__name__)
@@ -50,16 +50,10 @@ ANALYSES = {
 }
 
 
-def _save(result: DataFrame, report_folder: str, name: str) -> int:
-    """Store a result that has rows. An empty one only blanks what an earlier report stored."""
-    result.persist()
-    try:
-        rows = result.count()
-        if rows or files.exists(result.sparkSession, table_path(report_folder, name)):
-            return write_table(result.hint("rebalance"), report_folder, name).count()
-        return 0
-    finally:
-        result.unpersist()
+def _blank_earlier_result(spark: SparkSession, report_folder: str, name: str) -> None:
+    """Keep an earlier report's rows from passing for those of this one."""
+    if files.exists(spark, table_path(report_folder, name)):
+        write_table(empty_frame(spark, {"no_result": "string"}), report_folder, name)
 
 
 def analysis_report(
@@ -77,11 +71,15 @@ def analysis_report(
     def run(name: str) -> tuple[str, str, int]:
         compute, reads = contents[name]
         try:
-            rows = _save(compute(*(tables[table] for table in reads)), report_folder, name)
+            result = compute(*(tables[table] for table in reads))
+            if not result.isEmpty():
+                return name, "saved", write_table(result, report_folder, name).count()
+            status = "empty"
         except Exception:
             log.exception("analysis %s failed", name)
-            return name, "failed", 0
-        return name, "saved" if rows else "empty", rows
+            status = "failed"
+        _blank_earlier_result(spark, report_folder, name)
+        return name, status, 0
 
     columns = {"analysis": "string", "status": "string", "row_count": "bigint"}
     return small_frame(spark, map_concurrently(spark, run, contents), columns)

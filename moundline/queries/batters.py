@@ -121,5 +121,5 @@ def batter_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_batter_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every profiled batter with their volume and, if the register has it, their name."""
-    summary = Inputs(spark, data_dir).batter_summary
-    return summary.select("batter", "total_pitches_seen", "formatted_name")
+    ratings = Inputs(spark, data_dir).named_batter_ratings
+    return ratings.select("batter", "total_pitches_seen", "formatted_name")

@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from moundline.operators import batters, pitchers
+from moundline.operators.names import with_batter_names
 from moundline.operators.pitches import plate_appearances, with_pitch_flags
 from moundline.sources.scratch import scratch_folder
 from moundline.sources.tables import table_path, write_table
@@ -70,6 +71,10 @@ class Inputs:
     def batter_ratings(self) -> DataFrame:
         return batters.ratings(self.batter_totals)
 
+    @cached_property
+    def named_batter_ratings(self) -> DataFrame:
+        return with_batter_names(self.batter_ratings, self.players)
+
     @cached_property
     def batter_summary(self) -> DataFrame:
         return batters.overall_summary(self.appearances, self.players, self.batter_ratings)

@@ -115,8 +115,8 @@ def analysis_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_pitch_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive, merge the feed into it, and return one current row per pitch."""
     data, archive = Inputs(spark, data_dir), PitchArchive(spark, scratch_folder(spark))
-    archive.add_download("pitches", data.pitches)
-    archive.merge_messages("pitch_feed", data.table("pitch_feed"))
+    archive.add_download(data.pitches)
+    archive.merge_messages(data.table("pitch_feed"))
     return archive.read()
 
 

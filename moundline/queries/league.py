@@ -61,7 +61,7 @@ def power_contact_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batter_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key figures of the first ten batters."""
-    return analyses.batter_preview(Inputs(spark, data_dir).batter_summary)
+    return analyses.batter_preview(Inputs(spark, data_dir).named_batter_ratings)
 
 
 def platoon_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,13 +95,13 @@ def pressure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of 50 pitchers and 50 batters."""
     data = Inputs(spark, data_dir)
-    return analyses.sample_players(data.pitcher_summary, data.batter_summary)
+    return analyses.sample_players(data.pitcher_summary, data.named_batter_ratings)
 
 
 def velocity_contact_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampled pitchers' velocity beside sampled batters' contact rate."""
     data = Inputs(spark, data_dir)
-    return analyses.velocity_contact_pairs(data.pitcher_summary, data.batter_summary)
+    return analyses.velocity_contact_pairs(data.pitcher_summary, data.named_batter_ratings)
 
 
 def profile_total_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ def matchup_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pitcher and batter of each saved search, side by side."""
     data = Inputs(spark, data_dir)
     searches = data.table("name_searches")
-    return matchups.matchup_lookup(searches, data.pitcher_summary, data.batter_summary)
+    return matchups.matchup_lookup(searches, data.pitcher_summary, data.named_batter_ratings)
 
 
 def matchup_interactions(spark: SparkSession, data_dir: str) -> DataFrame:

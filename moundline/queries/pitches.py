@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from moundline.functions import flags
-from moundline.operators.pitches import PREVIOUS_PITCH, enrich, in_pitch_order
+from moundline.operators.pitches import PREVIOUS_PITCH, enrich, in_pitch_order, with_previous_pitch
 from moundline.queries.inputs import Inputs
 from moundline.sources import processed
 from moundline.sources.schemas import PITCH_KEY
@@ -36,7 +36,8 @@ def pitch_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def previous_pitch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type and result of the pitch before each pitch."""
-    return _keyed(enrich(Inputs(spark, data_dir).pitches), PREVIOUS_PITCH)
+    results = _keyed(Inputs(spark, data_dir).flagged, PREVIOUS_PITCH.values())
+    return _keyed(with_previous_pitch(results), PREVIOUS_PITCH)
 
 
 def zone_flag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,28 +1,45 @@
-"""Keyed updates of a plain Parquet table, by overwriting only the partitions they touch."""
+"""Upserts into a Parquet table, by overwriting only the partitions that they touch."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
+from dataclasses import asdict, dataclass
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moundline.sources import files
-from moundline.sources.schemas import quoted
+from moundline.sources.schemas import empty_frame, quoted
 from moundline.sources.tables import MissingTableError
 
 BUCKET = "bucket"
+SLOT = "slot"
+
+# One task rewrites one bucket, unless that is over twice the average size, within these limits.
+SMALL_BUCKET_ROWS = 50_000
+LARGE_BUCKET_ROWS = 5_000_000
+
+
+@dataclass
+class _State:
+    """What the last finished merge left: per bucket, its live slot and the rows it was offered."""
+
+    merges: int
+    last_update: str | None
+    schema: dict
+    slots: list[int]
+    offered: list[int]
 
 
 class BucketedTable:
-    """A Parquet table at ``<folder>/data``, partitioned by a hash of one key column.
+    """A table in ``folder``, partitioned by a hash of one key column.
 
-    Replacing a partition is not atomic, so an update first writes its partitions to
-    ``<folder>/staged``. If it is stopped while copying them over, the next update finishes the
-    copy before it starts. ``<folder>/applied`` has one marker per finished update.
+    Overwriting a partition is not atomic, so each bucket has two slots. A merge writes to the
+    spare slots of the buckets it touches and then records them as live. A merge that is stopped
+    has therefore changed nothing, and readers see whole merges only.
 
-    One writer at a time is supported. ``buckets`` is fixed when the table is first written and
-    defaults to the number of cores; the more there are, the less a small update rewrites.
+    One writer at a time is supported. ``buckets`` is fixed by the first merge and defaults to the
+    number of cores; the more there are, the less a small merge rewrites.
     """
 
     def __init__(
@@ -32,119 +49,117 @@ class BucketedTable:
         self._folder = folder
         self._bucket_by = bucket_by
         self._initial_buckets = buckets or spark.sparkContext.defaultParallelism
-        self._data = f"{folder}/data"
-        self._staged = f"{folder}/staged"
-        self._layout_file = f"{folder}/layout.json"
-        self._update_file = f"{self._staged}/_update.json"
+
+    def merge_count(self) -> int:
+        """How many merges have finished."""
+        state = self._state()
+        return state.merges if state else 0
 
     def exists(self) -> bool:
-        """Whether the first update has been stored."""
-        return self._layout() is not None
+        """Whether a merge has finished."""
+        return self.merge_count() > 0
 
     def has_applied(self, update_id: str) -> bool:
-        """Whether the update of that id has finished."""
-        layout = self._layout()
-        return layout is not None and (
-            update_id == layout["first_update"]
-            or files.exists(self._spark, self._marker(update_id))
+        """Whether the merge of that id has finished."""
+        state = self._state()
+        return state is not None and (
+            update_id == state.last_update or files.exists(self._spark, self._marker(update_id))
         )
 
     def read(self) -> DataFrame:
-        """The current rows; a table in the middle of an update is refused."""
-        if not self.exists() or self._unfinished_update():
-            raise MissingTableError(f"the table at {self._folder} is missing or being updated")
-        return self._scan(self._data).drop(BUCKET)
+        """The current rows. The frame stays readable during the next merge, but not beyond it."""
+        state = self._required_state()
+        return self._scan(state, range(len(state.slots)))
 
-    def matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def matching(self, rows: DataFrame, keys: Iterable[str]) -> DataFrame:
         """The stored rows that share ``keys`` with one of ``rows``; other buckets are not read."""
-        stored = self._read_buckets(self._buckets_of(rows))
-        return stored.join(rows.select(*keys).distinct(), list(keys), "left_semi")
+        state, keys = self._required_state(), list(keys)
+        stored = self._scan(state, self._rows_per_bucket(state, rows))
+        return stored.join(rows.select(keys).distinct(), keys, "left_semi")
 
     def merge(
         self,
-        update_id: str,
         changes: DataFrame,
-        keys: Sequence[str],
         resolve: Callable[[DataFrame], DataFrame],
+        update_id: str | None = None,
     ) -> None:
-        """Apply ``changes`` exactly once, however often ``update_id`` is offered.
+        """Apply ``changes``; with an ``update_id``, just once however often it is offered.
 
-        ``resolve`` receives the changes together with the stored rows that share their ``keys``,
-        and returns the rows to store for those keys. ``keys`` must include the bucket column.
+        ``resolve`` gets the changes together with the stored rows of their buckets, in the columns
+        of ``changes``. It returns the rows to store: at least one per value of the bucket column.
         """
-        if not self.exists():
-            self._create(update_id, resolve(changes))
+        if update_id is not None and self.has_applied(update_id):
             return
-        self._publish()
-        if not self.has_applied(update_id):
-            changes.persist()
-            try:
-                self._stage(update_id, changes, list(keys), resolve)
-            finally:
-                changes.unpersist()
-            self._publish()
-
-    def _create(self, update_id: str, rows: DataFrame) -> None:
+        state = self._state() or self._blank_state(changes)
+        arriving = self._rows_per_bucket(state, changes)
+        stored = self._scan(state, arriving)
+        rows = stored.select(*map(quoted, changes.columns)).unionByName(changes)
+        for bucket, count in arriving.items():
+            state.offered[bucket] += count
+            state.slots[bucket] ^= 1
+
+        resolved = self._resolve_by_bucket(state, rows, resolve)
+        if state.merges:
+            resolved = resolved.to(stored.schema)
+        if state.last_update is not None:
+            files.write_json(self._spark, self._marker(state.last_update), state.merges)
+        slot = F.substring(F.lit("".join(map(str, state.slots))), F.col(BUCKET) + 1, 1)
+        (
+            resolved.withColumn(BUCKET, self._bucket(state))
+            .withColumn(SLOT, slot)
+            .write.option("partitionOverwriteMode", "dynamic")
+            .parquet(f"{self._folder}/data", mode="overwrite", partitionBy=[BUCKET, SLOT])
+        )
+        state.merges += 1
+        state.last_update, state.schema = update_id, resolved.schema.jsonValue()
+        files.write_json(self._spark, self._state_file(state.merges), asdict(state))
+
+    def _resolve_by_bucket(
+        self, state: _State, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """The resolved rows, clustered so that each bucket is written as few files."""
+        buckets = len(state.slots)
+        limit = min(max(2 * sum(state.offered) / buckets, SMALL_BUCKET_ROWS), LARGE_BUCKET_ROWS)
+        if max(state.offered) <= limit:
+            # Spark partitions by the same hash as the buckets, so this is the only shuffle.
+            return resolve(rows.repartition(buckets, self._bucket_by))
+        resolved = resolve(rows).withColumn(BUCKET, self._bucket(state))
+        return resolved.hint("rebalance", BUCKET).drop(BUCKET)
+
+    def _bucket(self, state: _State) -> Column:
+        stored_type = StructType.fromJson(state.schema)[self._bucket_by].dataType
+        return F.pmod(F.hash(F.col(self._bucket_by).cast(stored_type)), F.lit(len(state.slots)))
+
+    def _rows_per_bucket(self, state: _State, rows: DataFrame) -> dict[int, int]:
+        return dict(rows.groupBy(self._bucket(state)).count().collect())
+
+    def _scan(self, state: _State, buckets: Iterable[int]) -> DataFrame:
+        paths = [
+            f"{self._folder}/data/{BUCKET}={bucket}/{SLOT}={state.slots[bucket]}"
+            for bucket in buckets
+            if state.offered[bucket]
+        ]
+        schema = StructType.fromJson(state.schema)
+        if not paths:
+            return empty_frame(self._spark, {f.name: f.dataType.simpleString() for f in schema})
+        return self._spark.read.schema(schema).parquet(*paths)
+
+    def _blank_state(self, changes: DataFrame) -> _State:
         buckets = self._initial_buckets
-        self._write(self._with_bucket(rows, buckets).hint("rebalance", BUCKET), self._data)
-        layout = {"buckets": buckets, "schema": rows.schema.jsonValue(), "first_update": update_id}
-        files.write_json(self._spark, self._layout_file, layout)
+        return _State(0, None, changes.schema.jsonValue(), [0] * buckets, [0] * buckets)
 
-    def _stage(
-        self,
-        update_id: str,
-        changes: DataFrame,
-        keys: list[str],
-        resolve: Callable[[DataFrame], DataFrame],
-    ) -> None:
-        buckets = self._layout()["buckets"]
-        touched = self._buckets_of(changes)
-        stored = self._read_buckets(touched)
-        changed_keys = changes.select(keys).distinct()
-        affected = stored.join(changed_keys, keys, "left_semi")
-        resolved = resolve(changes.unionByName(affected.select(*map(quoted, changes.columns))))
-        rows = stored.join(changed_keys, keys, "left_anti").unionByName(resolved)
-        rows = rows.to(stored.schema)
-        self._write(self._with_bucket(rows, buckets).hint("rebalance", BUCKET), self._staged)
-        files.write_json(self._spark, self._update_file, {"id": update_id, "buckets": touched})
-
-    def _publish(self) -> None:
-        update = self._unfinished_update()
-        if update is None:
-            return
-        staged = self._scan(self._staged)
-        self._write(staged, self._data, overwrite="dynamic")
-        touched = {f"{BUCKET}={bucket}" for bucket in update["buckets"]}
-        for emptied in touched.difference(files.list_names(self._spark, self._staged)):
-            staged.drop(BUCKET).limit(0).write.parquet(f"{self._data}/{emptied}", mode="overwrite")
-        files.write_json(self._spark, self._marker(update["id"]), update)
+    def _state_file(self, merges: int) -> str:
+        """Two files take turns, so that a crash while writing one leaves the other intact."""
+        return f"{self._folder}/state-{merges % 2}.json"
 
-    def _layout(self) -> dict | None:
-        return files.read_json(self._spark, self._layout_file)
+    def _state(self) -> _State | None:
+        records = (files.read_json(self._spark, self._state_file(turn)) for turn in (0, 1))
+        return max((_State(**r) for r in records if r), key=lambda s: s.merges, default=None)
 
-    def _unfinished_update(self) -> dict | None:
-        update = files.read_json(self._spark, self._update_file)
-        return update if update and not self.has_applied(update["id"]) else None
+    def _required_state(self) -> _State:
+        if state := self._state():
+            return state
+        raise MissingTableError(f"nothing has been stored at {self._folder}")
 
     def _marker(self, update_id: str) -> str:
         return f"{self._folder}/applied/{quote(update_id, safe='')}.json"
-
-    def _with_bucket(self, rows: DataFrame, buckets: int) -> DataFrame:
-        key = F.col(self._bucket_by).cast("bigint")
-        return rows.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
-
-    def _buckets_of(self, rows: DataFrame) -> list[int]:
-        bucketed = self._with_bucket(rows, self._layout()["buckets"])
-        return bucketed.agg(F.collect_set(BUCKET)).first()[0]
-
-    def _read_buckets(self, buckets: list[int]) -> DataFrame:
-        return self._scan(self._data).where(F.col(BUCKET).isin(buckets)).drop(BUCKET)
-
-    def _scan(self, path: str) -> DataFrame:
-        schema = StructType.fromJson(self._layout()["schema"]).add(BUCKET, "integer")
-        return self._spark.read.schema(schema).parquet(path)
-
-    @staticmethod
-    def _write(rows: DataFrame, path: str, overwrite: str = "static") -> None:
-        writer = rows.write.option("partitionOverwriteMode", overwrite)
-        writer.parquet(path, mode="overwrite", partitionBy=BUCKET)

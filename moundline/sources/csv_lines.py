@@ -1,64 +1,53 @@
 """Strict parsing of downloaded CSV lines.
 
-Spark's CSV reader repairs unclosed quotes, accepts loosely written numbers and dates, and does
-not say why it rejects a line. These expressions give each line one exact status instead.
+Spark's CSV parser repairs unclosed quotes, accepts loosely written numbers and dates, and does
+not say why it rejects a line. So a line is first matched against the layout, and only one that
+fits is handed to the parser.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moundline.functions.dates import strict_date
-from moundline.sources.schemas import CORE_COLUMNS, PITCH_KEY
+from moundline.functions.dates import ISO_DATE
+from moundline.sources.schemas import CORE_COLUMNS, PITCH_KEY, ddl
 
 OK = "ok"
 REJECTED_STATUSES = ("malformed", "bad_value", "missing_key")
 MANDATORY_FIELDS = (*PITCH_KEY, "game_date")
 
 # Possessive quantifiers keep matching linear, however long an error page is.
-_QUOTED_TEXT = '(?:[^"]++|"")*+'
-_FIELD = f'"{_QUOTED_TEXT}"|(?!")[^,]*+'
-_WHOLE_NUMBER = r"\A[+-]?[0-9]++\z"
-_DECIMAL_NUMBER = r"\A(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]{1,2})?|NaN)\z"
-
-
-def _field_text(index: int) -> Column:
-    """One field without its quotes; null if it is empty."""
-    field = f"get(_fields, {index})"
-    unquoted = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return F.expr(
-        f"""CASE WHEN {field} IN ('', '""') THEN NULL
-                 WHEN startswith({field}, '"') THEN {unquoted}
-                 ELSE {field} END"""
-    )
+_ANY_FIELD = '"(?:[^"]++|"")*+"|(?!")[^,]*+'
+_WHOLE_NUMBER = "[+-]?[0-9]++"
+_DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]{1,2})?|NaN"
+_SYNTAX = {
+    "int": _WHOLE_NUMBER,
+    "bigint": _WHOLE_NUMBER,
+    "double": _DECIMAL_NUMBER,
+    "date": ISO_DATE,
+}
 
+_UNPARSED = "_unparsed"
+_CSV_OPTIONS = {
+    "escape": '"',
+    # Lines are split already, so a line break inside one is ordinary text.
+    "lineSep": "\x1e",
+    "columnNameOfCorruptRecord": _UNPARSED,
+    "enableDateTimeParsingFallback": "false",
+}
 
-def _typed(text: str, kind: str) -> Column:
-    """The value of a text column; null if it is not strictly of that type."""
-    if kind == "string":
-        return F.col(text)
-    if kind == "date":
-        return strict_date(text)
-    pattern = _DECIMAL_NUMBER if kind == "double" else _WHOLE_NUMBER
-    return F.expr(f"CASE WHEN {text} RLIKE r'{pattern}' THEN try_cast({text} AS {kind}) END")
 
+def _field_syntax(kind: str) -> str:
+    return _ANY_FIELD if kind == "string" else f'{_SYNTAX[kind]}|"(?:{_SYNTAX[kind]})?"|'
 
-def _status(columns: Mapping[str, str]) -> Column:
-    unparsed = " OR ".join(f"(_text_{name} IS NOT NULL AND {name} IS NULL)" for name in columns)
-    unkeyed = " OR ".join(f"{name} IS NULL" for name in MANDATORY_FIELDS)
-    return (
-        F.when(F.expr("line IS NULL OR line = ''"), "blank")
-        .when(F.col("line").startswith(f"{next(iter(columns))},"), "header")
-        .when(F.isnull("_fields"), "malformed")
-        .when(F.expr(unparsed), "bad_value")
-        .when(F.expr(unkeyed), "missing_key")
-        .otherwise(OK)
-    )
+
+def _consists_of(fields: Iterable[str]) -> Column:
+    return F.col("line").rlike(r"\A" + ",".join(f"(?:{field})" for field in fields) + r"\z")
 
 
 def _accepted(name: str, kind: str) -> str:
-    value = f"nanvl({name}, NULL)" if kind == "double" else name
+    value = f"nanvl(_values.{name}, NULL)" if kind == "double" else f"_values.{name}"
     return f"CASE WHEN status = '{OK}' THEN {value} END AS {name}"
 
 
@@ -68,15 +57,21 @@ def parse_lines(lines: DataFrame, columns: Mapping[str, str] = CORE_COLUMNS) ->
     The status is the first that applies of ``blank``, ``header``, ``malformed`` (broken quoting
     or a wrong number of fields), ``bad_value``, ``missing_key`` and ``ok``.
     """
-    terminated = F.concat("line", F.lit(","))
-    fields = F.when(
-        terminated.rlike(rf"\A(?:(?:{_FIELD}),){{{len(columns)}}}\z"),
-        F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),")),
+    well_written = _consists_of(map(_field_syntax, columns.values()))
+    values = F.from_csv("line", ddl({**columns, _UNPARSED: "string"}), _CSV_OPTIONS)
+    # The parser still rejects a number out of range and a day that does not exist.
+    parsed = F.isnotnull("_values") & F.isnull(f"_values.{_UNPARSED}")
+    keyed = F.expr(" AND ".join(f"_values.{name} IS NOT NULL" for name in MANDATORY_FIELDS))
+    status = (
+        F.when(parsed & keyed, OK)
+        .when(parsed, "missing_key")
+        .when(F.expr("line IS NULL OR line = ''"), "blank")
+        .when(F.col("line").startswith(f"{next(iter(columns))},"), "header")
+        .when(_consists_of([_ANY_FIELD] * len(columns)), "bad_value")
+        .otherwise("malformed")
     )
     return (
-        lines.withColumn("_fields", fields)
-        .withColumns({f"_text_{name}": _field_text(index) for index, name in enumerate(columns)})
-        .withColumns({name: _typed(f"_text_{name}", kind) for name, kind in columns.items()})
-        .withColumn("status", _status(columns))
+        lines.withColumn("_values", F.when(well_written, values))
+        .withColumn("status", status)
         .selectExpr(*lines.columns, "status", *(_accepted(*column) for column in columns.items()))
     )

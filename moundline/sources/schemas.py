@@ -96,7 +96,7 @@ class SchemaError(ValueError):
 
 def ddl(columns: Mapping[str, str]) -> str:
     """The layout as a schema string for Spark's readers."""
-    return ", ".join(f"{name} {kind}" for name, kind in columns.items())
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())
 
 
 def quoted(name: str) -> str:
@@ -118,6 +118,12 @@ def empty_frame(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     return small_frame(spark, [], columns)
 
 
+def conform(frame: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Exactly the layout's columns in its types; one that ``frame`` lacks is null."""
+    values = {name: name if name in frame.columns else "NULL" for name in columns}
+    return frame.selectExpr(*(f"CAST({values[n]} AS {kind}) AS {n}" for n, kind in columns.items()))
+
+
 def check_columns(frame: DataFrame, required: Mapping[str, str], name: str) -> DataFrame:
     """Return ``frame`` if it has every required column; otherwise fail, naming the input."""
     found = {field.name: field.dataType for field in frame.schema}

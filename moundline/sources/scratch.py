@@ -1,7 +1,8 @@
 """Working storage that outlives any executor: folders under ``spark.checkpoint.dir``."""
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,3 +48,13 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """Materialize independent frames at the same time."""
     return map_concurrently(frames[0].sparkSession, materialize, frames)
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` on the executors for one block; parts that are lost are computed again."""
+    frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()

@@ -25,14 +25,8 @@ from moundline.operators.pitches import (
 )
 from moundline.sources import files
 from moundline.sources.bucketed import BucketedTable
-from moundline.sources.schemas import (
-    AT_BAT_KEY,
-    CORE_COLUMNS,
-    FEED_COLUMNS,
-    PITCH_KEY,
-    ddl,
-    empty_frame,
-)
+from moundline.sources.schemas import CORE_COLUMNS, FEED_COLUMNS, PITCH_KEY, ddl, empty_frame
+from moundline.sources.scratch import cached
 from moundline.streaming import runner
 
 
@@ -106,7 +100,7 @@ class MessageLog(FeedJob):
 class LivePitches(FeedJob):
     """The enriched current version of every pitch.
 
-    An at-bat that receives a message is enriched afresh, which also repairs the previous-pitch
+    A game that receives a message is enriched afresh, which also repairs the previous-pitch
     columns of the pitch after a late or corrected one.
     """
 
@@ -115,7 +109,7 @@ class LivePitches(FeedJob):
         self._pitches = BucketedTable(spark, f"{folder}/pitches", "game_pk", buckets)
 
     def apply(self, messages: DataFrame, batch_id: int) -> None:
-        self._pitches.merge(str(batch_id), messages, AT_BAT_KEY, self._enrich_current)
+        self._pitches.merge(messages, self._enrich_current, str(batch_id))
 
     def read(self) -> DataFrame:
         if not self._pitches.exists():
@@ -144,13 +138,14 @@ class LivePitcherProfiles(FeedJob):
         messages = messages.select("message_id", "sent_at", *CORE_COLUMNS)
         # The profiles go first: their change is measured against the pitches before this batch.
         if not self._profiles.has_applied(update):
-            self._profiles.merge(update, self._change(messages), ["pitcher"], self._renew)
-        self._pitches.merge(update, messages, PITCH_KEY, current_versions)
+            with cached(self._change(messages)) as change:
+                self._profiles.merge(change, self._renew, update)
+        self._pitches.merge(messages, current_versions, update)
 
     def read(self) -> DataFrame:
         if not self._profiles.exists():
             return pitchers.profile_by_pitch_type(self._tally(self._no_messages()))
-        return pitchers.select_profile(self._profiles.read())
+        return pitchers.select_profile(self._profiles.read()).where("total_pitches > 0")
 
     def _change(self, messages: DataFrame) -> DataFrame:
         if not self._pitches.exists():
@@ -188,7 +183,7 @@ class HourlyPitchRates(FeedJob):
         live = messages.where(F.isnotnull("pitcher") & days_after_game.between(0, 1))
         self._log.apply(live, batch_id)
         added = self._tally(self._log.first_delivered(live, batch_id))
-        self._hours.merge(str(batch_id), added, self._KEYS, self._combine)
+        self._hours.merge(added, self._combine, str(batch_id))
 
     def read(self) -> DataFrame:
         hours = self._hours.read() if self._hours.exists() else self._tally(self._no_messages())

@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 
 from moundline.operators.pitches import plate_appearances, with_pitch_flags
@@ -121,3 +122,31 @@ def assert_matches_sql(result, data_dir, statement):
     actual, expected = result.toArrow(), run_sql(data_dir, statement)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(actual, expected)
+
+
+class Crash(RuntimeError):
+    """Stands in for a job that is stopped."""
+
+
+def crash_on_call(monkeypatch, owner, name, when=lambda *arguments: True):
+    """Make the first matching call of a function fail before it does anything."""
+    original, pending = getattr(owner, name), [True]
+
+    def failing_once(*arguments, **options):
+        if pending and when(*arguments):
+            pending.clear()
+            raise Crash(name)
+        return original(*arguments, **options)
+
+    monkeypatch.setattr(owner, name, failing_once)
+
+
+def data_files(folder):
+    """The Parquet files below a folder. Spark names them afresh with every write."""
+    return {path for path in Path(folder).rglob("*.parquet") if path.is_file()}
+
+
+def roc_auc(labels, scores):
+    """The share of positive-negative pairs that are ordered correctly, ties counting half."""
+    labels, scores = np.asarray(labels, bool), np.asarray(scores, float)
+    return (np.sign(scores[labels][:, None] - scores[~labels]).mean() + 1) / 2
