@@ -25,13 +25,13 @@ HARD_CONTACT_MODEL = TreeModel(CONTACT_FEATURES, _HARD_CONTACT, gradient_boostin
 CONTACT_MODEL = TreeModel(CONTACT_FEATURES, _EXIT_VELOCITY | _HARD_CONTACT, gradient_boosting)
 
 
-def contact_predictions(model: TreeModel, features: DataFrame, model_path: str) -> DataFrame:
+def contact_predictions(model: TreeModel, features: DataFrame, model_folder: str) -> DataFrame:
     """Train on earlier seasons, and show the saved model's output beside the latest's truth."""
-    scored = model.fit_and_score(split_latest_season(features), model_path)
+    scored = model.fit_and_score(split_latest_season(features), model_folder)
     return scored.select(*PITCH_KEY, "pitch_type", *model.labels.values(), *model.labels)
 
 
-def pitch_choice_what_if(pitches: DataFrame, requests: DataFrame, model_path: str) -> DataFrame:
+def pitch_choice_what_if(pitches: DataFrame, requests: DataFrame, model_folder: str) -> DataFrame:
     """For each request, the contact to expect from every pitch in the arsenal, softest first.
 
     Each pitch is assumed to have the pitcher's average speed, spin, movement and location.
@@ -39,7 +39,7 @@ def pitch_choice_what_if(pitches: DataFrame, requests: DataFrame, model_path: st
     typical = [*PITCHER_CONTACT_FEATURES, *(f"{name}_mean AS {name}" for name in PITCH_MEASURES)]
     fitted, profiles = run_concurrently(
         pitches.sparkSession,
-        lambda: CONTACT_MODEL.fit(materialize(contact_features(pitches)), model_path),
+        lambda: CONTACT_MODEL.fit(materialize(contact_features(pitches)), model_folder),
         lambda: History(pitches, per_season=False).by_pitch_type(typical, BATTER_CONTACT_FEATURES),
     )
     options = (

@@ -39,7 +39,8 @@ def feature_importance(
     ]
     columns = {"target": "string", "feature": "string", "importance": "double"}
     largest_first = Window.partitionBy("target").orderBy(F.desc("importance"), "feature")
-    return small_frame(spark, shares, columns).withColumn("rank", F.row_number().over(largest_first))
+    rank = F.row_number().over(largest_first)
+    return small_frame(spark, shares, columns).withColumn("rank", rank)
 
 
 def read_trees(spark: SparkSession, forest: RandomForestRegressionModel) -> list[dict[int, Row]]:
@@ -85,7 +86,9 @@ def _leaf_table(shares: np.ndarray) -> np.ndarray:
     return gain * ((factors.prod(axis=0) / factors) @ weights) / 2
 
 
-def _shapley_values(spark: SparkSession, forest: RandomForestRegressionModel) -> tuple[float, Column]:
+def _shapley_values(
+    spark: SparkSession, forest: RandomForestRegressionModel
+) -> tuple[float, Column]:
     """A forest's mean prediction, and an array column of each feature's contribution to a row's."""
     trees = read_trees(spark, forest)
     base, tables = 0.0, []

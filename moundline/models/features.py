@@ -115,7 +115,7 @@ class History:
 
 
 def usual_hands(pitches: DataFrame) -> Lookups:
-    """Whether each pitcher mostly throws left, and each batter mostly bats left against each hand."""
+    """Whether a pitcher mostly throws left, and a batter mostly bats left against each hand."""
 
     def mostly_left(side: str, among: str = "true") -> Column:
         return F.expr(f"avg(int({side} = 'L')) FILTER (WHERE {among}) > 0.5")
@@ -144,7 +144,7 @@ def at_bat_features(
     overall = overall or History(pitches).overall()
     results = distinct_pitches(
         finished_at_bats(pitches),
-        *(season(), "pitcher", "batter", "inning", *also),
+        season(), "pitcher", "batter", "inning", *also,
         F.expr("stand = p_throws AS same_hand"),
         *named(flags.base_state() | flags.outcome_flags()),
     )
@@ -159,8 +159,8 @@ def contact_features(pitches: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     )
     balls = distinct_pitches(
         in_play,
-        *(season(), "pitcher", "batter", "pitch_type", "balls", "strikes"),
-        *(*PITCH_MEASURES, "launch_speed", *also),
+        season(), "pitcher", "batter", "pitch_type", "balls", "strikes",
+        *PITCH_MEASURES, "launch_speed", *also,
     )
     profiles = History(pitches).by_pitch_type(PITCHER_CONTACT_FEATURES, BATTER_CONTACT_FEATURES)
     labelled = profiles.attach(balls).withColumn(HARD_CONTACT, flags.contact_flags()[HARD_CONTACT])

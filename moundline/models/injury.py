@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from moundline.functions.dates import season
 from moundline.functions.rounding import round_half_even, thousandths
 from moundline.models.training import SeasonSplit, TreeModel, split_latest_season
-from moundline.operators.pitches import distinct_pitches
+from moundline.operators.pitches import distinct_pitches, outings_of
 from moundline.operators.workload import ACUTE_DAYS, CHRONIC_DAYS, career, with_trailing_load
 
 ABSENCE_DAYS = 21
@@ -33,7 +33,7 @@ def _daily_speed(pitches: DataFrame) -> DataFrame:
     """Per pitcher and day: pitches, and speed against the same pitch types in the year before."""
     known = pitches.where("pitcher IS NOT NULL")
     by_type = (
-        distinct_pitches(known, *_DAY, "pitch_type", "release_speed")
+        distinct_pitches(known, *_DAY, "pitch_type", "release_speed", within=outings_of(known))
         .groupBy(*_DAY, "pitch_type")
         .agg(
             F.count("*").alias("thrown"),
@@ -77,9 +77,9 @@ def pitcher_days(pitches: DataFrame) -> DataFrame:
     )
 
 
-def injury_risk(pitches: DataFrame, model_path: str) -> DataFrame:
+def injury_risk(pitches: DataFrame, model_folder: str) -> DataFrame:
     """Each pitcher's chance of being sidelined after each day of the latest season."""
     training, latest = split_latest_season(pitcher_days(pitches))
     labelled = SeasonSplit(training.where("sidelined IS NOT NULL"), latest)
-    scored = RISK_MODEL.fit_and_score(labelled, model_path)
+    scored = RISK_MODEL.fit_and_score(labelled, model_folder)
     return scored.drop("season").withColumnRenamed("p_sidelined", "injury_risk")

@@ -67,7 +67,7 @@ def classification_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
             F.expr("sum(yes * outranked) AS ordered_pairs"),
         )
         .selectExpr(
-            *(*by, "n", "positives", "true_positives", "false_positives"),
+            *by, "n", "positives", "true_positives", "false_positives",
             "(true_positives + n - positives - false_positives) / n AS accuracy",
             "try_divide(true_positives, true_positives + false_positives) AS precision",
             "try_divide(true_positives, positives) AS recall",

@@ -30,10 +30,10 @@ LIFT_CONTEXTS = {"situation_lift": ["situation"], "habit_lift": ["pitcher", "pre
 def pitch_contexts(pitches: DataFrame) -> DataFrame:
     """Each typed pitch with what was known before it was thrown."""
     situation = F.expr("string(struct(balls, strikes, stand = p_throws)) AS situation")
-    thrown = distinct_pitches(pitches, season(), "pitcher", "pitch_type", situation)
+    at_bats = Groups.of(pitches, AT_BAT_KEY)
+    thrown = distinct_pitches(pitches, season(), "pitcher", "pitch_type", situation, within=at_bats)
     return (
-        Groups.of(pitches, AT_BAT_KEY)
-        .with_previous(thrown, ["pitch_number"], {"previous_type": "pitch_type"})
+        at_bats.with_previous(thrown, ["pitch_number"], {"previous_type": "pitch_type"})
         .where("pitcher IS NOT NULL AND pitch_type IS NOT NULL")
         .fillna("", "previous_type")
     )
@@ -97,7 +97,7 @@ def predict(model: Mapping[str, DataFrame], contexts: DataFrame) -> DataFrame:
     weights = F.expr(f"map_values(transform_values(league_mix, (kind, thrown) -> {weight}))")
     likeliest = "int(array_position(weights, array_max(weights)))"
     return rows.withColumn("weights", weights).selectExpr(
-        *(*PITCH_KEY, "pitcher", "pitch_type"),
+        *PITCH_KEY, "pitcher", "pitch_type",
         "coalesce(own_favourite, league_favourite) AS baseline_type",
         f"element_at(map_keys(league_mix), {likeliest}) AS predicted_type",
         "array_max(weights) / aggregate(weights, 0D, (a, b) -> a + b) AS probability",

@@ -49,9 +49,9 @@ RIDGE_PENALTY = 0.01
 LEAGUE_PRIOR_AT_BATS = 5
 
 
-def outcome_probabilities(features: DataFrame, model_path: str) -> DataFrame:
+def outcome_probabilities(features: DataFrame, model_folder: str) -> DataFrame:
     """Hit, strikeout and walk probabilities from one saved random forest each."""
-    scored = OUTCOME_MODEL.fit_and_score(split_latest_season(features), model_path)
+    scored = OUTCOME_MODEL.fit_and_score(split_latest_season(features), model_folder)
     return scored.select(*PITCH_KEY, *OUTCOME_LABELS, *OUTCOME_MODEL.labels)
 
 
@@ -81,7 +81,7 @@ def _linear_inputs(training: DataFrame) -> list[str]:
     ]
 
 
-def joint_outcome_probabilities(features: DataFrame, model_path: str) -> DataFrame:
+def joint_outcome_probabilities(features: DataFrame, model_folder: str) -> DataFrame:
     """Probabilities of all four outcomes that sum to one, by multinomial logistic regression."""
     training, latest = split_latest_season(features)
     if size := training.count():
@@ -90,7 +90,7 @@ def joint_outcome_probabilities(features: DataFrame, model_path: str) -> DataFra
         )
         pipeline = Pipeline(stages=[*vectorizer(_linear_inputs(training)), regression])
         labelled = in_fixed_order(training, size, PITCH_KEY).select("*", _class_index())
-        saved = save_and_reload(pipeline.fit(labelled), model_path)
+        saved = save_and_reload(pipeline.fit(labelled), model_folder)
         scored = saved.transform(latest).withColumn("chances", vector_to_array("probability"))
     else:
         scored = latest.withColumn("chances", F.lit(None).cast("array<double>")).limit(0)
@@ -149,7 +149,7 @@ def two_stage_strikeout_probabilities(pitches: DataFrame) -> DataFrame:
             *PITCH_KEY,
             "pitch_type AS candidate_type",
             "pitch_type = actual_type AS is_actual_type",
-            *("is_strikeout", "p_type", "p_strikeout_given_type"),
+            "is_strikeout", "p_type", "p_strikeout_given_type",
             "least(p_strikeout, 1D) AS p_strikeout",
         )
     )

@@ -75,10 +75,15 @@ def vectorizer(inputs: Sequence[str]) -> list:
     ]
 
 
-def save_and_reload(fitted: PipelineModel, path: str) -> PipelineModel:
+def model_path(folder: str) -> str:
+    """Where a folder's model lies."""
+    return f"{folder}/model"
+
+
+def save_and_reload(fitted: PipelineModel, folder: str) -> PipelineModel:
     """Store a model and return the stored one, so that what scores is what was saved."""
-    fitted.write().overwrite().save(path)
-    return PipelineModel.load(path)
+    fitted.write().overwrite().save(model_path(folder))
+    return PipelineModel.load(model_path(folder))
 
 
 @dataclass(frozen=True)
@@ -94,8 +99,8 @@ class TreeModel:
     learner: Callable[..., Regressor] = random_forest
     key: Sequence[str] = PITCH_KEY
 
-    def fit(self, training: DataFrame, path: str | None = None) -> PipelineModel | None:
-        """Train, and save under ``path`` if one is given. Without rows there is no model."""
+    def fit(self, training: DataFrame, folder: str | None = None) -> PipelineModel | None:
+        """Train, and save in ``folder`` if one is given. Without rows there is no model."""
         size = training.count()
         if not size:
             return None
@@ -110,21 +115,25 @@ class TreeModel:
             encoded = encoder.transform(ordered)
             ensembles = map_concurrently(rows.sparkSession, lambda one: one.fit(encoded), learners)
         fitted = PipelineModel([*encoder.stages, *ensembles])
-        return save_and_reload(fitted, path) if path else fitted
+        return save_and_reload(fitted, folder) if folder else fitted
 
     def score(self, fitted: PipelineModel | None, rows: DataFrame, *also: str) -> DataFrame:
         """Add the output columns. Without a model no row can be scored, and none is returned."""
         if fitted is None:
-            return rows.withColumns(dict.fromkeys(self.labels, F.expr("double(NULL)"))).limit(0)
+            return self.unscored(rows).limit(0)
         outputs = [
             f"least(greatest({name}, 0D), 1D) AS {name}" if name.startswith("p_") else name
             for name in self.labels
         ]
         return fitted.transform(rows).selectExpr(*rows.columns, *outputs, *also)
 
-    def fit_and_score(self, split: SeasonSplit, path: str | None = None) -> DataFrame:
+    def unscored(self, rows: DataFrame) -> DataFrame:
+        """Add the output columns as nulls."""
+        return rows.withColumns(dict.fromkeys(self.labels, F.lit(None).cast("double")))
+
+    def fit_and_score(self, split: SeasonSplit, folder: str | None = None) -> DataFrame:
         """Train on the earlier seasons and score the latest."""
-        return self.score(self.fit(split.training, path), split.latest)
+        return self.score(self.fit(split.training, folder), split.latest)
 
     def ensembles(self, fitted: PipelineModel) -> dict[str, RegressionModel]:
         """The fitted trees behind each output column."""
@@ -137,5 +146,7 @@ class TreeModel:
             StringIndexer(inputCol=name, outputCol=rank, handleInvalid="keep")
             for name, rank in ranks.items()
         ]
-        inputs = [f"coalesce(double({ranks.get(name, name)}), {MISSING}D)" for name in self.features]
+        inputs = [
+            f"coalesce(double({ranks.get(name, name)}), {MISSING}D)" for name in self.features
+        ]
         return Pipeline(stages=[*indexers, *vectorizer(inputs)]).fit(rows)

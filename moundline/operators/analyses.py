@@ -94,7 +94,9 @@ def minmax_normalize(
     else:
         bounded = with_overall(rows, **extremes)
     scaled = {
-        f"{name}_norm": F.expr(f"100 * try_divide({name} - _low_{name}, _high_{name} - _low_{name})")
+        f"{name}_norm": F.expr(
+            f"100 * try_divide({name} - _low_{name}, _high_{name} - _low_{name})"
+        )
         for name in measures
     }
     return bounded.withColumns(scaled).drop(*extremes)

@@ -224,7 +224,7 @@ def overall_summary(
         .join(versus_hand, "batter", "left")
     )
     return with_batter_names(joined, players).selectExpr(
-        *("batter", "total_pitches_seen", *OVERALL_STATISTICS, "batter_side", "formatted_name"),
+        "batter", "total_pitches_seen", *OVERALL_STATISTICS, "batter_side", "formatted_name",
         *by_count.columns[1:],
         *versus_hand.columns[1:],
         *WEIGHTED_RATES,

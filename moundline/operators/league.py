@@ -13,7 +13,9 @@ QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
 def valued_results(pitches: DataFrame, *columns: str) -> DataFrame:
     """Each finished plate appearance that has a wOBA value, once."""
-    valued = pitches.where("events IS NOT NULL AND woba_value IS NOT NULL AND NOT isnan(woba_value)")
+    valued = pitches.where(
+        "events IS NOT NULL AND woba_value IS NOT NULL AND NOT isnan(woba_value)"
+    )
     return distinct_pitches(valued, "woba_value", *columns)
 
 

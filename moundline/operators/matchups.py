@@ -18,7 +18,7 @@ from moundline.functions.scores import BATTER_SCORES, INTERACTIONS, interactions
 from moundline.operators import batters, pitchers
 from moundline.operators.names import run_searches
 from moundline.operators.ordering import Groups
-from moundline.operators.pitches import distinct_pitches
+from moundline.operators.pitches import distinct_pitches, outings_of
 from moundline.sources.scratch import materialize_all
 
 PITCHER_TRAITS = ("avg_velocity", "usage_weighted_stuff", "usage_weighted_command")
@@ -108,8 +108,8 @@ def matchup_lookup(
         *pitchers.PITCHER_KEYS, "total_pitches", *PITCHER_TRAITS, "overall_woba_against"
     )
     batting = batter_summary.select(
-        *("batter", "formatted_name", "total_pitches_seen", "overall_woba"),
-        *("weighted_contact_rate", "chase_rate", "discipline_score", "power_score"),
+        "batter", "formatted_name", "total_pitches_seen", "overall_woba",
+        "weighted_contact_rate", "chase_rate", "discipline_score", "power_score",
     )
     throwing = run_searches(pitching, "player_name", searches, "pitcher_name", ignore_case=False)
     hitting = run_searches(batting, "formatted_name", searches, "batter_name", ignore_case=False)
@@ -121,12 +121,12 @@ def pitch_type_matchups(
 ) -> DataFrame:
     """For each request, how the pitcher throws the pitch asked about and how the batter hits it."""
     thrown = pitchers.primary_pitches(pitcher_profile).selectExpr(
-        *("pitcher", "pitch_type", "total_pitches", "pitch_type_percentage"),
-        *("release_speed_mean", "stuff_score", "command_score"),
+        "pitcher", "pitch_type", "total_pitches", "pitch_type_percentage",
+        "release_speed_mean", "stuff_score", "command_score",
         "woba_value_mean AS pitcher_woba",
     )
     faced = batters.primary_pitches(batter_profile).selectExpr(
-        *("batter", "pitch_type", "pitches_seen", "whiff_rate", "chase_rate", "avg_exit_velocity"),
+        "batter", "pitch_type", "pitches_seen", "whiff_rate", "chase_rate", "avg_exit_velocity",
         "woba_value_mean AS batter_woba",
     )
     asked = requests.select("request_id", "pitcher", "batter", "pitch_type")
@@ -160,8 +160,9 @@ def best_pitcher_choice(
 def head_to_head(pitches: DataFrame) -> DataFrame:
     """The full record of every pitcher against every batter faced, over all results."""
     paired = pitches.where("pitcher IS NOT NULL AND batter IS NOT NULL")
+    columns = ("game_date", "pitcher", "batter", "events", "woba_value")
     return (
-        distinct_pitches(paired, "game_date", "pitcher", "batter", "events", "woba_value")
+        distinct_pitches(paired, *columns, within=outings_of(pitches))
         .groupBy("pitcher", "batter")
         .agg(
             F.count("*").alias("pitch_count"),

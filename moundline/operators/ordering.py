@@ -33,11 +33,12 @@ def with_position(rows: DataFrame, order: Ordering, name: str = "position") -> D
     """Number all rows from 1 in the given order; equal rows take consecutive numbers.
 
     The table is cut into sorted ranges, each range numbers its own rows, and the sizes of the
-    ranges before it are added. A tie-breaker lets even copies of one row span several ranges.
-    The ranges are stored before they are counted, as a second sort could cut them differently.
+    ranges before it are added. Ties are broken by input partition, which lets copies of one row
+    span several ranges and, unlike a row id, is the same when a task is retried. The ranges are
+    stored before they are counted, as a second sort could cut them differently.
     """
     ranges = materialize(
-        rows.withColumn("_tie", F.monotonically_increasing_id())
+        rows.withColumn("_tie", F.spark_partition_id())
         .orderBy(*order, "_tie")
         .drop("_tie")
         .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
@@ -73,6 +74,13 @@ class Groups:
         crowds = probed.where(F.col("count") > CROWDED_ROWS / _PROBE_STRIDE)
         return cls(tuple(keys), crowded=not crowds.isEmpty())
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring each group together, so that several steps within groups share one shuffle.
+
+        With a crowded group the rows stay where they are, and each step shrinks them first.
+        """
+        return rows if self.crowded else rows.repartition(*self.keys)
+
     def with_row_number(self, rows: DataFrame, order: Ordering, name: str) -> DataFrame:
         """Number the rows of each group from 1."""
         if not self.crowded:

@@ -77,12 +77,21 @@ def seasons_of(pitches: DataFrame) -> list[int]:
     return sorted(pitches.agg(F.collect_set(season())).first()[0])
 
 
-def distinct_pitches(pitches: DataFrame, *columns: Column | str) -> DataFrame:
+def distinct_pitches(
+    pitches: DataFrame, *columns: Column | str, within: Groups | None = None
+) -> DataFrame:
     """The pitch key and the given columns, with the copies left by overlapping downloads removed.
 
-    Copies are identical, so they collapse inside each task and only these columns are shuffled.
+    Copies are identical, so only these columns need shuffling. Name the groups that the next
+    step works ``within``, and it needs no shuffle of its own.
     """
-    return nan_to_null(pitches.select(*PITCH_KEY, *columns)).distinct()
+    rows = nan_to_null(pitches.select(*PITCH_KEY, *columns))
+    return (within.gather(rows) if within else rows).distinct()
+
+
+def outings_of(pitches: DataFrame) -> Groups:
+    """The groups of pitches thrown by one pitcher in one game."""
+    return Groups.of(pitches, ["game_pk", "pitcher"])
 
 
 def current_versions(messages: DataFrame) -> DataFrame:

@@ -43,12 +43,10 @@ def _single_row_rules(pitches: DataFrame) -> dict[str, Column]:
 
 def offending_pitches(pitches: DataFrame, players: DataFrame) -> DataFrame:
     """Each pitch that breaks a rule: its key, season, number of ``copies`` and the ``rules``."""
-    keyed = pitches.groupBy(*PITCH_KEY, season(), "batter", *named(_single_row_rules(pitches))).agg(
-        F.count("*").alias("copies")
-    )
-    sequenced = Groups.of(pitches, AT_BAT_KEY).with_previous(
-        keyed, ["pitch_number"], {"previous": "pitch_number"}
-    )
+    at_bats = Groups.of(pitches, AT_BAT_KEY)
+    checked = pitches.select(*PITCH_KEY, season(), "batter", *named(_single_row_rules(pitches)))
+    keyed = at_bats.gather(checked).groupBy(checked.columns).agg(F.count("*").alias("copies"))
+    sequenced = at_bats.with_previous(keyed, ["pitch_number"], {"previous": "pitch_number"})
     across_rows = {
         "unknown_batter": F.expr("batter IS NOT NULL AND key_mlbam IS NULL"),
         "repeated_row": F.expr("copies > 1"),

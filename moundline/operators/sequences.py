@@ -12,7 +12,7 @@ from moundline.functions.flags import (
     result_flags,
 )
 from moundline.operators.ordering import Groups
-from moundline.operators.pitches import distinct_pitches
+from moundline.operators.pitches import distinct_pitches, outings_of
 from moundline.operators.relational import with_overall
 from moundline.sources.schemas import AT_BAT_KEY
 from moundline.sources.scratch import materialize
@@ -32,10 +32,11 @@ def pitch_transitions(pitches: DataFrame) -> DataFrame:
     """Which pitch each pitcher throws right after which, and how often the second draws a whiff."""
     typed = pitches.where("pitcher IS NOT NULL AND pitch_type IS NOT NULL")
     whiff = result_flags()["is_whiff"].alias("is_whiff")
-    thrown = distinct_pitches(typed, "pitcher", F.col("pitch_type").alias("to_type"), whiff)
-    linked = Groups.of(pitches, [*AT_BAT_KEY, "pitcher"]).with_previous(
-        thrown, ["pitch_number"], {"from_type": "to_type", "from_number": "pitch_number"}
-    )
+    at_bats = Groups.of(pitches, [*AT_BAT_KEY, "pitcher"])
+    to_type = F.col("pitch_type").alias("to_type")
+    thrown = distinct_pitches(typed, "pitcher", to_type, whiff, within=at_bats)
+    previous = {"from_type": "to_type", "from_number": "pitch_number"}
+    linked = at_bats.with_previous(thrown, ["pitch_number"], previous)
     return (
         linked.where("pitch_number = bigint(from_number) + 1")
         .groupBy("pitcher", "from_type", "to_type")
@@ -67,7 +68,8 @@ def frequent_sequences(pitches: DataFrame, support: float = 0.001) -> DataFrame:
     At-bats are counted by a 64-bit signature, so no list of pitches is built or shuffled for
     them. At most ``1 / support`` signatures are frequent, and one example of each is spelled out.
     """
-    thrown = distinct_pitches(pitches, "pitch_type", F.isnotnull("events").alias("ended"))
+    ended = F.isnotnull("events").alias("ended")
+    thrown = distinct_pitches(pitches, "pitch_type", ended, within=Groups.of(pitches, AT_BAT_KEY))
     signatures = (
         _complete_at_bats(thrown)
         .groupBy("signature")
@@ -95,8 +97,9 @@ def _count_moves(pitches: DataFrame) -> DataFrame:
         .otherwise("end")
     )
     known = pitches.where("pitcher IS NOT NULL AND description IS NOT NULL").where(is_legal_count())
+    columns = ("pitcher", "balls", "strikes", move.alias("move"))
     return (
-        distinct_pitches(known, "pitcher", "balls", "strikes", move.alias("move"))
+        distinct_pitches(known, *columns, within=outings_of(pitches))
         .groupBy("pitcher", F.expr("concat(int(balls), '_', int(strikes))").alias("state"))
         .agg(
             F.expr("count(*) AS thrown"),

@@ -88,7 +88,9 @@ def batter_count_stats(appearances: DataFrame) -> DataFrame:
 
 def batter_count_features(count_stats: DataFrame) -> DataFrame:
     """wOBA, swing rate and whiff rate in the twelve legal counts, as columns like ``woba_3_1``."""
-    labelled = count_stats.withColumn("label", F.expr("concat(bigint(balls), '_', bigint(strikes))"))
+    labelled = count_stats.withColumn(
+        "label", F.expr("concat(bigint(balls), '_', bigint(strikes))")
+    )
     labels = [f"{balls}_{strikes}" for balls, strikes in LEGAL_COUNTS]
     return widen(labelled, "batter", "label", labels, ("woba", "swing_rate", "whiff_rate"))
 

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from moundline.functions.rounding import round_half_even, thousandths
-from moundline.operators.ordering import Groups
-from moundline.operators.pitches import distinct_pitches
+from moundline.operators.pitches import distinct_pitches, outings_of
 
 PITCHES_PER_STAGE = 25
 ACUTE_DAYS = 7
@@ -29,7 +28,8 @@ def with_trailing_load(days: DataFrame) -> DataFrame:
 
 def daily_workload(pitches: DataFrame) -> DataFrame:
     """Each pitcher's pitches per day, days of rest, and pitches in the last 7 and 28 days."""
-    thrown = distinct_pitches(pitches.where("pitcher IS NOT NULL"), "pitcher", "game_date")
+    known = pitches.where("pitcher IS NOT NULL")
+    thrown = distinct_pitches(known, "pitcher", "game_date", within=outings_of(known))
     days = thrown.groupBy("pitcher", "game_date").agg(F.count("*").alias("pitch_count"))
     return with_trailing_load(days)
 
@@ -41,8 +41,8 @@ def velocity_fatigue(pitches: DataFrame, stage_size: int = PITCHES_PER_STAGE) ->
     changing pitch mix does not pass for fatigue.
     """
     known = pitches.where("pitcher IS NOT NULL")
-    outings = Groups.of(known, ["game_pk", "pitcher"])
-    thrown = distinct_pitches(known, "pitcher", "pitch_type", "release_speed")
+    outings = outings_of(known)
+    thrown = distinct_pitches(known, "pitcher", "pitch_type", "release_speed", within=outings)
     stages = (
         outings.with_row_number(thrown, ["at_bat_number", "pitch_number"], "number")
         .where("pitch_type IS NOT NULL AND release_speed IS NOT NULL")

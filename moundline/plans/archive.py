@@ -37,8 +37,8 @@ class PitchArchive:
     give the same table in any order and however often they are applied.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
-        self._table = BucketedTable(spark, folder, "game_pk", buckets)
+    def __init__(self, spark: SparkSession, folder: str):
+        self._table = BucketedTable(spark, folder, "game_pk")
 
     def add_download(self, pitches: DataFrame) -> None:
         """Store downloaded pitches, each once. A pitch that has a message keeps that version."""

@@ -38,7 +38,9 @@ class Build:
     def run(self) -> DataFrame:
         """Bring every table up to date, and describe each as read back."""
         copies = raw.name_datasets(self.downloads).items()
-        run_concurrently(self.spark, self._backfill, *(partial(self._add, *each) for each in copies))
+        run_concurrently(
+            self.spark, self._backfill, *(partial(self._add, *each) for each in copies)
+        )
         self._build_pitch_level()
         run_concurrently(self.spark, self._build_pitchers, self._build_batters)
         return profiles.pitch_totals(processed.load_tables(self.spark, self.processed_folder))

@@ -38,7 +38,9 @@ def regression_report(pitches: DataFrame, folder: str) -> DataFrame:
     split = split_latest_season(contact_features(pitches, also=["game_date"]))
     ((prediction, label),) = EXIT_VELOCITY_MODEL.labels.items()
     scored = metrics.with_split(EXIT_VELOCITY_MODEL.fit_and_score(split), split.latest)
-    scored = write_table(scored.select(*PITCH_KEY, "split", label, prediction), folder, "scored_balls")
+    scored = write_table(
+        scored.select(*PITCH_KEY, "split", label, prediction), folder, "scored_balls"
+    )
     baseline = split.training.agg(F.avg(label)).first()[0]
     report = metrics.regression_metrics(scored, ["split"], label, prediction, baseline)
     return write_table(report, folder, "regression_metrics")
@@ -94,5 +96,7 @@ def season_cross_validation(features: DataFrame) -> DataFrame:
         return scored.select(*_FOLD, "is_strikeout", "p_strikeout").toDF(*layout)
 
     scored = map_concurrently(spark, score, filter(_has_both_classes, sizes.collect()))
-    quality = metrics.classification_metrics(union_all([empty_frame(spark, layout), *scored]), _FOLD)
+    quality = metrics.classification_metrics(
+        union_all([empty_frame(spark, layout), *scored]), _FOLD
+    )
     return sizes.join(quality.select(*_FOLD, "roc_auc"), _FOLD, "left")

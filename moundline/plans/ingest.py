@@ -193,7 +193,9 @@ def store_calendar_years(pitches: DataFrame, raw_folder: str) -> None:
     map_concurrently(pitches.sparkSession, store, seasons_of(pitches))
 
 
-def parse_downloads(lines: DataFrame, raw_folder: str, quarantine_folder: str, name: str) -> DataFrame:
+def parse_downloads(
+    lines: DataFrame, raw_folder: str, quarantine_folder: str, name: str
+) -> DataFrame:
     """Store the good CSV lines as the raw dataset ``name`` and set the bad ones aside under it.
 
     Returns every line's status and typed values.

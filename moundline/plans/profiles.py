@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moundline.operators import batters, pitchers, splits
+from moundline.operators import batters, pitchers, quality, splits
 from moundline.operators.pitches import (
     combine_downloads,
     enrich,
@@ -64,7 +64,9 @@ def write_pitcher_tables(flagged: DataFrame, folder: str) -> dict[str, DataFrame
     return write_tables(tables, folder)
 
 
-def write_batter_tables(flagged: DataFrame, players: DataFrame, folder: str) -> dict[str, DataFrame]:
+def write_batter_tables(
+    flagged: DataFrame, players: DataFrame, folder: str
+) -> dict[str, DataFrame]:
     """Store the three batter tables; the summary reuses the work behind the other two."""
     check_columns(players, PLAYER_COLUMNS, "players")
     appearances = plate_appearances(flagged)
@@ -81,7 +83,9 @@ def write_batter_tables(flagged: DataFrame, players: DataFrame, folder: str) ->
     return {processed.BATTER_VS_HAND: versus_hand} | write_tables(tables, folder)
 
 
-def write_profile_tables(flagged: DataFrame, players: DataFrame, folder: str) -> dict[str, DataFrame]:
+def write_profile_tables(
+    flagged: DataFrame, players: DataFrame, folder: str
+) -> dict[str, DataFrame]:
     """Store all five profile tables."""
     pitching, batting = run_concurrently(
         flagged.sparkSession,
@@ -134,6 +138,17 @@ def pitch_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Check each player's pitch count in the stored summaries against the stored profiles."""
+    tables = processed.load_tables(spark, folder, processed.PROFILE_TABLES)
+    return quality.profile_total_checks(
+        tables[processed.PITCHER_OVERALL],
+        tables[processed.PITCHER_BY_PITCH],
+        tables[processed.BATTER_OVERALL],
+        tables[processed.BATTER_BY_PITCH],
+    )
+
+
 def _player_count(table: DataFrame) -> Column:
     for name in ("formatted_name", "player_name"):
         if name in table.columns:

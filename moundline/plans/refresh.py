@@ -12,8 +12,8 @@ from moundline.sources.scratch import materialize
 class BatterProfileStore:
     """Stored profile rows, each beside the unrounded totals that it was read off."""
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
-        self._table = BucketedTable(spark, folder, "batter", buckets)
+    def __init__(self, spark: SparkSession, folder: str):
+        self._table = BucketedTable(spark, folder, "batter")
 
     def has_download(self, name: str) -> bool:
         """Whether the download of that name has been counted."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from moundline.models.outcomes import STRIKEOUT_MODEL
+from moundline.models.training import model_path
 from moundline.session import map_concurrently
 from moundline.sources import files
 from moundline.sources.schemas import small_frame
@@ -43,7 +44,7 @@ class ModelVersions:
         card = files.read_json(self._spark, f"{self._folder}/current.json")
         if card is None:
             raise FileNotFoundError(f"no model has been trained in {self._folder}")
-        return PipelineModel.load(f"{self._path(card['season'])}/model")
+        return PipelineModel.load(model_path(self._path(card["season"])))
 
     def retrain(self, features: DataFrame) -> DataFrame:
         """Train the versions that are missing, and list them all."""
@@ -85,10 +86,10 @@ class ModelVersions:
         if (training | test).items() <= card.items():
             return card
         if training.items() <= card.items():
-            fitted = PipelineModel.load(f"{path}/model")
+            fitted = PipelineModel.load(model_path(path))
         else:
             log.info("training the model for season %d", tested.season)
-            fitted = STRIKEOUT_MODEL.fit(rows.where(f"season < {tested.season}"), f"{path}/model")
+            fitted = STRIKEOUT_MODEL.fit(rows.where(f"season < {tested.season}"), path)
 
         label = F.col("is_strikeout").cast("double")
         rate = training["train_positives"] / training["train_rows"]

@@ -17,8 +17,7 @@ def batter_by_pitch_type_profiles(spark: SparkSession, data_dir: str) -> DataFra
 
 def batter_vs_pitcher_handedness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each batter's results against left- and right-handers, side by side."""
-    versus_hand = splits.batter_vs_hand(Inputs(spark, data_dir).appearances)
-    return stored(versus_hand, processed.BATTER_VS_HAND)
+    return stored(batter_hand_pivot(spark, data_dir), processed.BATTER_VS_HAND)
 
 
 def batter_overall_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +25,11 @@ def batter_overall_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored(Inputs(spark, data_dir).batter_summary, processed.BATTER_OVERALL)
 
 
+def batter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batter summary as a plan to build on, without storing it."""
+    return Inputs(spark, data_dir).batter_summary
+
+
 def batter_overall_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batter's overall results, contact, discipline, situations and batting side."""
     return batters.overall_stats(Inputs(spark, data_dir).appearances)
@@ -36,6 +40,11 @@ def batter_hand_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.batter_hand_stats(Inputs(spark, data_dir).appearances)
 
 
+def batter_hand_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each batter's results with columns for each pitcher hand."""
+    return splits.batter_vs_hand(Inputs(spark, data_dir).appearances)
+
+
 def batter_count_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batter's results with one row per count."""
     return splits.batter_count_stats(Inputs(spark, data_dir).appearances)
@@ -78,7 +87,7 @@ def batter_weighted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return batters.weighted_metrics(Inputs(spark, data_dir).batter_profile)
 
 
-def measured_weighted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def weighted_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weighted rates over just those pitches for which a batter has a value."""
     return batters.weighted_metrics(Inputs(spark, data_dir).batter_profile, skip_nulls=True)
 
@@ -114,6 +123,11 @@ def player_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.registered_batters(data.appearances, data.players)
 
 
+def player_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole register with each name as 'Last, First'."""
+    return names.formatted_names(Inputs(spark, data_dir).players)
+
+
 def batter_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every profiled batter who is in the register, named 'Last, First'."""
     return names.formatted_names(player_lookup(spark, data_dir))

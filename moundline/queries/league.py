@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moundline.operators import analyses, batters, league, names, quality, ratings, sequences, splits
+from moundline.operators import (
+    analyses,
+    batters,
+    league,
+    names,
+    quality,
+    ratings,
+    sequences,
+    splits,
+)
 from moundline.queries.inputs import Inputs
 from moundline.sources.scratch import materialize
 

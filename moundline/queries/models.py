@@ -18,10 +18,6 @@ def _balls_in_play(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.contact_features(Inputs(spark, data_dir).pitches)
 
 
-def _model_path(spark: SparkSession) -> str:
-    return f"{scratch_folder(spark)}/model"
-
-
 def at_bat_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each at-bat with both players' earlier profiles, the situation and the outcome."""
     return stored(_at_bats(spark, data_dir), "at_bat_features")
@@ -39,12 +35,12 @@ def validation_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def at_bat_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hit, strikeout and walk probabilities for the latest season."""
-    return outcomes.outcome_probabilities(_at_bats(spark, data_dir), _model_path(spark))
+    return outcomes.outcome_probabilities(_at_bats(spark, data_dir), scratch_folder(spark))
 
 
 def multi_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joint probabilities of all outcomes for the latest season."""
-    return outcomes.joint_outcome_probabilities(_at_bats(spark, data_dir), _model_path(spark))
+    return outcomes.joint_outcome_probabilities(_at_bats(spark, data_dir), scratch_folder(spark))
 
 
 def blended_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,30 +56,30 @@ def hierarchical_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def exit_velocity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted exit velocity of the latest season's balls in play."""
     balls = _balls_in_play(spark, data_dir)
-    return contact.contact_predictions(contact.EXIT_VELOCITY_MODEL, balls, _model_path(spark))
+    return contact.contact_predictions(contact.EXIT_VELOCITY_MODEL, balls, scratch_folder(spark))
 
 
 def hard_contact_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each of the latest season's balls in play is hit hard."""
     balls = _balls_in_play(spark, data_dir)
-    return contact.contact_predictions(contact.HARD_CONTACT_MODEL, balls, _model_path(spark))
+    return contact.contact_predictions(contact.HARD_CONTACT_MODEL, balls, scratch_folder(spark))
 
 
 def pitch_choice_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contact to expect from every pitch that a request's pitcher could throw."""
     data = Inputs(spark, data_dir)
     requests = data.table("matchup_requests")
-    return contact.pitch_choice_what_if(data.pitches, requests, _model_path(spark))
+    return contact.pitch_choice_what_if(data.pitches, requests, scratch_folder(spark))
 
 
 def next_pitch_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted type of every pitch of the latest season."""
-    return next_pitch.next_pitch_predictions(Inputs(spark, data_dir).pitches, _model_path(spark))
+    return next_pitch.next_pitch_predictions(Inputs(spark, data_dir).pitches, scratch_folder(spark))
 
 
 def injury_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pitcher's risk of a long absence after each day of the latest season."""
-    return injury.injury_risk(Inputs(spark, data_dir).pitches, _model_path(spark))
+    return injury.injury_risk(Inputs(spark, data_dir).pitches, scratch_folder(spark))
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,11 @@ def pitcher_overall_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored(Inputs(spark, data_dir).pitcher_summary, processed.PITCHER_OVERALL)
 
 
+def pitcher_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pitcher summary as a plan to build on, without storing it."""
+    return Inputs(spark, data_dir).pitcher_summary
+
+
 def pitcher_profile_all_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pitch-type profile over every pitch, not only those that ended an at-bat."""
     thrown = plate_appearances(Inputs(spark, data_dir).flagged, events=None)

@@ -6,29 +6,33 @@ from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from moundline.sources import files
-from moundline.sources.schemas import empty_frame, quoted
+from moundline.sources.schemas import conform, ddl, empty_frame
 from moundline.sources.tables import MissingTableError
 
 BUCKET = "bucket"
 SLOT = "slot"
 
-# One task rewrites one bucket, unless that is over twice the average size, within these limits.
+# A table gets more buckets once they average twice this many rows, up to a limit that also
+# bounds the per-bucket counts that are collected.
+TARGET_BUCKET_ROWS = 500_000
+MAX_BUCKETS = 65_536
+# One task rewrites one bucket, unless it is larger than this and twice as large as it should be.
 SMALL_BUCKET_ROWS = 50_000
-LARGE_BUCKET_ROWS = 5_000_000
+
+Resolve = Callable[[DataFrame], DataFrame]
 
 
 @dataclass
 class _State:
-    """What the last finished merge left: per bucket, its live slot and the rows it was offered."""
+    """What the last finished merge left: per bucket, its live slot and at most how many rows."""
 
-    merges: int
-    last_update: str | None
-    schema: dict
+    columns: dict[str, str]
     slots: list[int]
-    offered: list[int]
+    sizes: list[int]
+    merges: int = 0
+    last_update: str | None = None
 
 
 class BucketedTable:
@@ -38,17 +42,15 @@ class BucketedTable:
     spare slots of the buckets it touches and then records them as live. A merge that is stopped
     has therefore changed nothing, and readers see whole merges only.
 
-    One writer at a time is supported. ``buckets`` is fixed by the first merge and defaults to the
-    number of cores; the more there are, the less a small merge rewrites.
+    The number of buckets grows with the table, so a small merge stays small. One writer at a
+    time is supported.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, bucket_by: str, buckets: int | None = None
-    ):
+    def __init__(self, spark: SparkSession, folder: str, bucket_by: str, min_buckets: int = 8):
         self._spark = spark
         self._folder = folder
         self._bucket_by = bucket_by
-        self._initial_buckets = buckets or spark.sparkContext.defaultParallelism
+        self._min_buckets = min_buckets
 
     def merge_count(self) -> int:
         """How many merges have finished."""
@@ -67,7 +69,7 @@ class BucketedTable:
         )
 
     def read(self) -> DataFrame:
-        """The current rows. The frame stays readable during the next merge, but not beyond it."""
+        """The current rows. The frame stays readable through the next merge, but not beyond it."""
         state = self._required_state()
         return self._scan(state, range(len(state.slots)))
 
@@ -77,12 +79,7 @@ class BucketedTable:
         stored = self._scan(state, self._rows_per_bucket(state, rows))
         return stored.join(rows.select(keys).distinct(), keys, "left_semi")
 
-    def merge(
-        self,
-        changes: DataFrame,
-        resolve: Callable[[DataFrame], DataFrame],
-        update_id: str | None = None,
-    ) -> None:
+    def merge(self, changes: DataFrame, resolve: Resolve, update_id: str | None = None) -> None:
         """Apply ``changes``; with an ``update_id``, just once however often it is offered.
 
         ``resolve`` gets the changes together with the stored rows of their buckets, in the columns
@@ -90,45 +87,56 @@ class BucketedTable:
         """
         if update_id is not None and self.has_applied(update_id):
             return
-        state = self._state() or self._blank_state(changes)
-        arriving = self._rows_per_bucket(state, changes)
-        stored = self._scan(state, arriving)
-        rows = stored.select(*map(quoted, changes.columns)).unionByName(changes)
-        for bucket, count in arriving.items():
-            state.offered[bucket] += count
+        blank = [0] * self._min_buckets
+        state = self._state() or _State(dict(changes.dtypes), list(blank), list(blank))
+        rows, touched = self._rows_to_resolve(state, changes)
+        for bucket, size in touched.items():
+            state.sizes[bucket] = size
             state.slots[bucket] ^= 1
+        self._write(state, rows, resolve, largest=max(touched.values(), default=0))
 
-        resolved = self._resolve_by_bucket(state, rows, resolve)
-        if state.merges:
-            resolved = resolved.to(stored.schema)
         if state.last_update is not None:
             files.write_json(self._spark, self._marker(state.last_update), state.merges)
+        state.merges, state.last_update = state.merges + 1, update_id
+        files.write_json(self._spark, self._state_file(state.merges), asdict(state))
+
+    def _rows_to_resolve(
+        self, state: _State, changes: DataFrame
+    ) -> tuple[DataFrame, dict[int, int]]:
+        """The changes with their buckets' rows, or with all rows if it is time for more buckets."""
+        arriving = self._rows_per_bucket(state, changes)
+        buckets = len(state.slots)
+        wanted = min((sum(state.sizes) + sum(arriving.values())) // TARGET_BUCKET_ROWS, MAX_BUCKETS)
+        growing = wanted >= 2 * buckets
+        if not growing and not any(state.sizes[bucket] for bucket in arriving):
+            return changes, arriving
+        stored = self._scan(state, range(buckets) if growing else arriving)
+        rows = stored.select(changes.columns).unionByName(changes)
+        if growing:
+            state.slots, state.sizes = state.slots + [0] * (wanted - buckets), [0] * wanted
+        return rows, self._rows_per_bucket(state, rows)
+
+    def _write(self, state: _State, rows: DataFrame, resolve: Resolve, largest: int) -> None:
+        """Resolve rows and write them to their buckets' new slots, as few files per bucket."""
+        buckets = len(state.slots)
+        fair_size = min(sum(state.sizes) / buckets, 2 * TARGET_BUCKET_ROWS)
+        balanced = largest <= max(2 * fair_size, SMALL_BUCKET_ROWS)
+        # Spark partitions by the same hash as the buckets, so balanced ones need one shuffle.
+        resolved = resolve(rows.repartition(buckets, self._bucket_by) if balanced else rows)
+        if not state.merges:
+            state.columns = dict(resolved.dtypes)
+        placed = conform(resolved, state.columns).withColumn(BUCKET, self._bucket(state))
         slot = F.substring(F.lit("".join(map(str, state.slots))), F.col(BUCKET) + 1, 1)
         (
-            resolved.withColumn(BUCKET, self._bucket(state))
+            (placed if balanced else placed.hint("rebalance", BUCKET))
             .withColumn(SLOT, slot)
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(f"{self._folder}/data", mode="overwrite", partitionBy=[BUCKET, SLOT])
         )
-        state.merges += 1
-        state.last_update, state.schema = update_id, resolved.schema.jsonValue()
-        files.write_json(self._spark, self._state_file(state.merges), asdict(state))
-
-    def _resolve_by_bucket(
-        self, state: _State, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        """The resolved rows, clustered so that each bucket is written as few files."""
-        buckets = len(state.slots)
-        limit = min(max(2 * sum(state.offered) / buckets, SMALL_BUCKET_ROWS), LARGE_BUCKET_ROWS)
-        if max(state.offered) <= limit:
-            # Spark partitions by the same hash as the buckets, so this is the only shuffle.
-            return resolve(rows.repartition(buckets, self._bucket_by))
-        resolved = resolve(rows).withColumn(BUCKET, self._bucket(state))
-        return resolved.hint("rebalance", BUCKET).drop(BUCKET)
 
     def _bucket(self, state: _State) -> Column:
-        stored_type = StructType.fromJson(state.schema)[self._bucket_by].dataType
-        return F.pmod(F.hash(F.col(self._bucket_by).cast(stored_type)), F.lit(len(state.slots)))
+        key = F.col(self._bucket_by).cast(state.columns[self._bucket_by])
+        return F.pmod(F.hash(key), F.lit(len(state.slots)))
 
     def _rows_per_bucket(self, state: _State, rows: DataFrame) -> dict[int, int]:
         return dict(rows.groupBy(self._bucket(state)).count().collect())
@@ -137,16 +145,11 @@ class BucketedTable:
         paths = [
             f"{self._folder}/data/{BUCKET}={bucket}/{SLOT}={state.slots[bucket]}"
             for bucket in buckets
-            if state.offered[bucket]
+            if state.sizes[bucket]
         ]
-        schema = StructType.fromJson(state.schema)
         if not paths:
-            return empty_frame(self._spark, {f.name: f.dataType.simpleString() for f in schema})
-        return self._spark.read.schema(schema).parquet(*paths)
-
-    def _blank_state(self, changes: DataFrame) -> _State:
-        buckets = self._initial_buckets
-        return _State(0, None, changes.schema.jsonValue(), [0] * buckets, [0] * buckets)
+            return empty_frame(self._spark, state.columns)
+        return self._spark.read.schema(ddl(state.columns)).parquet(*paths)
 
     def _state_file(self, merges: int) -> str:
         """Two files take turns, so that a crash while writing one leaves the other intact."""
@@ -154,7 +157,8 @@ class BucketedTable:
 
     def _state(self) -> _State | None:
         records = (files.read_json(self._spark, self._state_file(turn)) for turn in (0, 1))
-        return max((_State(**r) for r in records if r), key=lambda s: s.merges, default=None)
+        states = [_State(**record) for record in records if record]
+        return max(states, key=lambda state: state.merges, default=None)
 
     def _required_state(self) -> _State:
         if state := self._state():

@@ -104,9 +104,9 @@ class LivePitches(FeedJob):
     columns of the pitch after a late or corrected one.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._pitches = BucketedTable(spark, f"{folder}/pitches", "game_pk", buckets)
+        self._pitches = BucketedTable(spark, f"{folder}/pitches", "game_pk")
 
     def apply(self, messages: DataFrame, batch_id: int) -> None:
         self._pitches.merge(messages, self._enrich_current, str(batch_id))
@@ -128,10 +128,10 @@ class LivePitcherProfiles(FeedJob):
     replace, so its cost does not grow with a pitcher's history.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._pitches = BucketedTable(spark, f"{folder}/pitches", "game_pk", buckets)
-        self._profiles = BucketedTable(spark, f"{folder}/profiles", "pitcher", buckets)
+        self._pitches = BucketedTable(spark, f"{folder}/pitches", "game_pk")
+        self._profiles = BucketedTable(spark, f"{folder}/profiles", "pitcher")
 
     def apply(self, messages: DataFrame, batch_id: int) -> None:
         update = str(batch_id)
@@ -173,10 +173,10 @@ class HourlyPitchRates(FeedJob):
     _KEYS = ("pitcher", "hour_start")
     _INPUTS = ("message_id", "sent_at", "pitcher", "description", "release_speed")
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._log = MessageLog(spark, folder, {name: FEED_COLUMNS[name] for name in self._INPUTS})
-        self._hours = BucketedTable(spark, f"{folder}/hours", "hour_start", buckets)
+        self._hours = BucketedTable(spark, f"{folder}/hours", "hour_start")
 
     def apply(self, messages: DataFrame, batch_id: int) -> None:
         days_after_game = F.datediff(utc_day("sent_at"), "game_date")

@@ -15,6 +15,7 @@ from moundline.functions.flags import base_state
 from moundline.functions.scores import interactions
 from moundline.models.features import History, at_bat_features, usual_hands
 from moundline.models.outcomes import OUTCOME_MODEL
+from moundline.models.training import model_path
 from moundline.operators.matchups import Lookups, request_features, traits
 from moundline.session import run_concurrently
 from moundline.sources import files
@@ -70,15 +71,11 @@ class MatchupFeatures(RequestJob):
 class OutcomeScoring(RequestJob):
     """Hit, strikeout and walk probabilities for each request, also for unknown players."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._model = f"{folder}/model"
-
     def prepare(self, pitches: DataFrame) -> None:
         """Train on every season, and store the models with profiles over all the pitches."""
         run_concurrently(
             self.spark,
-            lambda: OUTCOME_MODEL.fit(materialize(at_bat_features(pitches)), self._model),
+            lambda: OUTCOME_MODEL.fit(materialize(at_bat_features(pitches)), self.folder),
             lambda: self._store("profiles", History(pitches, per_season=False).overall()),
             lambda: self._store("hands", usual_hands(pitches)),
         )
@@ -87,12 +84,12 @@ class OutcomeScoring(RequestJob):
         rows = self._load("hands").attach(self._load("profiles").attach(requests))
         same_hand = F.expr("throws_left = if(throws_left, left_vs_left, left_vs_right)")
         features = rows.withColumns(interactions() | base_state() | {"same_hand": same_hand})
-        if files.exists(self.spark, self._model):
-            scored = OUTCOME_MODEL.score(PipelineModel.load(self._model), features)
+        if files.exists(self.spark, model_path(self.folder)):
+            scored = OUTCOME_MODEL.score(PipelineModel.load(model_path(self.folder)), features)
         else:
-            scored = features.withColumns(dict.fromkeys(OUTCOME_MODEL.labels, F.expr("double(NULL)")))
+            scored = OUTCOME_MODEL.unscored(features)
         return scored.selectExpr(
-            *("request_id", "pitcher", "batter"),
+            "request_id", "pitcher", "batter",
             "total_pitches IS NOT NULL AS known_pitcher",
             "total_pitches_seen IS NOT NULL AS known_batter",
             *OUTCOME_MODEL.labels,

@@ -5,7 +5,6 @@ from collections import Counter
 import pytest
 
 from moundline.operators import analyses, pitchers
-from moundline.sources.schemas import small_frame
 from tests.support import SLIDER, appearances, frame, rows_of
 
 PITCHER_SUMMARY = {
@@ -91,7 +90,9 @@ def test_a_value_exactly_on_a_fence_is_inside_the_whiskers(spark):
 
 
 def test_the_platoon_matrix_always_has_four_cells(spark):
-    table = summary(spark, BATTER_SUMMARY, batter_side=["L", "L", "S"], woba_value_R=[0.25, 0.75, 2.0])
+    table = summary(
+        spark, BATTER_SUMMARY, batter_side=["L", "L", "S"], woba_value_R=[0.25, 0.75, 2.0]
+    )
     assert rows_of(analyses.platoon_matrix(table.drop("batter_side"), table)) == [
         ("L", "L", 0, None),
         ("L", "R", 2, 0.5),
@@ -103,7 +104,9 @@ def test_the_platoon_matrix_always_has_four_cells(spark):
 def test_the_trend_fills_gaps_for_the_fit_only_and_needs_varying_leverage(spark):
     rates = {"pct_high_leverage": [None, 0.1, 0.2], "overall_woba_against": [0.3, 0.5, 0.7]}
     pitching = summary(spark, PITCHER_SUMMARY, **rates)
-    batting = summary(spark, BATTER_SUMMARY, high_leverage_rate=[0.1] * 3, overall_woba=[0.1, 0.2, 0.4])
+    batting = summary(
+        spark, BATTER_SUMMARY, high_leverage_rate=[0.1] * 3, overall_woba=[0.1, 0.2, 0.4]
+    )
     found = rows_of(analyses.pressure_trend(pitching, batting), "role", "slope", "fitted_woba")
     assert found[:3] == [("batter", None, None)] * 3
     assert found[3:] == [pytest.approx(("pitcher", 2.0, fitted)) for fitted in (0.5, 0.7, None)]
@@ -121,7 +124,9 @@ def test_a_sample_depends_on_the_seed_alone_and_favours_no_ids(spark):
 def test_samples_copy_distinct_rows_and_pairs_stop_at_the_shorter(spark):
     pitching = summary(spark, PITCHER_SUMMARY, total_pitches=range(100, 160))
     batting = summary(spark, BATTER_SUMMARY, total_pitches_seen=range(100, 107))
-    drawn = rows_of(analyses.sample_players(pitching, batting), "role", "player_id", "total_pitches")
+    drawn = rows_of(
+        analyses.sample_players(pitching, batting), "role", "player_id", "total_pitches"
+    )
     assert Counter(role for role, _, _ in set(drawn)) == {"pitcher": 50, "batter": 7}
     assert all(volume == 100 + player for _, player, volume in drawn)
 

@@ -57,7 +57,7 @@ def test_a_finished_build_is_not_redone(finished):
     assert rewritten_by_running(finished) == set()
 
 
-def test_a_restart_redoes_just_the_stopped_damaged_and_outdated_stages(spark, tmp_path, monkeypatch):
+def test_a_restart_redoes_only_stopped_damaged_or_outdated_stages(spark, tmp_path, monkeypatch):
     build = new_build(spark, tmp_path)
     crash_on_call(monkeypatch, profiles.batters, "overall_summary")
     with pytest.raises(Crash):

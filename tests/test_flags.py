@@ -51,10 +51,16 @@ CASES = {
         (hit(None, 28.0), None),
         (hit(None, 40.0), False),
     ],
-    "is_hard_contact": [(hit(95.0, 0.0), True), (hit(94.9, 0.0), False), (hit(math.nan, 0.0), None)],
-    "is_power_contact": [(hit(95.0, 15.0), True), (hit(95.0, 35.0), True), (hit(95.0, 36.0), False)],
+    "is_hard_contact": [
+        (hit(95.0, 0.0), True), (hit(94.9, 0.0), False), (hit(math.nan, 0.0), None)
+    ],
+    "is_power_contact": [
+        (hit(95.0, 15.0), True), (hit(95.0, 35.0), True), (hit(95.0, 36.0), False)
+    ],
     "is_soft_contact": [(hit(0.0, 0.0), False), (hit(80.0, 0.0), True), (hit(80.1, 0.0), False)],
-    "is_ground_ball": [(hit(90.0, 10.0), True), (hit(90.0, -90.0), True), (hit(90.0, -91.0), False)],
+    "is_ground_ball": [
+        (hit(90.0, 10.0), True), (hit(90.0, -90.0), True), (hit(90.0, -91.0), False)
+    ],
     "is_line_drive": [(hit(90.0, 10.0), True), (hit(90.0, 25.0), True), (hit(90.0, 26.0), False)],
     "is_fly_ball": [(hit(90.0, 25.0), False), (hit(90.0, 51.0), True)],
     "is_popup": [(hit(90.0, 50.0), False), (hit(90.0, 51.0), True)],

@@ -82,6 +82,8 @@ def test_requests_are_judged_one_by_one(spark, source, folder, monkeypatch):
         ("2024-04-01", None, "invalid", 0),
     ]
     expected = [(at, *case) for at, case in enumerate(cases)]
-    asked = small_frame(spark, expected, {"range_id": "int", "start_dt": "string", "end_dt": "string"})
+    asked = small_frame(
+        spark, expected, {"range_id": "int", "start_dt": "string", "end_dt": "string"}
+    )
     assert rows_of(ingest.ingest_requested_ranges(source, asked, folder)) == expected
     assert len(raw.discover(spark, folder)) == 2

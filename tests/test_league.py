@@ -64,14 +64,17 @@ def test_ratings_equal_the_exact_ridge_solution(spark, penalty):
     draw = np.random.default_rng(2)
     # Two leagues that never meet, one very busy pitcher, and ids that occur in both roles.
     pairs = [(0, int(b)) for b in draw.integers(0, 6, 900)]
-    pairs += [tuple(map(int, draw.integers(0, 6, 2) + base)) for base in (0, 10) for _ in range(700)]
+    pairs += [
+        tuple(map(int, draw.integers(0, 6, 2) + base)) for base in (0, 10) for _ in range(700)
+    ]
     results = [(p, b, 0.9 * (draw.random() < 0.15 + 0.02 * (p + b))) for p, b in pairs]
     unusable = {"woba_value": math.nan}, {"events": None}, {"batter": None}
     changes = (dict(zip(("pitcher", "batter", "woba_value"), row)) for row in results)
     table = pitches(spark, *changes, *unusable)
 
     rated = rows_of(opponent_adjusted_woba(table.union(table.limit(50)), penalty))
-    assert {row[:2]: row[4] for row in rated} == pytest.approx(exact_ratings(results, penalty), 1e-4)
+    exact = exact_ratings(results, penalty)
+    assert {row[:2]: row[4] for row in rated} == pytest.approx(exact, rel=1e-4)
     assert sum(row[2] for row in rated) == 2 * len(results)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from moundline.operators import batters
 from moundline.plans.archive import PitchArchive
 from moundline.plans.refresh import BatterProfileStore
-from moundline.sources import files
+from moundline.sources import bucketed, files
 from moundline.sources.bucketed import SMALL_BUCKET_ROWS, BucketedTable
 from moundline.sources.tables import MissingTableError
 from tests.support import (
@@ -40,7 +40,7 @@ def stop_before_commit(monkeypatch):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return BucketedTable(spark, str(tmp_path), "id", buckets=4)
+    return BucketedTable(spark, str(tmp_path), "id", min_buckets=4)
 
 
 def test_a_merge_rewrites_only_its_buckets_and_counts_once(spark, table, tmp_path):
@@ -81,6 +81,21 @@ def test_a_half_written_commit_does_not_count(spark, table, tmp_path):
     assert rows_of(table.read()) == [(0, 2)]
 
 
+def test_a_growing_table_gets_more_buckets_even_across_a_stop(spark, table, monkeypatch):
+    monkeypatch.setattr(bucketed, "TARGET_BUCKET_ROWS", 10)
+    table.merge(ones(spark, 40), add_up)
+    more = ones(spark, 160).where("id >= 39")
+    stop_before_commit(monkeypatch)
+    with pytest.raises(Crash):
+        table.merge(more, add_up)
+    assert (table.read().count(), len(table.read().inputFiles())) == (40, 4)
+
+    table.merge(more, add_up)
+    assert len(table.read().inputFiles()) == 16
+    table.merge(ones(spark, 1), add_up)
+    assert rows_of(table.read()) == [(key, 1 + (key in (0, 39))) for key in range(160)]
+
+
 def test_a_flooded_key_is_merged_whole(spark, table):
     flood = spark.range(3 * SMALL_BUCKET_ROWS).selectExpr("0L AS id", "1L AS n")
     table.merge(flood.union(ones(spark, 3)), add_up)

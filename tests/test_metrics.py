@@ -36,7 +36,9 @@ def test_classification_measures_follow_their_definitions(spark):
     chance = draw.integers(0, 21, 500) / 20
     label = draw.random(500) < chance
     rows = [*zip(["mixed"] * 500, label.tolist(), chance.tolist()), ("one class", False, 0.2)]
-    scored = small_frame(spark, rows, {"set": "string", "label": "boolean", "probability": "double"})
+    scored = small_frame(
+        spark, rows, {"set": "string", "label": "boolean", "probability": "double"}
+    )
 
     called = chance >= 0.5
     right, wrong = (called & label).sum(), (called & ~label).sum()
@@ -99,7 +101,9 @@ def test_attributions_are_exact_shapley_values(spark):
     label = draw.random(600) < 0.1 + 0.02 * inputs[:, 0] * inputs[:, 1] + 0.3 * (inputs[:, 2] == 3)
     records = [[at, *row, bool(label[at])] for at, row in enumerate(inputs.tolist())]
     records[0][1], inputs[0, 0] = None, MISSING
-    table = small_frame(spark, records, {"id": "int", **dict.fromkeys("abcd", "double"), "y": "boolean"})
+    table = small_frame(
+        spark, records, {"id": "int", **dict.fromkeys("abcd", "double"), "y": "boolean"}
+    )
 
     learner = partial(random_forest, numTrees=3, minInstancesPerNode=10)
     model = TreeModel(tuple("abcd"), {"p_y": "y"}, learner, key=["id"])

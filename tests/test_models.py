@@ -83,7 +83,7 @@ def scored(features, tmp_path_factory):
 
 
 @pytest.fixture
-def model_path(tmp_path):
+def model_folder(tmp_path):
     return str(tmp_path / "model")
 
 
@@ -112,7 +112,7 @@ def test_outcome_forests_rank_and_calibrate_the_held_out_season(scored):
         assert probability.mean() == pytest.approx(label.mean(), abs=0.03)
 
 
-def test_latest_results_and_file_layout_change_no_probability(league, scored, model_path):
+def test_latest_results_and_file_layout_change_no_probability(league, scored, model_folder):
     latest = F.year("game_date") == 2024
     rewritten = league.repartition(5).withColumns(
         {
@@ -120,7 +120,7 @@ def test_latest_results_and_file_layout_change_no_probability(league, scored, mo
             "woba_value": F.when(latest, 2.0).otherwise(F.col("woba_value")),
         }
     )
-    again = outcomes.outcome_probabilities(at_bat_features(rewritten), model_path)
+    again = outcomes.outcome_probabilities(at_bat_features(rewritten), model_folder)
     shown = *PITCH_KEY, *outcomes.OUTCOME_MODEL.labels
     assert rows_of(again, *shown) == rows_of(scored, *shown)
 
@@ -133,8 +133,8 @@ def test_without_earlier_seasons_nothing_is_scored(features, league, tmp_path):
     assert next_pitch.next_pitch_predictions(first_pitches, f"{tmp_path}/c").isEmpty()
 
 
-def test_joint_probabilities_sum_to_one_and_beat_the_class_shares(features, model_path):
-    rows = complete(outcomes.joint_outcome_probabilities(features, model_path))
+def test_joint_probabilities_sum_to_one_and_beat_the_class_shares(features, model_folder):
+    rows = complete(outcomes.joint_outcome_probabilities(features, model_folder))
     chances = rows[[f"p_{name}" for name in outcomes.OUTCOME_CLASSES]].to_numpy()
     assert chances.sum(axis=1) == pytest.approx(1)
     actual = rows.outcome.map(outcomes.OUTCOME_CLASSES.index)
@@ -142,16 +142,18 @@ def test_joint_probabilities_sum_to_one_and_beat_the_class_shares(features, mode
     assert np.log(chances[rows.index, actual]).mean() > np.log(shares).mean()
 
 
-def test_the_joint_model_copes_with_outcomes_it_never_saw(features, model_path):
+def test_the_joint_model_copes_with_outcomes_it_never_saw(features, model_folder):
     only_hits = features.where("season = 2024 OR is_hit")
-    rows = complete(outcomes.joint_outcome_probabilities(only_hits, model_path))
+    rows = complete(outcomes.joint_outcome_probabilities(only_hits, model_folder))
     assert rows.p_hit.to_numpy() == pytest.approx(1)
 
 
 def test_the_blend_is_the_mean_of_two_useful_models(league):
     rows = complete(outcomes.blended_strikeout_probabilities(league))
     assert rows.p_blend.equals((rows.p_overall + rows.p_by_pitch_type) / 2)
-    overall, by_type = (roc_auc(rows.is_strikeout, p) for p in (rows.p_overall, rows.p_by_pitch_type))
+    overall, by_type = (
+        roc_auc(rows.is_strikeout, p) for p in (rows.p_overall, rows.p_by_pitch_type)
+    )
     assert 0.6 < overall < by_type
 
 
@@ -166,9 +168,9 @@ def test_the_two_stages_multiply_out(league):
     assert roc_auc(likeliest.is_strikeout, likeliest.p_strikeout) > 0.6
 
 
-def test_contact_models_beat_a_constant_guess(league, model_path):
+def test_contact_models_beat_a_constant_guess(league, model_folder):
     balls = contact_features(league)
-    rows = complete(contact.contact_predictions(contact.CONTACT_MODEL, balls, model_path))
+    rows = complete(contact.contact_predictions(contact.CONTACT_MODEL, balls, model_folder))
     assert "EP" in set(rows.pitch_type)
     error = rows.predicted_launch_speed - rows.launch_speed
     assert math.sqrt((error**2).mean()) < 0.8 * rows.launch_speed.std()
@@ -176,11 +178,11 @@ def test_contact_models_beat_a_constant_guess(league, model_path):
     assert roc_auc(rows.is_hard_contact, rows.p_hard_contact) > 0.8
 
 
-def test_what_if_ranks_the_whole_arsenal_for_known_pitchers(spark, league, model_path):
+def test_what_if_ranks_the_whole_arsenal_for_known_pitchers(spark, league, model_folder):
     slugger = {"pitcher": 3, "batter": 1}
     asked = [{**slugger, "pitch_type": "SL"}, slugger, {"batter": 2}, {"batter": None}]
     table = requests(spark, *asked, {"pitcher": 555}, {"pitcher": None})
-    rows = complete(contact.pitch_choice_what_if(league, table, model_path))
+    rows = complete(contact.pitch_choice_what_if(league, table, model_folder))
     speeds = rows.sort_values("rank").groupby("request_id").predicted_launch_speed.agg(list)
     assert speeds.map(len).to_dict() == {1: 2, 2: 2, 3: 3, 4: 3}
     assert all(ranked == sorted(ranked) for ranked in speeds)
@@ -188,8 +190,8 @@ def test_what_if_ranks_the_whole_arsenal_for_known_pitchers(spark, league, model
     assert rows[rows.is_requested][["request_id", "pitch_type"]].values.tolist() == [[1, "SL"]]
 
 
-def test_the_previous_pitch_helps_to_predict_the_next(league, model_path):
-    rows = complete(next_pitch.next_pitch_predictions(league, model_path))
+def test_the_previous_pitch_helps_to_predict_the_next(league, model_folder):
+    rows = complete(next_pitch.next_pitch_predictions(league, model_folder))
     assert len(rows) == 2 * AT_BATS_PER_SEASON + len(ODD_AT_BATS)
     assert set(rows.predicted_type) == {"FF", "SL"}
     assert rows.probability.between(0.5, 1).all()
@@ -197,7 +199,7 @@ def test_the_previous_pitch_helps_to_predict_the_next(league, model_path):
     assert (rows.predicted_type == rows.pitch_type).mean() > baseline + 0.15
 
 
-def test_a_drop_in_speed_raises_the_risk_of_an_absence(spark, model_path):
+def test_a_drop_in_speed_raises_the_risk_of_an_absence(spark, model_folder):
     draw, outings = np.random.default_rng(7), []
     for pitcher in range(60):
         for season in (2022, 2023, 2024):
@@ -209,7 +211,7 @@ def test_a_drop_in_speed_raises_the_risk_of_an_absence(spark, model_path):
                     {"pitcher": pitcher, "game_date": date.fromordinal(day), "release_speed": speed}
                 )
                 day += 30 if hurt else 4
-    rows = injury.injury_risk(pitches(spark, *outings), model_path).toArrow().to_pandas()
+    rows = injury.injury_risk(pitches(spark, *outings), model_folder).toArrow().to_pandas()
     assert rows.injury_risk.between(0, 1).all() and rows.pitcher.nunique() == 60
     assert rows[rows.game_date > date(2024, 9, 15)].sidelined.isna().all()
     known = rows.dropna(subset="sidelined")

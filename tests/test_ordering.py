@@ -9,7 +9,9 @@ from tests.support import assert_same_rows, rows_of
 OPERATIONS = {
     "row number": lambda groups, rows: groups.with_row_number(rows, [F.desc("step")], "number"),
     "previous": lambda groups, rows: groups.with_previous(rows, ["step"], {"before": "value"}),
-    "aggregates": lambda groups, rows: groups.with_aggregates(rows, {"top": F.max("step")}, ["value"]),
+    "aggregates": lambda groups, rows: groups.with_aggregates(
+        rows, {"top": F.max("step")}, ["value"]
+    ),
 }
 
 
@@ -33,7 +35,8 @@ def test_a_crowded_group_is_noticed(spark):
 
 def test_positions_have_no_gaps_and_copies_spread_over_ranges(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    placed = with_position(spark.range(9000).selectExpr("if(id % 3 = 0, id, 7) AS key"), ["key"])
+    rows = spark.range(9000, numPartitions=24).selectExpr("if(id % 3 = 0, id, 7) AS key")
+    placed = with_position(rows, ["key"])
     positions, keys = zip(*rows_of(placed, "position", "key"))
     assert positions == tuple(range(1, 9001))
     assert list(keys) == sorted(keys)

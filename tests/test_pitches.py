@@ -35,7 +35,8 @@ def test_drifted_downloads_are_stacked_by_name_without_loss(drifted, settings, z
 
 
 def test_the_order_of_downloads_does_not_matter(drifted):
-    forward, backward = combine_downloads(drifted), combine_downloads(dict(reversed(drifted.items())))
+    forward = combine_downloads(drifted)
+    backward = combine_downloads(dict(reversed(drifted.items())))
     assert forward.dtypes == backward.dtypes
     assert_same_rows(forward, backward)
 
@@ -53,7 +54,9 @@ def test_a_measurement_stored_as_text_is_refused(spark):
 def test_the_previous_pitch_spans_gaps_follows_copies_and_stays_in_the_at_bat(spark):
     third = {"at_bat_number": 1, "pitch_number": 3, "description": "ball", **SLIDER}
     unplaced = {"at_bat_number": None}
-    table = pitches(spark, third, {"at_bat_number": 2}, {"at_bat_number": 1}, third, *[unplaced] * 2)
+    table = pitches(
+        spark, third, {"at_bat_number": 2}, {"at_bat_number": 1}, third, *[unplaced] * 2
+    )
     shown = "at_bat_number", "pitch_number", "prev_pitch_type", "prev_pitch_result", "prev_strike"
     assert rows_of(enrich(table), *shown) == [
         (1, 1, None, None, None),

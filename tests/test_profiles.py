@@ -145,7 +145,8 @@ def test_an_impossible_count_has_a_row_but_no_column(spark):
 def test_hand_splits_tell_no_typed_pitch_from_never_faced(spark):
     rows = appearances(spark, UNTYPED, {"batter": 21, "pitcher": 11, "p_throws": "S", "stand": "l"})
     assert rows_of(splits.batter_vs_hand(rows), "pitches_faced_L", "pitches_faced_R") == [(None, 0)]
-    assert rows_of(splits.pitcher_vs_side(rows), "total_pitches_L", "total_pitches_R") == [(None, 0)]
+    pitching = splits.pitcher_vs_side(rows)
+    assert rows_of(pitching, "total_pitches_L", "total_pitches_R") == [(None, 0)]
 
 
 def test_an_appearance_counts_in_every_situation_it_meets(spark):
@@ -163,5 +164,6 @@ def test_count_tendencies_cover_all_pitches_in_legal_counts(spark):
 def test_profiles_do_not_depend_on_how_pitches_are_split(spark, data_root):
     data = Inputs(spark, str(data_root / "sf0.001"))
     scattered = data.appearances.repartition(7)
-    assert rows_of(pitchers.overall_summary(pitchers.tally(scattered))) == rows_of(data.pitcher_summary)
+    summary = pitchers.overall_summary(pitchers.tally(scattered))
+    assert rows_of(summary) == rows_of(data.pitcher_summary)
     assert rows_of(batters.ratings(batters.tally(scattered))) == rows_of(data.batter_ratings)

@@ -27,7 +27,8 @@ def test_each_rule_is_counted_per_row_and_offenders_are_stored(spark, tmp_path):
     assert counts[:9] == [(2023, rule, 1, 0) for rule in sorted(quality.RULES)]
     expected = dict.fromkeys(quality.RULES, 1) | {"bad_count": 3, "repeated_row": 2}
     assert counts[9:] == [(2024, rule, 8, expected[rule]) for rule in sorted(expected)]
-    assert rows_of(load_table(spark, str(tmp_path), OFFENDING_PITCHES), "at_bat_number", "rules") == [
+    offending = load_table(spark, str(tmp_path), OFFENDING_PITCHES)
+    assert rows_of(offending, "at_bat_number", "rules") == [
         (2, ["missing_player", "missing_pitch_type"]),
         (3, ["unknown_batter", "bad_zone"]),
         (4, ["missing_location", "nan_value"]),

@@ -63,7 +63,8 @@ def test_means_and_deviations_are_exact(spark, seed, places):
     rows = keyed_frame(spark, groups).repartition(5)
     expected = list(map(exact_statistics, groups))
     assert read_off(TOTALS.tally(rows)) == expected
-    assert [got for _, got in rows_of(rows.groupBy("key").agg(mean("x")))] == [m for m, _ in expected]
+    direct = rows_of(rows.groupBy("key").agg(mean("x")))
+    assert [got for _, got in direct] == [m for m, _ in expected]
 
 
 def test_totals_can_be_added_and_taken_back(spark):
@@ -87,7 +88,10 @@ def test_millions_of_equal_values_do_not_drift(spark):
 
 def test_a_score_with_a_repeating_fraction_is_exact(spark):
     inputs = spark.range(-3000, 3000).selectExpr(
-        "id", "0.121D AS power_contact_rate", "0.3D AS fly_ball_rate", "id / 1000 AS avg_launch_angle"
+        "id",
+        "0.121D AS power_contact_rate",
+        "0.3D AS fly_ball_rate",
+        "id / 1000 AS avg_launch_angle",
     )
     for at, got in rows_of(inputs, "id", round_half_even(BATTER_SCORES["power_score"])):
         assert got == float(round(Fraction("0.1505") + Fraction(at, 150_000), 3))
