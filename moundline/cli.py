@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from moundline.models.features import at_bat_features
 from moundline.operators import analyses, matchups, quality
 from moundline.operators.pitches import with_game_day
-from moundline.plans import ingest, profiles, report, validation
+from moundline.plans import evaluation, ingest, profiles, report, validation
 from moundline.plans.archive import PitchArchive
 from moundline.plans.build import Build
 from moundline.plans.refresh import BatterProfileStore
@@ -18,9 +18,10 @@ from moundline.plans.retraining import ModelVersions
 from moundline.queries.catalog import all_queries
 from moundline.session import get_session
 from moundline.sources import processed, raw
-from moundline.sources.schemas import FEED_COLUMNS, small_frame
+from moundline.sources.schemas import FEED_COLUMNS, REQUEST_COLUMNS, small_frame
 from moundline.sources.tables import load_table
 from moundline.streaming import feed
+from moundline.streaming.requests import OutcomeScoring
 from moundline.streaming.runner import read_stream
 
 FEED_JOBS = {
@@ -169,6 +170,15 @@ def _refresh(spark: SparkSession, download: str, players: str, folder: str) -> D
     return store.read()
 
 
+@_command
+def _evaluate(spark: SparkSession, source: str, folder: str) -> DataFrame:
+    """Train the outcome and contact models, and store their scores, metrics and importances."""
+    pitches = _pitches(spark, source)
+    evaluation.importance_report(at_bat_features(pitches), folder)
+    evaluation.regression_report(pitches, folder)
+    return evaluation.classification_report(pitches, folder)
+
+
 @_command
 def _retrain(spark: SparkSession, source: str, folder: str) -> DataFrame:
     """Train the strikeout model for each season that has no version yet."""
@@ -185,6 +195,22 @@ def _follow(
     return job.read()
 
 
+@_command
+def _score(
+    spark: SparkSession,
+    request_folder: str,
+    folder: str,
+    train: str | None = None,
+    interval: str | None = None,
+) -> DataFrame:
+    """Score matchup requests as they arrive; --train first fits the models on those pitches."""
+    job = OutcomeScoring(spark, folder)
+    if train:
+        job.prepare(_pitches(spark, train))
+    job.start(read_stream(spark, request_folder, REQUEST_COLUMNS), interval).awaitTermination()
+    return job.read()
+
+
 @_command
 def _query(spark: SparkSession, query_name: str, data_dir: str) -> DataFrame:
     """Run a ready-made query on a folder of input tables."""

@@ -24,7 +24,8 @@ def matches(name: str, pattern: str | None, *, ignore_case: bool) -> Column:
     """
     if pattern is None:
         return F.lit(False)
-    flagged = ("(?siu)" if ignore_case else "(?s)") + pattern
+    # A dot matches any character, and accented letters count as letters.
+    flagged = ("(?sUi)" if ignore_case else "(?sU)") + pattern
     try:
         SparkSession.active()._jvm.java.util.regex.Pattern.compile(flagged)
     except (IllegalArgumentException, Py4JJavaError):

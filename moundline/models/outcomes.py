@@ -3,7 +3,6 @@
 from dataclasses import replace
 from functools import partial
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
@@ -20,8 +19,8 @@ from moundline.models.features import (
 from moundline.models.training import (
     VECTOR,
     TreeModel,
+    fit_pipeline,
     gradient_boosting,
-    in_fixed_order,
     save_and_reload,
     split_latest_season,
     vectorizer,
@@ -88,9 +87,10 @@ def joint_outcome_probabilities(features: DataFrame, model_folder: str) -> DataF
         regression = LogisticRegression(
             featuresCol=VECTOR, family="multinomial", regParam=RIDGE_PENALTY, tol=1e-4
         )
-        pipeline = Pipeline(stages=[*vectorizer(_linear_inputs(training)), regression])
-        labelled = in_fixed_order(training, size, PITCH_KEY).select("*", _class_index())
-        saved = save_and_reload(pipeline.fit(labelled), model_folder)
+        labelled = training.select("*", _class_index())
+        encoding = vectorizer(_linear_inputs(training))
+        fitted = fit_pipeline(labelled, size, PITCH_KEY, encoding, [regression])
+        saved = save_and_reload(fitted, model_folder)
         scored = saved.transform(latest).withColumn("chances", vector_to_array("probability"))
     else:
         scored = latest.withColumn("chances", F.lit(None).cast("array<double>")).limit(0)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Predictor, Transformer
 from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor, RegressionModel, Regressor
 from pyspark.sql import DataFrame
@@ -37,7 +37,7 @@ gradient_boosting = partial(
 
 _FEW_ROWS_PER_TASK = 20_000
 _MANY_ROWS_PER_TASK = 1_000_000
-_SMALL_JOB_TASKS = 32
+_SMALL_JOB_TASKS = 16
 
 
 class SeasonSplit(NamedTuple):
@@ -54,18 +54,29 @@ def split_latest_season(rows: DataFrame) -> SeasonSplit:
     return SeasonSplit(rows.where(F.col("season") < latest), rows.where(F.col("season") == latest))
 
 
-def in_fixed_order(rows: DataFrame, size: int, key: Sequence[str]) -> DataFrame:
-    """Lay out ``size`` training rows in a way that depends on those rows alone.
+def fit_pipeline(
+    rows: DataFrame,
+    size: int,
+    key: Sequence[str],
+    encoding: Sequence[Estimator | Transformer],
+    learners: Sequence[Predictor],
+) -> PipelineModel:
+    """Encode ``size`` rows once, and fit all learners on the result at the same time.
 
-    MLlib draws its samples per partition, so otherwise the model would change with the input's
-    file layout, the size of the cluster or a retried task.
+    MLlib draws its samples per partition, so the rows are first laid out in a way that depends on
+    them alone. Otherwise the model would change with the input's files or the cluster's size.
     """
     spread_thinly = min(math.ceil(size / _FEW_ROWS_PER_TASK), _SMALL_JOB_TASKS)
     tasks = max(spread_thinly, math.ceil(size / _MANY_ROWS_PER_TASK))
-    return rows.repartition(tasks, *key).sortWithinPartitions(*key)
+    ordered = rows.repartition(tasks, *key).sortWithinPartitions(*key)
+    encoder = Pipeline(stages=list(encoding)).fit(rows)
+    labels = [learner.getLabelCol() for learner in learners]
+    with cached(encoder.transform(ordered).select(VECTOR, *labels)) as encoded:
+        models = map_concurrently(rows.sparkSession, lambda each: each.fit(encoded), learners)
+    return PipelineModel([*encoder.stages, *models])
 
 
-def vectorizer(inputs: Sequence[str]) -> list:
+def vectorizer(inputs: Sequence[str]) -> list[Transformer]:
     """The pipeline stages that turn numeric SQL expressions into the feature vector."""
     names = [f"_input_{index}" for index in range(len(inputs))]
     columns = ", ".join(f"{value} AS {name}" for value, name in zip(inputs, names))
@@ -106,15 +117,11 @@ class TreeModel:
             return None
         targets = [f"double({label}) AS {label}" for label in self.labels.values()]
         rows = training.selectExpr(*self.key, *self.features, *targets)
-        encoder = self._encoder(rows)
         learners = [
             self.learner(featuresCol=VECTOR, labelCol=label, predictionCol=output, seed=SEED)
             for output, label in self.labels.items()
         ]
-        with cached(in_fixed_order(rows, size, self.key)) as ordered:
-            encoded = encoder.transform(ordered)
-            ensembles = map_concurrently(rows.sparkSession, lambda one: one.fit(encoded), learners)
-        fitted = PipelineModel([*encoder.stages, *ensembles])
+        fitted = fit_pipeline(rows, size, self.key, self._encoding(rows), learners)
         return save_and_reload(fitted, folder) if folder else fitted
 
     def score(self, fitted: PipelineModel | None, rows: DataFrame, *also: str) -> DataFrame:
@@ -139,7 +146,7 @@ class TreeModel:
         """The fitted trees behind each output column."""
         return dict(zip(self.labels, fitted.stages[-len(self.labels) :]))
 
-    def _encoder(self, rows: DataFrame) -> PipelineModel:
+    def _encoding(self, rows: DataFrame) -> list[Estimator | Transformer]:
         texts = [name for name, kind in rows.dtypes if name in self.features and kind == "string"]
         ranks = {name: f"_rank_of_{name}" for name in texts}
         indexers = [
@@ -149,4 +156,4 @@ class TreeModel:
         inputs = [
             f"coalesce(double({ranks.get(name, name)}), {MISSING}D)" for name in self.features
         ]
-        return Pipeline(stages=[*indexers, *vectorizer(inputs)]).fit(rows)
+        return [*indexers, *vectorizer(inputs)]

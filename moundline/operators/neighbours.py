@@ -40,8 +40,10 @@ def _as_others(points: DataFrame, axes: Sequence[str]) -> DataFrame:
     return points.withColumnsRenamed({name: f"other_{name}" for name in ("id", *axes)})
 
 
-def _distance(axes: Sequence[str]) -> Column:
-    return F.expr("sqrt(" + " + ".join(f"pow({axis} - other_{axis}, 2)" for axis in axes) + ")")
+def _pair_up(rows: DataFrame, others: DataFrame, on: list[str], axes: Sequence[str]) -> DataFrame:
+    """Join and measure. Spark underestimates exploded tables, so it must not broadcast one."""
+    squares = " + ".join(f"pow({axis} - other_{axis}, 2)" for axis in axes)
+    return rows.join(others.hint("merge"), on).withColumn("distance", F.sqrt(F.expr(squares)))
 
 
 def _ranked(rows: DataFrame, within: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
@@ -68,7 +70,7 @@ def _search_radii(targets: DataFrame, axes: Sequence[str], extent: float, count:
     nearby = curve.withColumn(
         "position", F.explode(F.expr(f"sequence(position - {reach}, position + {reach})"))
     )
-    pairs = nearby.join(_as_others(curve, axes), "position").withColumn("distance", _distance(axes))
+    pairs = _pair_up(nearby, _as_others(curve, axes), ["position"], axes)
     return (
         _ranked(pairs, ["id"], ["distance"], count)
         .groupBy("id", *axes)
@@ -90,8 +92,7 @@ def _within_radius(balls: DataFrame, targets: DataFrame, axes: Sequence[str]) ->
         balls = balls.withColumn(f"cell_{axis}", F.explode(F.expr(span)))
         gridded = gridded.withColumn(f"cell_{axis}", F.expr(f"floor(other_{axis} / width)"))
     return (
-        balls.join(gridded, ["width", *(f"cell_{axis}" for axis in axes)])
-        .withColumn("distance", _distance(axes))
+        _pair_up(balls, gridded, ["width", *(f"cell_{axis}" for axis in axes)], axes)
         .where("distance <= radius")
         .select(*axes, "other_id", "distance")
     )

@@ -27,6 +27,8 @@ STRIKE_DESCRIPTIONS = (
     "foul_bunt",
 )
 
+MAX_BROADCAST_EXAMPLES = 100_000
+
 
 def pitch_transitions(pitches: DataFrame) -> DataFrame:
     """Which pitch each pitcher throws right after which, and how often the second draws a whiff."""
@@ -78,9 +80,11 @@ def frequent_sequences(pitches: DataFrame, support: float = 0.001) -> DataFrame:
     examples = with_overall(signatures, total_at_bats=F.sum("at_bats")).where(
         F.col("at_bats") / F.col("total_at_bats") >= support
     )
+    if support * MAX_BROADCAST_EXAMPLES >= 1:
+        examples = F.broadcast(examples)
     in_order = F.sort_array(F.collect_set(F.struct("pitch_number", "pitch_type")))
     return (
-        pitches.join(F.broadcast(examples), list(AT_BAT_KEY))
+        pitches.join(examples, list(AT_BAT_KEY))
         .groupBy("signature", "at_bats", "total_at_bats")
         .agg(F.array_join(in_order["pitch_type"], ">").alias("pitch_sequence"))
         .select("pitch_sequence", "at_bats", "total_at_bats")

@@ -1,6 +1,9 @@
 """Jobs that train models, score rows they have not seen, and report how well they did."""
 
-from pyspark.sql import DataFrame, Row, Window
+from collections import Counter, defaultdict
+from itertools import product
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moundline.models import explain, metrics
@@ -10,13 +13,22 @@ from moundline.models.outcomes import BOOSTED_OUTCOME_MODEL, OUTCOME_MODEL, STRI
 from moundline.models.training import split_latest_season
 from moundline.operators.relational import union_all
 from moundline.session import map_concurrently
-from moundline.sources.schemas import PITCH_KEY, empty_frame
+from moundline.sources.schemas import PITCH_KEY, small_frame
 from moundline.sources.scratch import materialize
 from moundline.sources.tables import write_table
 
 CONTENDERS = {"random_forest": OUTCOME_MODEL, "gradient_boosting": BOOSTED_OUTCOME_MODEL}
 
-_FOLD = ["season", "fold"]
+_FOLD_COLUMNS = {
+    "season": "int",
+    "fold": "int",
+    "season_rows": "bigint",
+    "season_positives": "bigint",
+    "train_rows": "bigint",
+    "test_rows": "bigint",
+    "test_positives": "bigint",
+    "roc_auc": "double",
+}
 
 
 def classification_report(pitches: DataFrame, folder: str) -> DataFrame:
@@ -53,50 +65,34 @@ def importance_report(features: DataFrame, folder: str) -> DataFrame:
     return write_table(ranked, folder, "feature_importance")
 
 
-def _fold_sizes(rows: DataFrame) -> DataFrame:
-    """Row and strikeout counts for all folds of every season, empty folds included."""
-    sizes = rows.groupBy(_FOLD).agg(
-        F.count("*").alias("test_rows"), F.count_if("is_strikeout").alias("test_positives")
-    )
-    folds = F.explode(F.sequence(F.lit(1), F.lit(metrics.FOLDS))).alias("fold")
-    season = Window.partitionBy("season")
-    return (
-        rows.select("season")
-        .distinct()
-        .select("season", folds)
-        .join(sizes, _FOLD, "left")
-        .fillna(0)
-        .select(
-            *_FOLD,
-            F.sum("test_rows").over(season).alias("season_rows"),
-            F.sum("test_positives").over(season).alias("season_positives"),
-            (F.sum("test_rows").over(season) - F.col("test_rows")).alias("train_rows"),
-            "test_rows",
-            "test_positives",
-        )
-    )
-
-
-def _has_both_classes(fold: Row) -> bool:
-    train_positives = fold.season_positives - fold.test_positives
-    return 0 < fold.test_positives < fold.test_rows and 0 < train_positives < fold.train_rows
+def _held_out_auc(season: DataFrame, fold: int) -> float:
+    held_out = F.col("fold") == fold
+    fitted = STRIKEOUT_MODEL.fit(season.where(~held_out))
+    scored = STRIKEOUT_MODEL.score(fitted, season.where(held_out))
+    labelled = scored.selectExpr("fold", "is_strikeout AS label", "p_strikeout AS probability")
+    return metrics.classification_metrics(labelled, ["fold"]).first().roc_auc
 
 
 def season_cross_validation(features: DataFrame) -> DataFrame:
-    """The strikeout model's ROC-AUC on each fold, trained on the rest of that fold's season."""
+    """The strikeout model's ROC-AUC on each fold, trained on the rest of that fold's season.
+
+    It is null where the fold or its training rows hold only one class.
+    """
     spark = features.sparkSession
-    rows = materialize(features.withColumn("fold", metrics.fold()), partition_by=_FOLD)
-    sizes = materialize(_fold_sizes(rows))
-    layout = {"season": "int", "fold": "int", "label": "boolean", "probability": "double"}
-
-    def score(fold: Row) -> DataFrame:
-        season, held_out = rows.where(F.col("season") == fold.season), F.col("fold") == fold.fold
-        fitted = STRIKEOUT_MODEL.fit(season.where(~held_out))
-        scored = STRIKEOUT_MODEL.score(fitted, season.where(held_out))
-        return scored.select(*_FOLD, "is_strikeout", "p_strikeout").toDF(*layout)
-
-    scored = map_concurrently(spark, score, filter(_has_both_classes, sizes.collect()))
-    quality = metrics.classification_metrics(
-        union_all([empty_frame(spark, layout), *scored]), _FOLD
-    )
-    return sizes.join(quality.select(*_FOLD, "roc_auc"), _FOLD, "left")
+    rows = materialize(features.withColumn("fold", metrics.fold()), partition_by=["season", "fold"])
+    counts = rows.groupBy("season", "fold").agg(F.count("*"), F.count_if("is_strikeout"))
+    sizes, positives = defaultdict(Counter), defaultdict(Counter)
+    for season, fold, size, strikeouts in counts.collect():
+        sizes[season][fold], positives[season][fold] = size, strikeouts
+
+    def validate(part: tuple[int, int]) -> tuple:
+        season, fold = part
+        season_rows, season_positives = sizes[season].total(), positives[season].total()
+        test_rows, test_positives = sizes[season][fold], positives[season][fold]
+        train_rows, train_positives = season_rows - test_rows, season_positives - test_positives
+        mixed = 0 < test_positives < test_rows and 0 < train_positives < train_rows
+        auc = _held_out_auc(rows.where(F.col("season") == season), fold) if mixed else None
+        return *part, season_rows, season_positives, train_rows, test_rows, test_positives, auc
+
+    parts = product(sorted(sizes), range(1, metrics.FOLDS + 1))
+    return small_frame(spark, map_concurrently(spark, validate, parts), _FOLD_COLUMNS)

@@ -44,12 +44,12 @@ def read_dataset(spark: SparkSession, path: str) -> DataFrame:
     a later job.
     """
     try:
-        example = files.find_parquet_file(spark, path) or path
-        partitioned = "=" in str(PurePosixPath(example.removeprefix(path)).parent)
+        example = files.find_parquet_file(spark, path)
+        partitioned = "=" in str(PurePosixPath((example or "").removeprefix(path)).parent)
         return spark.read.parquet(
             path,
             mergeSchema=True,
-            pathGlobFilter=f"*{files.PARQUET_SUFFIX}",
+            pathGlobFilter=f"*{files.PARQUET_SUFFIX}" if example else None,
             recursiveFileLookup=not partitioned,
         )
     except (Py4JJavaError, PySparkException) as error:

@@ -73,18 +73,22 @@ class OutcomeScoring(RequestJob):
 
     def prepare(self, pitches: DataFrame) -> None:
         """Train on every season, and store the models with profiles over all the pitches."""
-        run_concurrently(
+        fitted, *_ = run_concurrently(
             self.spark,
             lambda: OUTCOME_MODEL.fit(materialize(at_bat_features(pitches)), self.folder),
             lambda: self._store("profiles", History(pitches, per_season=False).overall()),
             lambda: self._store("hands", usual_hands(pitches)),
         )
+        files.write_json(self.spark, f"{self.folder}/prepared.json", {"trained": bool(fitted)})
 
     def answer(self, requests: DataFrame) -> DataFrame:
+        prepared = files.read_json(self.spark, f"{self.folder}/prepared.json")
+        if prepared is None:
+            raise FileNotFoundError(f"the models and profiles in {self.folder} are not prepared")
         rows = self._load("hands").attach(self._load("profiles").attach(requests))
         same_hand = F.expr("throws_left = if(throws_left, left_vs_left, left_vs_right)")
         features = rows.withColumns(interactions() | base_state() | {"same_hand": same_hand})
-        if files.exists(self.spark, model_path(self.folder)):
+        if prepared["trained"]:
             scored = OUTCOME_MODEL.score(PipelineModel.load(model_path(self.folder)), features)
         else:
             scored = OUTCOME_MODEL.unscored(features)

@@ -279,6 +279,8 @@ def test_retraining_adds_only_the_missing_version(spark, features, tmp_path):
 
 def test_streamed_requests_are_scored_alike_in_any_batch(spark, league, tmp_path):
     job = OutcomeScoring(spark, f"{tmp_path}/job")
+    with pytest.raises(FileNotFoundError, match="not prepared"):
+        job.read()
     job.prepare(league)
     ace, soft_tosser = {"pitcher": 11, "batter": 2}, {"pitcher": 0, "batter": 2}
     unknown = {"request_id": 4, "pitcher": None, "batter": 999}

@@ -35,6 +35,7 @@ def test_the_lookup_keeps_registered_batters_once(spark):
         ("jr.", False, []),
         ("^éBRA", True, [0]),
         ("ebra", True, []),
+        (r"^\w+,", False, [0]),
         ("", True, [0, 1, 2]),
         ("(Smith", True, []),
         ("*Smith", True, []),
