@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moundline.models.features import at_bat_features
 from moundline.operators import analyses, matchups, quality
-from moundline.operators.pitches import with_game_day
+from moundline.operators.pitches import PROFILED_EVENTS, plate_appearances, with_game_day
 from moundline.plans import evaluation, ingest, profiles, report, validation
 from moundline.plans.archive import PitchArchive
 from moundline.plans.build import Build
@@ -102,9 +102,9 @@ def _pitchers(spark: SparkSession, raw_folder: str, processed_folder: str) -> Da
 @_command
 def _batters(spark: SparkSession, players: str, processed_folder: str) -> DataFrame:
     """Build the three batter tables from the stored pitch-level table."""
-    enriched = load_table(spark, processed_folder, processed.PITCH_LEVEL)
+    rows = plate_appearances(load_table(spark, processed_folder, processed.PITCH_LEVEL))
     register = raw.read_dataset(spark, players)
-    return profiles.pitch_totals(profiles.write_batter_tables(enriched, register, processed_folder))
+    return profiles.pitch_totals(profiles.write_batter_tables(rows, register, processed_folder))
 
 
 @_command
@@ -115,9 +115,10 @@ def _build(
     raw_folder: str,
     processed_folder: str,
     downloads: Sequence[str] = (),
+    events: Sequence[str] = PROFILED_EVENTS,
 ) -> DataFrame:
     """Fill the raw folder and build all six tables, skipping stages that are up to date."""
-    return Build(spark, source, players, raw_folder, processed_folder, downloads).run()
+    return Build(spark, source, players, raw_folder, processed_folder, downloads, events).run()
 
 
 @_command
@@ -229,7 +230,7 @@ def _parser() -> argparse.ArgumentParser:
             elif argument.default is argument.empty:
                 command.add_argument(argument.name)
             else:
-                count = "+" if argument.default == () else None
+                count = "+" if isinstance(argument.default, tuple) else None
                 command.add_argument(f"--{argument.name}", default=argument.default, nargs=count)
         command.add_argument("--master", help="Spark master; leave out under spark-submit")
         command.add_argument("--output", help="write the result to this new Parquet folder")

@@ -11,7 +11,7 @@ from moundline.sources.scratch import materialize
 
 Ordering = Sequence[Column | str]
 
-# A group with more rows than this is spread over several tasks.
+# A group is spread over several tasks if it is larger than this and than one task's fair share.
 CROWDED_ROWS = 50_000
 # Group sizes are estimated from one row in this many. The estimate only picks the plan.
 _PROBE_STRIDE = 500
@@ -71,8 +71,10 @@ class Groups:
         The verdict also holds for anything filtered or aggregated from ``rows``.
         """
         probed = rows.select(*keys).sample(1 / _PROBE_STRIDE, seed=0).groupBy(*keys).count()
-        crowds = probed.where(F.col("count") > CROWDED_ROWS / _PROBE_STRIDE)
-        return cls(tuple(keys), crowded=not crowds.isEmpty())
+        size = _PROBE_STRIDE * F.col("count")
+        largest, total = probed.agg(F.max(size), F.sum(size)).fillna(0).first()
+        fair_share = total / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return cls(tuple(keys), crowded=largest > max(CROWDED_ROWS, fair_share))
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring each group together, so that several steps within groups share one shuffle.

@@ -7,7 +7,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moundline.operators.pitches import enrich
+from moundline.functions.flags import STANDARD, Thresholds
+from moundline.operators.pitches import PROFILED_EVENTS, enrich, plate_appearances
 from moundline.plans import profiles
 from moundline.plans.ingest import SEASON_WINDOWS, DateRange, store_ranges
 from moundline.session import run_concurrently
@@ -19,12 +20,12 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Build:
-    """Where a build reads and writes.
+    """Where a build reads and writes, and the definitions it uses.
 
     The season ``windows`` are taken from ``archive``, and each of ``downloads`` is added whole.
-    A finished stage leaves a receipt with the fingerprints of what it read and wrote, and is
-    skipped while they still match. So a restart redoes just the stages that were cut short,
-    lost an output or have a changed input.
+    A finished stage leaves a receipt with its settings and the fingerprints of what it read and
+    wrote, and is skipped while they still match. So a restart redoes just the stages that were
+    cut short, lost an output or are out of date.
     """
 
     spark: SparkSession
@@ -33,14 +34,14 @@ class Build:
     raw_folder: str
     processed_folder: str
     downloads: Sequence[str] = ()
+    events: Sequence[str] | None = PROFILED_EVENTS
+    limits: Thresholds = STANDARD
     windows: Sequence[DateRange] = SEASON_WINDOWS
 
     def run(self) -> DataFrame:
         """Bring every table up to date, and describe each as read back."""
-        copies = raw.name_datasets(self.downloads).items()
-        run_concurrently(
-            self.spark, self._backfill, *(partial(self._add, *each) for each in copies)
-        )
+        copies = [partial(self._add, *each) for each in raw.name_datasets(self.downloads).items()]
+        run_concurrently(self.spark, self._backfill, *copies)
         self._build_pitch_level()
         run_concurrently(self.spark, self._build_pitchers, self._build_batters)
         return profiles.pitch_totals(processed.load_tables(self.spark, self.processed_folder))
@@ -50,55 +51,62 @@ class Build:
             store_ranges(raw.read_dataset(self.spark, self.archive), self.windows, self.raw_folder)
 
         outputs = [window.path(self.raw_folder) for window in self.windows]
-        self._stage("backfill", [self.archive], outputs, work)
+        self._stage("backfill", work, [self.archive], outputs)
 
     def _add(self, name: str, download: str) -> None:
         def work() -> None:
             write_table(raw.read_dataset(self.spark, download), self.raw_folder, name)
 
-        self._stage(f"download-{name}", [download], [table_path(self.raw_folder, name)], work)
+        self._stage(f"download-{name}", work, [download], [table_path(self.raw_folder, name)])
 
     def _build_pitch_level(self) -> None:
         datasets = raw.discover(self.spark, self.raw_folder)
 
         def work() -> None:
             pitches = profiles.read_pitches(self.spark, datasets)
-            processed.write_pitch_level(enrich(pitches), self.processed_folder)
+            processed.write_pitch_level(enrich(pitches, self.limits), self.processed_folder)
 
-        self._stage("pitch-level", datasets, self._paths([processed.PITCH_LEVEL]), work)
+        outputs = self._paths(processed.PITCH_LEVEL)
+        self._stage("pitch-level", work, datasets, outputs, self.limits)
 
     def _build_pitchers(self) -> None:
         def work() -> None:
-            profiles.write_pitcher_tables(self._pitch_level(), self.processed_folder)
+            profiles.write_pitcher_tables(self._appearances(), self.processed_folder)
 
-        inputs = self._paths([processed.PITCH_LEVEL])
-        self._stage("pitchers", inputs, self._paths(processed.PITCHER_TABLES), work)
+        inputs = self._paths(processed.PITCH_LEVEL)
+        self._stage("pitchers", work, inputs, self._paths(*processed.PITCHER_TABLES), self.events)
 
     def _build_batters(self) -> None:
         def work() -> None:
             players = raw.read_dataset(self.spark, self.players)
-            profiles.write_batter_tables(self._pitch_level(), players, self.processed_folder)
+            profiles.write_batter_tables(self._appearances(), players, self.processed_folder)
 
-        inputs = [*self._paths([processed.PITCH_LEVEL]), self.players]
-        self._stage("batters", inputs, self._paths(processed.BATTER_TABLES), work)
+        inputs = [*self._paths(processed.PITCH_LEVEL), self.players]
+        self._stage("batters", work, inputs, self._paths(*processed.BATTER_TABLES), self.events)
 
-    def _pitch_level(self) -> DataFrame:
-        return load_table(self.spark, self.processed_folder, processed.PITCH_LEVEL)
+    def _appearances(self) -> DataFrame:
+        stored = load_table(self.spark, self.processed_folder, processed.PITCH_LEVEL)
+        return plate_appearances(stored, self.events, self.limits)
 
-    def _paths(self, names: Sequence[str]) -> list[str]:
+    def _paths(self, *names: str) -> list[str]:
         return [table_path(self.processed_folder, name) for name in names]
 
     def _stage(
-        self, name: str, inputs: Sequence[str], outputs: Sequence[str], work: Callable[[], None]
+        self,
+        name: str,
+        work: Callable[[], None],
+        inputs: Sequence[str],
+        outputs: Sequence[str],
+        settings: object = None,
     ) -> None:
         def fingerprints(paths: Sequence[str]) -> dict[str, list[int]]:
             return {path: files.fingerprint(self.spark, path) for path in paths}
 
         receipt = f"{self.processed_folder}/_stages/{name}.json"
-        read = fingerprints(inputs)
-        if files.read_json(self.spark, receipt) == {"read": read, "wrote": fingerprints(outputs)}:
+        basis = {"settings": repr(settings), "read": fingerprints(inputs)}
+        if files.read_json(self.spark, receipt) == {**basis, "wrote": fingerprints(outputs)}:
             log.info("stage %s is up to date", name)
             return
         work()
-        files.write_json(self.spark, receipt, {"read": read, "wrote": fingerprints(outputs)})
+        files.write_json(self.spark, receipt, {**basis, "wrote": fingerprints(outputs)})
         log.info("stage %s finished", name)

@@ -54,9 +54,9 @@ def read_pitches(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     return combine_downloads({"": empty_frame(spark, PITCH_COLUMNS), **downloads})
 
 
-def write_pitcher_tables(flagged: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Store both pitcher tables from one pass over the pitches."""
-    totals = materialize(pitchers.tally(plate_appearances(flagged)))
+def write_pitcher_tables(appearances: DataFrame, folder: str) -> dict[str, DataFrame]:
+    """Store both pitcher tables from one pass over the plate appearances."""
+    totals = materialize(pitchers.tally(appearances))
     tables = {
         processed.PITCHER_BY_PITCH: pitchers.profile_by_pitch_type(totals),
         processed.PITCHER_OVERALL: pitchers.overall_summary(totals),
@@ -65,13 +65,12 @@ def write_pitcher_tables(flagged: DataFrame, folder: str) -> dict[str, DataFrame
 
 
 def write_batter_tables(
-    flagged: DataFrame, players: DataFrame, folder: str
+    appearances: DataFrame, players: DataFrame, folder: str
 ) -> dict[str, DataFrame]:
     """Store the three batter tables; the summary reuses the work behind the other two."""
     check_columns(players, PLAYER_COLUMNS, "players")
-    appearances = plate_appearances(flagged)
     totals, versus_hand = run_concurrently(
-        flagged.sparkSession,
+        appearances.sparkSession,
         lambda: materialize(batters.tally(appearances)),
         lambda: write_table(splits.batter_vs_hand(appearances), folder, processed.BATTER_VS_HAND),
     )
@@ -84,23 +83,24 @@ def write_batter_tables(
 
 
 def write_profile_tables(
-    flagged: DataFrame, players: DataFrame, folder: str
+    appearances: DataFrame, players: DataFrame, folder: str
 ) -> dict[str, DataFrame]:
     """Store all five profile tables."""
     pitching, batting = run_concurrently(
-        flagged.sparkSession,
-        lambda: write_pitcher_tables(flagged, folder),
-        lambda: write_batter_tables(flagged, players, folder),
+        appearances.sparkSession,
+        lambda: write_pitcher_tables(appearances, folder),
+        lambda: write_batter_tables(appearances, players, folder),
     )
     return pitching | batting
 
 
 def write_all_tables(pitches: DataFrame, players: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Store all six tables. Profiles need no previous pitch, so they do not wait for that sort."""
+    appearances = plate_appearances(with_pitch_flags(pitches))
     pitch_level, profiles = run_concurrently(
         pitches.sparkSession,
         lambda: processed.write_pitch_level(enrich(pitches), folder),
-        lambda: write_profile_tables(with_pitch_flags(pitches), players, folder),
+        lambda: write_profile_tables(appearances, players, folder),
     )
     return {processed.PITCH_LEVEL: pitch_level} | profiles
 
@@ -110,10 +110,11 @@ def pitcher_profiles_job(
 ) -> dict[str, DataFrame]:
     """From raw downloads to the stored pitch-level table and both pitcher tables."""
     pitches = read_pitches(spark, raw_paths)
+    appearances = plate_appearances(with_pitch_flags(pitches))
     pitch_level, profiles = run_concurrently(
         spark,
         lambda: processed.write_pitch_level(enrich(pitches), folder),
-        lambda: write_pitcher_tables(with_pitch_flags(pitches), folder),
+        lambda: write_pitcher_tables(appearances, folder),
     )
     tables = {processed.PITCH_LEVEL: pitch_level} | profiles
     for shape in pitch_totals(tables).collect():

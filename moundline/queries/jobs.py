@@ -108,14 +108,14 @@ def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the profiles, load them by name, and reconcile the loaded tables with each other."""
     data, folder = Inputs(spark, data_dir), scratch_folder(spark)
-    profiles.write_profile_tables(data.flagged, data.players, folder)
+    profiles.write_profile_tables(data.appearances, data.players, folder)
     return profiles.reconcile(spark, folder)
 
 
 def analysis_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the profiles, then run and save every analysis of them."""
     data, folder = Inputs(spark, data_dir), scratch_folder(spark)
-    profiles.write_profile_tables(data.flagged, data.players, f"{folder}/processed")
+    profiles.write_profile_tables(data.appearances, data.players, f"{folder}/processed")
     return report.analysis_report(spark, f"{folder}/processed", f"{folder}/report")
 
 

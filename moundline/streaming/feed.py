@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from moundline.functions.dates import utc_day, utc_hour
 from moundline.functions.flags import result_flags
 from moundline.operators import pitchers
+from moundline.operators.ordering import first_per_key
 from moundline.operators.pitches import (
     current_versions,
     enrich,
@@ -59,36 +60,33 @@ class MessageLog(FeedJob):
     A redelivery has the ``sent_at`` of its original, so only that day's ids need checking.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, columns: Mapping[str, str] = FEED_COLUMNS
-    ):
+    def __init__(self, spark: SparkSession, folder: str, columns: Mapping[str, str] = FEED_COLUMNS):
         super().__init__(spark, folder)
         self._columns = columns
         self._path = f"{folder}/messages"
 
     def apply(self, messages: DataFrame, batch_id: int) -> None:
+        self.land(messages, batch_id)
+
+    def land(self, messages: DataFrame, batch_id: int) -> DataFrame:
+        """Store the messages that no earlier batch brought, and return them as read back."""
         arrived = messages.select(*self._columns, utc_day("sent_at").alias("sent_day"))
-        landed = self._on_days_of(messages).where(F.col("batch") < batch_id)
+        days = arrived.agg(F.collect_set("sent_day")).first()[0]
+        folders = [f"{self._path}/sent_day={day}" for day in days]
+        earlier = self._scan(folders).where(F.col("batch") < batch_id)
         (
-            arrived.dropDuplicates(["message_id"])
-            .join(landed.select("message_id"), "message_id", "left_anti")
+            first_per_key(arrived, ["message_id"], ["sent_at"])
+            .join(earlier.select("message_id"), "message_id", "left_anti")
             .withColumn("batch", F.lit(batch_id))
             .hint("rebalance", "sent_day")
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self._path, mode="overwrite", partitionBy=["sent_day", "batch"])
         )
-
-    def first_delivered(self, messages: DataFrame, batch_id: int) -> DataFrame:
-        """Those messages of an applied batch that no earlier batch had brought."""
-        return self._on_days_of(messages).where(F.col("batch") == batch_id).select(*self._columns)
+        return self._scan(folders).where(F.col("batch") == batch_id).select(*self._columns)
 
     def read(self) -> DataFrame:
         return self._scan([self._path]).select(*self._columns)
 
-    def _on_days_of(self, messages: DataFrame) -> DataFrame:
-        days = messages.agg(F.collect_set(utc_day("sent_at").cast("string"))).first()[0]
-        return self._scan([f"{self._path}/sent_day={day}" for day in days])
-
     def _scan(self, paths: list[str]) -> DataFrame:
         stored = {**self._columns, "sent_day": "date", "batch": "bigint"}
         present = [path for path in paths if files.exists(self.spark, path)]
@@ -181,8 +179,7 @@ class HourlyPitchRates(FeedJob):
     def apply(self, messages: DataFrame, batch_id: int) -> None:
         days_after_game = F.datediff(utc_day("sent_at"), "game_date")
         live = messages.where(F.isnotnull("pitcher") & days_after_game.between(0, 1))
-        self._log.apply(live, batch_id)
-        added = self._tally(self._log.first_delivered(live, batch_id))
+        added = self._tally(self._log.land(live, batch_id))
         self._hours.merge(added, self._combine, str(batch_id))
 
     def read(self) -> DataFrame:

@@ -71,6 +71,12 @@ def test_a_restart_redoes_only_stopped_damaged_or_outdated_stages(spark, tmp_pat
     assert rewritten_by_running(build) == set(processed.BATTER_TABLES)
 
 
+def test_other_results_rebuild_the_profiles_but_not_the_pitches(finished):
+    narrower = replace(finished, events=["strikeout"])
+    assert rewritten_by_running(narrower) == set(processed.PROFILE_TABLES)
+    assert rewritten_by_running(finished) == set(processed.PROFILE_TABLES)
+
+
 def test_a_download_that_lacks_a_column_stops_the_build_by_name(spark, tmp_path):
     pitches(spark, {}).drop("sz_top").write.parquet(f"{tmp_path}/thin")
     with pytest.raises(SchemaError, match="thin: column sz_top is missing"):

@@ -73,10 +73,14 @@ def test_a_stopped_merge_changes_nothing_and_can_be_retried_later(spark, table,
     assert rows_of(table.read()) == [(0, 2), *((key, 1) for key in range(1, 40))]
 
 
-def test_a_half_written_commit_does_not_count(spark, table, tmp_path):
+@pytest.mark.parametrize("bytes_written", [0, 20])
+def test_a_half_written_commit_does_not_count(spark, table, tmp_path, bytes_written):
     table.merge(ones(spark, 1), add_up, "first")
+    table.merge(ones(spark, 1), add_up, "second")
     # Deliberately cut off, as by a crash.
-    (tmp_path / "state-0.json").write_text('{"merges": 2, "last_upd')
+    commit = tmp_path / "state-0.json"
+    commit.write_bytes(commit.read_bytes()[:bytes_written])
+    assert rows_of(table.read()) == [(0, 1)]
     table.merge(ones(spark, 1), add_up, "second")
     assert rows_of(table.read()) == [(0, 2)]
 
