@@ -218,20 +218,27 @@ def _query(spark: SparkSession, query_name: str, data_dir: str) -> DataFrame:
     return all_queries()[query_name](spark, data_dir)
 
 
+def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    name, default = parameter.name, parameter.default
+    if choices := _CHOICES.get(name):
+        command.add_argument(name, choices=choices, metavar=name, help="one of those listed below")
+        summaries = ((key, choice.__doc__.splitlines()[0]) for key, choice in choices.items())
+        command.epilog = "\n".join(f"  {key:32}{summary}" for key, summary in summaries)
+        command.formatter_class = argparse.RawDescriptionHelpFormatter
+    elif default is parameter.empty:
+        command.add_argument(name)
+    else:
+        count = "+" if isinstance(default, tuple) else None
+        command.add_argument(f"--{name}", default=default, nargs=count)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="moundline", description="Baseball analytics on Spark.")
     commands = parser.add_subparsers(dest="command", metavar="command", required=True)
     for name, function in _COMMANDS.items():
         command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
-        for argument in list(inspect.signature(function).parameters.values())[1:]:
-            if choices := _CHOICES.get(argument.name):
-                listing = "one of %(choices)s"
-                command.add_argument(argument.name, choices=choices, metavar="name", help=listing)
-            elif argument.default is argument.empty:
-                command.add_argument(argument.name)
-            else:
-                count = "+" if isinstance(argument.default, tuple) else None
-                command.add_argument(f"--{argument.name}", default=argument.default, nargs=count)
+        for parameter in list(inspect.signature(function).parameters.values())[1:]:
+            _add_argument(command, parameter)
         command.add_argument("--master", help="Spark master; leave out under spark-submit")
         command.add_argument("--output", help="write the result to this new Parquet folder")
         command.add_argument("--show", type=int, default=50, help="rows to print otherwise")

@@ -110,8 +110,10 @@ class History:
 
     def strikeout_tendencies(self) -> Lookups:
         """The profile figures among the pitch-type features."""
-        sides = (PITCHER_TYPE_FEATURES, BATTER_TYPE_FEATURES)
-        return self.by_pitch_type(*([f"{old} AS {new}" for new, old in s.items()] for s in sides))
+        return self.by_pitch_type(
+            [f"{column} AS {name}" for name, column in PITCHER_TYPE_FEATURES.items()],
+            [f"{column} AS {name}" for name, column in BATTER_TYPE_FEATURES.items()],
+        )
 
 
 def usual_hands(pitches: DataFrame) -> Lookups:

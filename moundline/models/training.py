@@ -19,7 +19,7 @@ from moundline.sources.scratch import cached, materialize
 VECTOR = "_features"
 SEED = 1
 
-# Trees see a missing value as one below every real value, and can split it off.
+# Trees see a missing or non-finite value as one below every real value, and can split it off.
 MISSING = -1e6
 
 # Probabilities come from regression trees on 0/1 labels. MLlib's classification trees merge
@@ -35,6 +35,7 @@ gradient_boosting = partial(
     GBTRegressor, maxIter=15, maxDepth=3, minInstancesPerNode=200, stepSize=0.3
 )
 
+# A small training set is spread over up to 16 tasks; a large one gets a task per million rows.
 _FEW_ROWS_PER_TASK = 20_000
 _MANY_ROWS_PER_TASK = 1_000_000
 _SMALL_JOB_TASKS = 16
@@ -153,7 +154,6 @@ class TreeModel:
             StringIndexer(inputCol=name, outputCol=rank, handleInvalid="keep")
             for name, rank in ranks.items()
         ]
-        inputs = [
-            f"coalesce(double({ranks.get(name, name)}), {MISSING}D)" for name in self.features
-        ]
+        values = [f"double({ranks.get(name, name)})" for name in self.features]
+        inputs = [f"if(abs({value}) < double('inf'), {value}, {MISSING}D)" for value in values]
         return [*indexers, *vectorizer(inputs)]

@@ -11,6 +11,7 @@ from moundline.functions.scores import BATTER_SCORES, scores
 from moundline.operators import splits
 from moundline.operators.names import with_batter_names
 from moundline.operators.ordering import first_per_key
+from moundline.operators.pitches import IS_LABELLED
 from moundline.operators.totals import (
     ROWS,
     Totals,
@@ -111,8 +112,6 @@ TOTALS = Totals.covering(
     PROFILE_KEYS, (*_SWING_STATISTICS, *_RESULT_STATISTICS), also=_DERIVED_MEASURES
 )
 
-_LABELLED = "pitch_type IS NOT NULL AND pitch_name IS NOT NULL"
-
 
 def tally(appearances: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Totals per batter and pitch. Untyped pitches stay, as they count in the overall figures."""
@@ -123,7 +122,7 @@ def tally(appearances: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def with_profile(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the profile's columns to totals."""
     figures = {
-        "pitches_seen": F.expr(f"CASE WHEN {_LABELLED} THEN {ROWS} END"),
+        "pitches_seen": F.expr(f"CASE WHEN {IS_LABELLED} THEN {ROWS} END"),
         "zone_swing_rate": mean_of("zone_swing"),
         **statistics((*_SWING_STATISTICS, *_RESULT_STATISTICS)),
     }
@@ -138,7 +137,7 @@ def select_profile(profiled: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The rows and columns of ``with_profile`` that make up the pitch-type profile."""
     names = ["formatted_name"] if "formatted_name" in profiled.columns else []
     figures = ("pitches_seen", *PROFILE_STATISTICS, *names, "pitch_type_seen_pct", *PROFILE_RATES)
-    return profiled.where(_LABELLED).selectExpr(*by, *PROFILE_KEYS, *figures)
+    return profiled.where(IS_LABELLED).selectExpr(*by, *PROFILE_KEYS, *figures)
 
 
 def profile_by_pitch_type(

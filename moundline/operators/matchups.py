@@ -25,6 +25,9 @@ PITCHER_TRAITS = ("avg_velocity", "usage_weighted_stuff", "usage_weighted_comman
 BATTER_TRAITS = ("weighted_contact_rate", "discipline_score", "chase_rate")
 MATCHUP_FEATURES = (*PITCHER_TRAITS, *BATTER_TRAITS, *INTERACTIONS)
 
+# The answer to a broad search is far larger than its matches, so this many tasks share it.
+SEARCH_SALTS = 32
+
 
 @dataclass(frozen=True)
 class Lookups:
@@ -113,7 +116,10 @@ def matchup_lookup(
     )
     throwing = run_searches(pitching, "player_name", searches, "pitcher_name", ignore_case=False)
     hitting = run_searches(batting, "formatted_name", searches, "batter_name", ignore_case=False)
-    return throwing.join(hitting, "search_id")
+    salted = throwing.withColumn("_salt", F.pmod(F.hash("pitcher"), F.lit(SEARCH_SALTS)))
+    copied = hitting.withColumn("_salt", F.explode(F.expr(f"sequence(0, {SEARCH_SALTS - 1})")))
+    keys = ["search_id", "_salt"]
+    return salted.repartition(SEARCH_SALTS, *keys).join(copied.hint("merge"), keys).drop("_salt")
 
 
 def pitch_type_matchups(

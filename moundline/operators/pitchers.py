@@ -10,6 +10,7 @@ from moundline.functions.dates import season
 from moundline.functions.rounding import round_half_even
 from moundline.functions.scores import PITCH_SCORES, scores
 from moundline.operators.ordering import first_per_key
+from moundline.operators.pitches import IS_LABELLED
 from moundline.operators.totals import ROWS, Totals, pooled_count, pooled_mean, statistics
 
 PITCHER_KEYS = ("pitcher", "player_name")
@@ -66,8 +67,6 @@ USAGE_WEIGHTED = {
 
 TOTALS = Totals.covering(PROFILE_KEYS, PROFILE_STATISTICS, also=SUMMARY_MEANS.values())
 
-_LABELLED = "pitch_type IS NOT NULL AND pitch_name IS NOT NULL"
-
 
 def tally(appearances: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Totals per named pitcher and pitch. Untyped pitches stay, as they count in the summary."""
@@ -79,7 +78,7 @@ def with_profile(
     totals: DataFrame, by: Sequence[str] = (), formulas: Mapping[str, str] = PITCH_SCORES
 ) -> DataFrame:
     """Add the profile's columns to totals. Usage is per pitcher id, across name variants."""
-    counted = {"total_pitches": F.expr(f"CASE WHEN {_LABELLED} THEN {ROWS} END")}
+    counted = {"total_pitches": F.expr(f"CASE WHEN {IS_LABELLED} THEN {ROWS} END")}
     usage = share("total_pitches", [*by, "pitcher"], scale=100, places=2)
     return totals.withColumns(counted | statistics(PROFILE_STATISTICS)).withColumns(
         {"pitch_type_percentage": usage} | scores(formulas)
@@ -89,7 +88,7 @@ def with_profile(
 def select_profile(profiled: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The rows and columns of ``with_profile`` that make up the pitch-type profile."""
     figures = ("total_pitches", *PROFILE_STATISTICS, "pitch_type_percentage", *PITCH_SCORES)
-    return profiled.where(_LABELLED).selectExpr(*by, *PROFILE_KEYS, *figures)
+    return profiled.where(IS_LABELLED).selectExpr(*by, *PROFILE_KEYS, *figures)
 
 
 def profile_by_pitch_type(

@@ -34,6 +34,9 @@ PROFILED_EVENTS = (
     "grounded_into_double_play",
 )
 
+# Only a pitch with both a code and a label has a row in the pitch-type profiles.
+IS_LABELLED = "pitch_type IS NOT NULL AND pitch_name IS NOT NULL"
+
 PREVIOUS_PITCH = {
     "prev_pitch_type": "pitch_type",
     "prev_pitch_result": "description",

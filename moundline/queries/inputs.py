@@ -29,54 +29,67 @@ class Inputs:
 
     @cached_property
     def pitches(self) -> DataFrame:
+        """The raw archive."""
         return self.table("pitches")
 
     @cached_property
     def players(self) -> DataFrame:
+        """The player register."""
         return self.table("players")
 
     @cached_property
     def flagged(self) -> DataFrame:
+        """Every pitch with its own features."""
         return with_pitch_flags(self.pitches)
 
     @cached_property
     def appearances(self) -> DataFrame:
+        """The plate appearances that profiles describe."""
         return plate_appearances(self.flagged)
 
     @cached_property
     def pitcher_totals(self) -> DataFrame:
+        """Unrounded totals per pitcher and pitch."""
         return pitchers.tally(self.appearances)
 
     @cached_property
     def pitcher_profile(self) -> DataFrame:
+        """One row per pitcher and pitch."""
         return pitchers.profile_by_pitch_type(self.pitcher_totals)
 
     @cached_property
     def pitcher_summary(self) -> DataFrame:
+        """One row per pitcher and spelling."""
         return pitchers.overall_summary(self.pitcher_totals)
 
     @cached_property
     def batter_totals(self) -> DataFrame:
+        """Unrounded totals per batter and pitch."""
         return batters.tally(self.appearances)
 
     @cached_property
     def batter_profile(self) -> DataFrame:
+        """One row per batter and pitch, without reading the register."""
         return batters.profile_by_pitch_type(self.batter_totals)
 
     @cached_property
     def named_batter_profile(self) -> DataFrame:
+        """One row per batter and pitch, with the batter's name."""
         return batters.profile_by_pitch_type(self.batter_totals, self.players)
 
     @cached_property
     def batter_ratings(self) -> DataFrame:
+        """Each batter's overall figures and scores, without reading the register."""
         return batters.ratings(self.batter_totals)
 
     @cached_property
     def named_batter_ratings(self) -> DataFrame:
+        """Each batter's overall figures, scores and name."""
         return with_batter_names(self.batter_ratings, self.players)
 
     @cached_property
     def batter_summary(self) -> DataFrame:
+        """Each batter's ratings, name, side and splits."""
         return batters.overall_summary(self.appearances, self.players, self.batter_ratings)
 
 

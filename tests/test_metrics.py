@@ -100,7 +100,8 @@ def test_attributions_are_exact_shapley_values(spark):
     inputs = draw.integers(0, 6, (600, 4)).astype(float)
     label = draw.random(600) < 0.1 + 0.02 * inputs[:, 0] * inputs[:, 1] + 0.3 * (inputs[:, 2] == 3)
     records = [[at, *row, bool(label[at])] for at, row in enumerate(inputs.tolist())]
-    records[0][1], inputs[0, 0] = None, MISSING
+    records[0][1], records[1][1], records[2][1] = None, math.nan, math.inf
+    inputs[:3, 0] = MISSING
     table = small_frame(
         spark, records, {"id": "int", **dict.fromkeys("abcd", "double"), "y": "boolean"}
     )

@@ -125,6 +125,28 @@ def test_latest_results_and_file_layout_change_no_probability(league, scored, mo
     assert rows_of(again, *shown) == rows_of(scored, *shown)
 
 
+def test_latest_exit_speeds_change_no_contact_prediction(league, tmp_path):
+    latest = F.year("game_date") == 2024
+    slower = league.withColumn("launch_speed", F.col("launch_speed") - 20 * latest.cast("int"))
+    model = contact.CONTACT_MODEL
+    before, after = (
+        contact.contact_predictions(model, contact_features(table), f"{tmp_path}/{at}")
+        for at, table in enumerate([league, slower.repartition(3)])
+    )
+    shown = *PITCH_KEY, *model.labels
+    assert_same_rows(after.select(*shown), before.select(*shown))
+
+
+def test_a_pitch_plays_no_part_in_its_own_prediction(league, tmp_path):
+    last_pitch = F.expr("year(game_date) = 2024 AND pitch_number = 2")
+    retyped = league.withColumn("pitch_type", F.when(last_pitch, "KN").otherwise(league.pitch_type))
+    before, after = (
+        next_pitch.next_pitch_predictions(table, f"{tmp_path}/{at}").drop("pitch_type")
+        for at, table in enumerate([league, retyped])
+    )
+    assert_same_rows(after, before)
+
+
 def test_without_earlier_seasons_nothing_is_scored(features, league, tmp_path):
     one_season = features.where("season = 2021")
     assert outcomes.outcome_probabilities(one_season, f"{tmp_path}/a").isEmpty()
