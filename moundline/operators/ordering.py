@@ -29,20 +29,33 @@ def top_ranked(rows: DataFrame, order: Ordering, size: int, name: str) -> DataFr
     return leaders.select(F.row_number().over(Window.orderBy(*order)).alias(name), "*")
 
 
-def with_position(rows: DataFrame, order: Ordering, name: str = "position") -> DataFrame:
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _with_tie_breaker(rows: DataFrame) -> DataFrame:
+    """Give every row, copies included, its own ``_tie``; a retried task gives the same ones."""
+    by_content = rows.withColumn("_tie", F.xxhash64("*")).sortWithinPartitions("_tie")
+    return by_content.withColumn("_tie", F.monotonically_increasing_id())
+
+
+def with_position(
+    rows: DataFrame, order: Ordering, name: str = "position", *, crowded: bool = False
+) -> DataFrame:
     """Number all rows from 1 in the given order; equal rows take consecutive numbers.
 
     The table is cut into sorted ranges, each range numbers its own rows, and the sizes of the
-    ranges before it are added. Ties are broken by input partition, which lets copies of one row
-    span several ranges and, unlike a row id, is the same when a task is retried. The ranges are
-    stored before they are counted, as a second sort could cut them differently.
+    ranges before it are added. The ranges are stored before they are counted, as a second sort
+    could cut them differently. If the table is ``crowded`` with equal rows, they are cut apart too.
     """
-    ranges = materialize(
-        rows.withColumn("_tie", F.spark_partition_id())
-        .orderBy(*order, "_tie")
-        .drop("_tie")
-        .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-    )
+    if crowded:
+        # A fixed number of ranges, or those of copies would be merged again for being so compact.
+        tied = _with_tie_breaker(rows)
+        cut = tied.repartitionByRange(_shuffle_partitions(rows), *order, "_tie").drop("_tie")
+    else:
+        cut = rows.repartitionByRange(*order)
+    numbers = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    ranges = materialize(cut.sortWithinPartitions(*order).withColumns(numbers))
     # One row per sort partition, which bounds both this window and the broadcast.
     sizes = ranges.groupBy("_range").agg(F.count("*").alias("size"), F.max("_serial").alias("last"))
     shift = F.sum("size").over(Window.orderBy("_range")) - F.col("last")
@@ -73,7 +86,7 @@ class Groups:
         probed = rows.select(*keys).sample(1 / _PROBE_STRIDE, seed=0).groupBy(*keys).count()
         size = _PROBE_STRIDE * F.col("count")
         largest, total = probed.agg(F.max(size), F.sum(size)).fillna(0).first()
-        fair_share = total / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        fair_share = total / _shuffle_partitions(rows)
         return cls(tuple(keys), crowded=largest > max(CROWDED_ROWS, fair_share))
 
     def gather(self, rows: DataFrame) -> DataFrame:
@@ -87,7 +100,7 @@ class Groups:
         """Number the rows of each group from 1."""
         if not self.crowded:
             return rows.withColumn(name, F.row_number().over(self._window().orderBy(*order)))
-        placed = with_position(rows, [*self.keys, *order], name)
+        placed = with_position(rows, [*self.keys, *order], name, crowded=True)
         started = self.with_aggregates(placed, {"_start": F.min(name)})
         return started.withColumn(name, F.col(name) - F.col("_start") + 1).drop("_start")
 
@@ -115,7 +128,7 @@ class Groups:
             return rows.withColumns(
                 {new: F.when(grouped, F.lag(old).over(window)) for new, old in columns.items()}
             )
-        placed = with_position(rows, [*self.keys, *order], "_position")
+        placed = with_position(rows, [*self.keys, *order], "_position", crowded=True)
         links = {"_next": "_position", **{f"_own_{key}": key for key in self.keys}}
         earlier = placed.selectExpr(
             "_position + 1 AS _next",

@@ -104,7 +104,8 @@ def current_versions(messages: DataFrame) -> DataFrame:
 
 def in_pitch_order(pitches: DataFrame) -> DataFrame:
     """Put a ``position`` in game, at-bat and pitch order in front of every row."""
-    placed = with_position(pitches, [F.asc_nulls_last(key) for key in PITCH_KEY])
+    order = [F.asc_nulls_last(key) for key in PITCH_KEY]
+    placed = with_position(pitches, order, crowded=Groups.of(pitches, PITCH_KEY).crowded)
     return placed.selectExpr("position", *map(quoted, pitches.columns))
 
 

@@ -33,13 +33,22 @@ def test_a_crowded_group_is_noticed(spark):
     assert Groups.of(rows, ["hot"]).crowded
 
 
-def test_positions_have_no_gaps_and_copies_spread_over_ranges(spark, settings):
+@pytest.fixture
+def mostly_copies(spark):
+    return spark.range(9000, numPartitions=1).selectExpr("if(id % 3 = 0, id, 7) AS key")
+
+
+@pytest.mark.parametrize("crowded", [False, True])
+def test_positions_follow_the_order_without_gaps(mostly_copies, settings, crowded):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    rows = spark.range(9000, numPartitions=24).selectExpr("if(id % 3 = 0, id, 7) AS key")
-    placed = with_position(rows, ["key"])
+    placed = with_position(mostly_copies, ["key"], crowded=crowded)
     positions, keys = zip(*rows_of(placed, "position", "key"))
     assert positions == tuple(range(1, 9001))
     assert list(keys) == sorted(keys)
+
+
+def test_copies_from_one_input_partition_spread_over_ranges(spark, mostly_copies):
+    placed = with_position(mostly_copies, ["key"], crowded=True)
     assert max(spark.read.parquet(file).count() for file in placed.inputFiles()) < 2000
 
 
