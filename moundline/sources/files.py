@@ -47,6 +47,14 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder from ``make_temporary_folder`` now, and not when the application ends."""
+    system, location = _locate(spark, path)
+    if not system.cancelDeleteOnExit(location):
+        raise ValueError(f"{path} is not a temporary folder of this application")
+    system.delete(location, True)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden entries."""
     system, location = _locate(spark, folder)

@@ -30,19 +30,22 @@ def scratch_folder(spark: SparkSession) -> str:
     return files.make_temporary_folder(spark, shared_folder(spark), "moundline")
 
 
+def _store(frame: DataFrame, folder: str, partition_by: Sequence[str]) -> DataFrame:
+    path = f"{folder}/rows"
+    clustered = frame.hint("rebalance", *partition_by) if partition_by else frame
+    clustered.write.parquet(path, partitionBy=list(partition_by))
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``frame`` once into a scratch table and return that table.
 
     This cuts the lineage, and it tells Spark the true size of the result: a later join
     broadcasts it only if it is under the broadcast threshold, and otherwise shuffles both sides,
     which lets adaptive execution split the partitions of hot keys. Use ``partition_by`` for a
-    table that will be read one slice at a time.
+    table that will be read one slice at a time, and ``ScratchTables`` for one that no result reads.
     """
-    spark = frame.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    clustered = frame.hint("rebalance", *partition_by) if partition_by else frame
-    clustered.write.parquet(path, partitionBy=list(partition_by))
-    return spark.read.schema(frame.schema).parquet(path)
+    return _store(frame, scratch_folder(frame.sparkSession), partition_by)
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
@@ -50,6 +53,32 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return map_concurrently(frames[0].sparkSession, materialize, frames)
 
 
+class ScratchTables:
+    """Materialized tables that last until they are released, or until the ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> "ScratchTables":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.release(*self._folders)
+
+    def store(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Compute ``frame`` once, as ``materialize`` does."""
+        folder = scratch_folder(self._spark)
+        table = _store(frame, folder, partition_by)
+        self._folders[table] = folder
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that ``store`` returned; nothing may read them afterwards."""
+        for table in tables:
+            files.remove_temporary_folder(self._spark, self._folders.pop(table))
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors for one block; parts that are lost are computed again."""
