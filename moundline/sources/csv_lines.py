@@ -5,6 +5,7 @@ not say why it rejects a line. So a line is first matched against the layout, an
 fits is handed to the parser.
 """
 
+import math
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,7 @@ MANDATORY_FIELDS = (*PITCH_KEY, "game_date")
 # Possessive quantifiers keep matching linear, however long an error page is.
 _ANY_FIELD = '"(?:[^"]++|"")*+"|(?!")[^,]*+'
 _WHOLE_NUMBER = "[+-]?[0-9]++"
-_DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]{1,2})?|NaN"
+_DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|NaN"
 _SYNTAX = {
     "int": _WHOLE_NUMBER,
     "bigint": _WHOLE_NUMBER,
@@ -59,8 +60,11 @@ def parse_lines(lines: DataFrame, columns: Mapping[str, str] = CORE_COLUMNS) ->
     """
     well_written = _consists_of(map(_field_syntax, columns.values()))
     values = F.from_csv("line", ddl({**columns, _UNPARSED: "string"}), _CSV_OPTIONS)
-    # The parser still rejects a number out of range and a day that does not exist.
-    parsed = F.isnotnull("_values") & F.isnull(f"_values.{_UNPARSED}")
+    # The parser rejects a whole number out of range and a day that does not exist, but it turns a
+    # decimal number that is too large into infinity.
+    sizes = [F.abs(f"_values.{name}") for name, kind in columns.items() if kind == "double"]
+    overflows = F.array_contains(F.array(*sizes, F.lit(0.0)), math.inf).eqNullSafe(True)
+    parsed = F.isnotnull("_values") & F.isnull(f"_values.{_UNPARSED}") & ~overflows
     keyed = F.expr(" AND ".join(f"_values.{name} IS NOT NULL" for name in MANDATORY_FIELDS))
     status = (
         F.when(parsed & keyed, OK)

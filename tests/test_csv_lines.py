@@ -38,6 +38,8 @@ STATUSES = [
     (line(balls="2147483648"), "bad_value"),
     (line(plate_x="Infinity"), "bad_value"),
     (line(plate_x="1.5d"), "bad_value"),
+    (line(plate_x="-1e999"), "bad_value"),
+    (line(plate_x="1e-005", plate_z="1E100", pfx_x="NaN", pfx_z="1e-999"), "ok"),
     (line(game_date="2023-02-29"), "bad_value"),
     (line(game_date="2024-2-29"), "bad_value"),
     (line(game_pk="", inning="x"), "bad_value"),
