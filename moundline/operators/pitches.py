@@ -125,9 +125,13 @@ def with_pitch_flags(pitches: DataFrame, limits: Thresholds = STANDARD) -> DataF
 
 
 def with_previous_pitch(flagged: DataFrame) -> DataFrame:
-    """Add the type and result of the at-bat's preceding row; a repeated pitch follows its copy."""
-    at_bats = Groups.of(flagged, AT_BAT_KEY)
-    return at_bats.with_previous(flagged, [F.asc_nulls_last("pitch_number")], PREVIOUS_PITCH)
+    """Add the type and result of the at-bat's preceding row; a repeated pitch follows its copy.
+
+    Differing rows of one pitch are ordered by their content, so every run gives the same table.
+    """
+    versions = ["pitch_type", "description", F.xxhash64(*map(quoted, flagged.columns))]
+    order = [F.asc_nulls_last("pitch_number"), *versions]
+    return Groups.of(flagged, AT_BAT_KEY).with_previous(flagged, order, PREVIOUS_PITCH)
 
 
 def enrich(pitches: DataFrame, limits: Thresholds = STANDARD) -> DataFrame:

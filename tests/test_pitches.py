@@ -85,3 +85,12 @@ def test_pitch_order_is_numeric_and_ignores_the_date(spark):
 def test_the_latest_message_wins_and_the_higher_id_breaks_a_tie(spark):
     feed = messages(spark, message(9, 0), message(2, 5), message(3, 5), message(3, 5))
     assert rows_of(current_versions(feed), "message_id") == [(3,)]
+
+
+def test_revised_rows_of_one_pitch_give_the_same_previous_pitch_in_any_order(spark):
+    versions = {"pitch_type": "SL"}, {"pitch_type": "CH"}, {"pitch_type": "CH", "pfx_x": 1.0}
+    rows = [{"at_bat_number": 1, **change} for change in (*versions, {"pitch_number": 2})]
+    shown = "pitch_number", "pitch_type", "pfx_x", "prev_pitch_type"
+    found = [rows_of(enrich(pitches(spark, *order)), *shown) for order in (rows, rows[::-1])]
+    assert found[0] == found[1] == rows_of(enrich(pitches(spark, *rows).repartition(3)), *shown)
+    assert found[0][-1] == (2, "FF", None, "SL")
