@@ -25,8 +25,10 @@ PITCHER_TRAITS = ("avg_velocity", "usage_weighted_stuff", "usage_weighted_comman
 BATTER_TRAITS = ("weighted_contact_rate", "discipline_score", "chase_rate")
 MATCHUP_FEATURES = (*PITCHER_TRAITS, *BATTER_TRAITS, *INTERACTIONS)
 
-# The answer to a broad search is far larger than its matches, so this many tasks share it.
-SEARCH_SALTS = 32
+# The answer to a broad search is far larger than its matches, so it is made in tiles of so many
+# pitchers by so many batters.
+PLAYERS_PER_BLOCK = 100
+_TILE = ["search_id", "pitcher_block", "batter_block"]
 
 
 @dataclass(frozen=True)
@@ -103,6 +105,18 @@ def power_suppression(appearances: DataFrame) -> DataFrame:
     )
 
 
+def _in_tiles(matches: DataFrame, blocks: DataFrame, role: str, opponent: str) -> DataFrame:
+    """Put each match in one block of its side, and repeat it for each block of the other side."""
+    own = F.pmod(F.xxhash64(role), F.col(f"{role}_blocks"))
+    others = F.explode(F.sequence(F.lit(0), F.col(f"{opponent}_blocks") - 1))
+    tasks = int(matches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        matches.join(blocks, "search_id")
+        .select(*matches.columns, own.alias(f"{role}_block"), others.alias(f"{opponent}_block"))
+        .repartition(tasks, *_TILE)
+    )
+
+
 def matchup_lookup(
     searches: DataFrame, pitcher_summary: DataFrame, batter_summary: DataFrame
 ) -> DataFrame:
@@ -114,12 +128,21 @@ def matchup_lookup(
         "batter", "formatted_name", "total_pitches_seen", "overall_woba",
         "weighted_contact_rate", "chase_rate", "discipline_score", "power_score",
     )
-    throwing = run_searches(pitching, "player_name", searches, "pitcher_name", ignore_case=False)
-    hitting = run_searches(batting, "formatted_name", searches, "batter_name", ignore_case=False)
-    salted = throwing.withColumn("_salt", F.pmod(F.hash("pitcher"), F.lit(SEARCH_SALTS)))
-    copied = hitting.withColumn("_salt", F.explode(F.expr(f"sequence(0, {SEARCH_SALTS - 1})")))
-    keys = ["search_id", "_salt"]
-    return salted.repartition(SEARCH_SALTS, *keys).join(copied.hint("merge"), keys).drop("_salt")
+    throwing, hitting = materialize_all(
+        run_searches(pitching, "player_name", searches, "pitcher_name", ignore_case=False),
+        run_searches(batting, "formatted_name", searches, "batter_name", ignore_case=False),
+    )
+    needed = F.ceil(F.count("*") / PLAYERS_PER_BLOCK)
+    blocks = (
+        throwing.groupBy("search_id")
+        .agg(needed.alias("pitcher_blocks"))
+        .join(hitting.groupBy("search_id").agg(needed.alias("batter_blocks")), "search_id")
+    )
+    return (
+        _in_tiles(throwing, blocks, "pitcher", "batter")
+        .join(_in_tiles(hitting, blocks, "batter", "pitcher").hint("merge"), _TILE)
+        .drop("pitcher_block", "batter_block")
+    )
 
 
 def pitch_type_matchups(

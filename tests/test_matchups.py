@@ -3,8 +3,10 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from moundline.operators import batters, matchups, pitchers
+from moundline.sources.schemas import small_frame
 from tests.support import SLIDER, appearances, pitches, requests, rows_of
 
 
@@ -64,3 +66,25 @@ def test_head_to_head_takes_each_pitch_once(spark):
     table = pitches(spark, homer, homer, double_play, {}, {"events": None, "woba_value": 0.9})
     shown = "pitch_count", "games", "results", "hits", "home_runs", "strikeouts", "walks", "woba"
     assert rows_of(matchups.head_to_head(table), *shown) == [(4, 2, 3, 1, 1, 2, 0, 1.0)]
+
+
+@pytest.mark.parametrize("pattern, found", [(".", 300), ("^7$", 1)])
+def test_a_broad_search_gives_the_exact_product_from_many_tasks(spark, settings, pattern, found):
+    settings({"spark.sql.shuffle.partitions": "40"})
+
+    def summary(size, key, name, *figures):
+        named = spark.range(size).selectExpr(f"id AS {key}", f"string(id) AS {name}")
+        return named.withColumns(dict.fromkeys(figures, F.lit(1)))
+
+    pitching = "total_pitches", "overall_woba_against", *matchups.PITCHER_TRAITS
+    batting = "total_pitches_seen", "overall_woba", "power_score", *matchups.BATTER_TRAITS
+    layout = {"search_id": "bigint", "pitcher_name": "string", "batter_name": "string"}
+    pairs = matchups.matchup_lookup(
+        small_frame(spark, [(1, pattern, ".")], layout),
+        summary(300, "pitcher", "player_name", *pitching),
+        summary(3000, "batter", "formatted_name", *batting),
+    )
+    rows = pairs.select("pitcher", "batter", F.spark_partition_id().alias("task")).toArrow()
+    assert rows.num_rows == rows.group_by(["pitcher", "batter"]).aggregate([]).num_rows
+    sizes = rows["task"].value_counts().field("counts").to_pylist()
+    assert sum(sizes) == found * 3000 and len(sizes) > 15 and max(sizes) < sum(sizes) / 6
