@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moundline.operators.league import valued_results
-from moundline.sources.scratch import materialize
+from moundline.sources.scratch import ScratchTables, materialize
 
 PENALTY = 200.0
 TOLERANCE = 1e-4
@@ -20,10 +20,10 @@ _PLAYER = ["role", "player_id"]
 _NEGLIGIBLE_RATING = 1e-6
 
 
-def _encounters(pitches: DataFrame) -> DataFrame:
+def _encounters(pitches: DataFrame, scratch: ScratchTables) -> DataFrame:
     """Each pair that has met, once from either player's side, with its results summed."""
     paired = pitches.where("pitcher IS NOT NULL AND batter IS NOT NULL")
-    pairs = materialize(
+    pairs = scratch.store(
         valued_results(paired, "pitcher", "batter")
         .groupBy("pitcher", "batter")
         .agg(F.count("*").alias("meetings"), F.sum("woba_value").alias("value"))
@@ -33,6 +33,24 @@ def _encounters(pitches: DataFrame) -> DataFrame:
     return pairs.selectExpr(sides, "meetings", "value")
 
 
+def _at_league_mean(encounters: DataFrame, penalty: float) -> DataFrame:
+    """The players before the first step."""
+    league = encounters.agg(F.expr("sum(value) / sum(meetings)")).first()[0] or 0.0
+    return (
+        encounters.groupBy(_PLAYER)
+        .agg(F.sum("meetings").alias("appearances"), F.sum("value").alias("total"))
+        .withColumns(
+            {
+                "weight": F.col("appearances") + penalty,
+                "rating": F.lit(league),
+                "residual": F.col("total") - league * F.col("appearances"),
+                "direction": F.lit(0.0),
+                "shift": F.lit(0.0),
+            }
+        )
+    )
+
+
 def _with_response(players: DataFrame, encounters: DataFrame) -> DataFrame:
     """Add each player's ``nudge`` (the scaled residual) and the system's ``response`` to all."""
     nudged = players.withColumn("nudge", F.expr("residual / weight"))
@@ -62,11 +80,14 @@ def _advance(players: DataFrame, length: float, momentum: float) -> DataFrame:
 
 
 def _solve(
-    players: DataFrame, encounters: DataFrame, penalty: float, tolerance: float
+    encounters: DataFrame, penalty: float, tolerance: float, scratch: ScratchTables
 ) -> DataFrame:
     last_size = length = None
+    players = stored = scratch.store(_at_league_mean(encounters, penalty))
     for _ in range(MAX_STEPS):
-        players = materialize(_with_response(players, encounters))
+        players = scratch.store(_with_response(players, encounters))
+        scratch.release(stored)
+        stored = players
         # The matrix is diagonally dominant by `penalty`, so no rating is off by more than the
         # largest residual over `penalty`.
         size, curvature, relative_error = players.agg(
@@ -93,21 +114,8 @@ def opponent_adjusted_woba(
     """
     if penalty <= 0:
         raise ValueError("penalty must be positive, or the ratings are not unique")
-    encounters = _encounters(pitches)
-    league = encounters.agg(F.expr("sum(value) / sum(meetings)")).first()[0] or 0.0
-    players = (
-        encounters.groupBy(_PLAYER)
-        .agg(F.sum("meetings").alias("appearances"), F.sum("value").alias("total"))
-        .withColumns(
-            {
-                "weight": F.col("appearances") + penalty,
-                "rating": F.lit(league),
-                "residual": F.col("total") - league * F.col("appearances"),
-                "direction": F.lit(0.0),
-                "shift": F.lit(0.0),
-            }
+    with ScratchTables(pitches.sparkSession) as scratch:
+        rated = _solve(_encounters(pitches, scratch), penalty, tolerance, scratch).selectExpr(
+            *_PLAYER, "appearances", "total / appearances AS raw_woba", "rating AS adjusted_woba"
         )
-    )
-    return _solve(materialize(players), encounters, penalty, tolerance).selectExpr(
-        *_PLAYER, "appearances", "total / appearances AS raw_woba", "rating AS adjusted_woba"
-    )
+        return materialize(rated)

@@ -1,12 +1,15 @@
 """Where working data goes, and running actions side by side."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from moundline.operators.ratings import opponent_adjusted_woba
 from moundline.session import map_concurrently, run_concurrently
-from moundline.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
-from tests.support import Crash
+from moundline.sources import files
+from moundline.sources.scratch import CHECKPOINT_SETTING, ScratchTables, materialize, shared_folder
+from tests.support import Crash, pitches
 
 
 def session_without_a_shared_folder(master):
@@ -35,3 +38,30 @@ def test_concurrent_actions_keep_their_order_and_all_finish_before_an_error(spar
     with pytest.raises(Crash):
         run_concurrently(spark, fail, lambda: done.append(spark.range(5).count()))
     assert done == [5]
+
+
+def scratch_folders(spark):
+    return set(Path(spark.conf.get(CHECKPOINT_SETTING)).glob("moundline-*"))
+
+
+def test_scoped_tables_go_when_released_or_when_their_block_fails(spark):
+    before = scratch_folders(spark)
+    with pytest.raises(Crash), ScratchTables(spark) as scratch:
+        first, second = scratch.store(spark.range(1)), scratch.store(spark.range(2))
+        scratch.release(first)
+        assert len(scratch_folders(spark) - before) == 1 and second.count() == 2
+        raise Crash
+    assert scratch_folders(spark) == before
+
+
+def test_only_temporary_folders_can_be_removed(spark, tmp_path):
+    with pytest.raises(ValueError, match="not a temporary folder"):
+        files.remove_temporary_folder(spark, str(tmp_path))
+    assert tmp_path.exists()
+
+
+def test_the_ratings_solver_leaves_only_its_result(spark):
+    results = [{"pitcher": n % 3, "batter": n % 4, "woba_value": n / 10} for n in range(11)]
+    before = scratch_folders(spark)
+    assert opponent_adjusted_woba(pitches(spark, *results), penalty=1.0).count() == 7
+    assert len(scratch_folders(spark) - before) == 1
