@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moundline.functions.aggregates import named, share, weighted_mean
+from moundline.functions.flags import HANDS, LEGAL_COUNTS
 from moundline.functions.rounding import round_half_even
 from moundline.functions.scores import BATTER_SCORES, scores
-from moundline.operators import splits
 from moundline.operators.names import with_batter_names
 from moundline.operators.ordering import first_per_key
 from moundline.operators.pitches import IS_LABELLED
+from moundline.operators.splits import BATTER_COUNT_MEASURES, BATTER_HAND_MEASURES
 from moundline.operators.totals import (
     ROWS,
     Totals,
@@ -21,7 +22,6 @@ from moundline.operators.totals import (
     pooled_std,
     statistics,
 )
-from moundline.sources.schemas import PITCH_KEY
 
 PROFILE_KEYS = ("batter", "pitch_type", "pitch_name")
 
@@ -112,11 +112,35 @@ TOTALS = Totals.covering(
     PROFILE_KEYS, (*_SWING_STATISTICS, *_RESULT_STATISTICS), also=_DERIVED_MEASURES
 )
 
+_SPLIT_KEYS = ("p_throws", "stand", "balls", "strikes")
+# Each split column with the measure that it averages, or None for a count, and its condition.
+_COUNT_SPLITS = {
+    f"{name}_{balls}_{strikes}": (measure, f"balls = {balls} AND strikes = {strikes}")
+    for name, measure in BATTER_COUNT_MEASURES.items()
+    for balls, strikes in LEGAL_COUNTS
+}
+_HAND_SPLITS = {
+    f"{measure or 'pitches_faced'}_{hand}": (measure, f"p_throws = '{hand}'")
+    for measure in (None, *BATTER_HAND_MEASURES)
+    for hand in HANDS
+}
+SPLIT_COLUMNS = (*_COUNT_SPLITS, *_HAND_SPLITS)
+
+# The pitch key, whose counters have 32 bits, as one number. Spark finds the least of such numbers
+# in a hash table, whereas for the least of three columns it would sort the pitches.
+_PITCH_RANK = (
+    f"(CAST(game_pk AS DECIMAL(19)) * {2**32} + bigint(at_bat_number)) * {2**31}"
+    " + bigint(pitch_number)"
+)
+
+
+def _with_measures(appearances: DataFrame) -> DataFrame:
+    return appearances.withColumns({name: F.expr(sql) for name, sql in _DERIVED_MEASURES.items()})
+
 
 def tally(appearances: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Totals per batter and pitch. Untyped pitches stay, as they count in the overall figures."""
-    derived = {name: F.expr(formula) for name, formula in _DERIVED_MEASURES.items()}
-    return TOTALS.tally(appearances.withColumns(derived), by)
+    return TOTALS.tally(_with_measures(appearances), by)
 
 
 def with_profile(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -171,6 +195,14 @@ def weighted_metrics(profile: DataFrame, skip_nulls: bool = False) -> DataFrame:
     )
 
 
+def _overall_figures(among: str | None = None, skip_nulls: bool = False) -> list[Column]:
+    return [
+        pooled_count("pitch_type").alias("total_pitches_seen"),
+        *(pooled(of, among).alias(name) for name, (pooled, of) in OVERALL_STATISTICS.items()),
+        *named(_exposure_weighted(skip_nulls)),
+    ]
+
+
 def ratings(
     totals: DataFrame,
     by: Sequence[str] = (),
@@ -178,54 +210,69 @@ def ratings(
     skip_nulls: bool = False,
 ) -> DataFrame:
     """One row per batter: overall figures, exposure-weighted rates and the three scores."""
+    grouped = with_profile(totals, by).groupBy(*by, "batter")
+    return grouped.agg(*_overall_figures(skip_nulls=skip_nulls)).withColumns(scores(formulas))
+
+
+def _first_side() -> Column:
+    return F.expr("min_by(stand, nvl2(stand, struct(first_pitch, stand), NULL)) AS batter_side")
+
+
+def batting_sides(appearances: DataFrame) -> DataFrame:
+    """The side each batter first stood on, in pitch order; a switch hitter gets that one side."""
+    sides = appearances.where("stand IS NOT NULL").groupBy("batter", "stand")
+    firsts = sides.agg(F.expr(f"min({_PITCH_RANK}) AS first_pitch"))
+    return firsts.groupBy("batter").agg(_first_side())
+
+
+def tally_with_splits(appearances: DataFrame) -> DataFrame:
+    """The totals behind all three batter tables, from one pass over the plate appearances.
+
+    These are the rows of ``tally``, and rows marked ``is_split`` per batter, hand, side and count.
+    """
+    ranked = {"pitch_rank": F.expr(_PITCH_RANK), "is_typed": F.isnotnull("pitch_type")}
     return (
-        with_profile(totals, by)
-        .groupBy(*by, "batter")
+        _with_measures(appearances)
+        .withColumns(ranked)
+        .groupingSets([PROFILE_KEYS, ("batter", *_SPLIT_KEYS)], *PROFILE_KEYS, *_SPLIT_KEYS)
         .agg(
-            pooled_count("pitch_type").alias("total_pitches_seen"),
-            *(pooled(of).alias(name) for name, (pooled, of) in OVERALL_STATISTICS.items()),
-            *named(_exposure_weighted(skip_nulls)),
+            *TOTALS.aggregates(),
+            F.count_if("is_typed").alias("typed"),
+            F.min("pitch_rank").alias("first_pitch"),
+            (F.grouping("pitch_type") == 1).alias("is_split"),
         )
-        .withColumns(scores(formulas))
     )
 
 
-def batting_sides(appearances: DataFrame) -> DataFrame:
-    """The side each batter first stood on, in pitch order; a switch hitter gets that one side."""
-    side = F.min_by("stand", F.struct(*PITCH_KEY, "stand")).alias("batter_side")
-    return appearances.where("stand IS NOT NULL").groupBy("batter").agg(side)
+def _split_figures(splits: Mapping[str, tuple[str | None, str]]) -> list[Column]:
+    def figure(measure: str | None, among: str) -> Column:
+        return pooled_mean(measure, among) if measure else F.expr(f"sum(if({among}, typed, NULL))")
+
+    return [figure(*split).alias(name) for name, split in splits.items()]
+
+
+def versus_hand(totals: DataFrame) -> DataFrame:
+    """Each batter against left- and right-handers, from ``tally_with_splits``."""
+    known = totals.where(F.col("p_throws").isin(*HANDS))
+    return known.groupBy("batter").agg(*_split_figures(_HAND_SPLITS))
+
+
+def _summary(totals: DataFrame) -> DataFrame:
+    splits = _split_figures(_COUNT_SPLITS | _HAND_SPLITS)
+    grouped = with_profile(totals).groupBy("batter")
+    return grouped.agg(*_overall_figures("NOT is_split"), _first_side(), *splits)
 
 
 def overall_stats(appearances: DataFrame) -> DataFrame:
     """Each batter's results, contact quality, discipline, situations and batting side."""
-    figures = ratings(tally(appearances))
-    sided = figures.join(batting_sides(appearances), "batter", "left")
-    return sided.selectExpr("batter", "total_pitches_seen", *OVERALL_STATISTICS, "batter_side")
+    figures = _summary(tally_with_splits(appearances))
+    return figures.selectExpr("batter", "total_pitches_seen", *OVERALL_STATISTICS, "batter_side")
 
 
-def overall_summary(
-    appearances: DataFrame,
-    players: DataFrame,
-    figures: DataFrame | None = None,
-    versus_hand: DataFrame | None = None,
-) -> DataFrame:
-    """The 100-column batter table: ratings, name, and splits by count and pitcher hand.
-
-    Pass ``figures`` (from ``ratings``) and ``versus_hand`` if they are at hand already. Each part
-    is unique per batter, so Spark drops the parts that a query does not select from.
-    """
-    figures = ratings(tally(appearances)) if figures is None else figures
-    versus_hand = splits.batter_vs_hand(appearances) if versus_hand is None else versus_hand
-    by_count = splits.batter_count_features(splits.batter_count_stats(appearances))
-    joined = (
-        figures.join(batting_sides(appearances), "batter", "left")
-        .join(by_count, "batter", "left")
-        .join(versus_hand, "batter", "left")
-    )
-    return with_batter_names(joined, players).selectExpr(
+def overall_summary(totals: DataFrame, players: DataFrame) -> DataFrame:
+    """The 100-column batter table from ``tally_with_splits``: ratings, name, side and splits."""
+    scored = _summary(totals).withColumns(scores(BATTER_SCORES))
+    return with_batter_names(scored, players).selectExpr(
         "batter", "total_pitches_seen", *OVERALL_STATISTICS, "batter_side", "formatted_name",
-        *by_count.columns[1:],
-        *versus_hand.columns[1:],
-        *WEIGHTED_RATES,
-        *BATTER_SCORES,
+        *SPLIT_COLUMNS, *WEIGHTED_RATES, *BATTER_SCORES,
     )

@@ -49,11 +49,9 @@ def widen(
 
     The columns are the same whatever the data; rows with other labels are ignored.
     """
-    wide = (
-        rows.where(F.col(label).isin(*labels))
-        .groupBy(key)
-        .pivot(label, list(labels))
-        .agg(*(F.max(metric).alias(metric) for metric in metrics))
+    cells = (
+        F.max(F.when(F.col(label) == value, F.col(metric))).alias(f"{metric}_{value}")
+        for metric in metrics
+        for value in labels
     )
-    renamed = wide.toDF(key, *(f"{metric}_{value}" for value in labels for metric in metrics))
-    return renamed.selectExpr(key, *(f"{metric}_{value}" for metric in metrics for value in labels))
+    return rows.where(F.col(label).isin(*labels)).groupBy(key).agg(*cells)

@@ -32,6 +32,9 @@ PITCHER_SIDE_MEASURES = (
     "is_chase",
 )
 
+# The figures that a batter has for each count, and their measures.
+BATTER_COUNT_MEASURES = {"woba": "woba_value", "swing_rate": "swung_at", "whiff_rate": "is_whiff"}
+
 SITUATIONS = {
     "all": "true",
     "bases_empty": "runners_on = 0",
@@ -92,7 +95,7 @@ def batter_count_features(count_stats: DataFrame) -> DataFrame:
         "label", F.expr("concat(bigint(balls), '_', bigint(strikes))")
     )
     labels = [f"{balls}_{strikes}" for balls, strikes in LEGAL_COUNTS]
-    return widen(labelled, "batter", "label", labels, ("woba", "swing_rate", "whiff_rate"))
+    return widen(labelled, "batter", "label", labels, list(BATTER_COUNT_MEASURES))
 
 
 def pitcher_count_tendencies(flagged: DataFrame) -> DataFrame:

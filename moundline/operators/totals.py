@@ -16,11 +16,15 @@ from moundline.functions.rounding import round_half_even, thousandths
 ROWS = "row_count"
 
 
-def _pooled_deviation(name: str) -> str:
+def _total(value: str, among: str | None) -> str:
+    return f"sum({value})" if among is None else f"sum(if({among}, {value}, NULL))"
+
+
+def _pooled_deviation(name: str, among: str | None = None) -> str:
     """Squared deviations within the parts, plus those of the parts' means from the whole's."""
-    apart = f"sum(try_divide(sum_{name} * sum_{name}, n_{name}))"
-    together = f"try_divide(sum(sum_{name}) * sum(sum_{name}), sum(n_{name}))"
-    return f"sum(m2_{name}) + ({apart} - {together})"
+    total, count, within = (_total(f"{part}_{name}", among) for part in ("sum", "n", "m2"))
+    apart = _total(f"try_divide(sum_{name} * sum_{name}, n_{name})", among)
+    return f"{within} + ({apart} - try_divide({total} * {total}, {count}))"
 
 
 def _mean(total: str, count: str) -> Column:
@@ -42,14 +46,14 @@ def std_of(name: str) -> Column:
     return _std(f"m2_{name}", f"n_{name}")
 
 
-def pooled_mean(name: str) -> Column:
-    """A measure's rounded mean over a group of totals, as an aggregate."""
-    return _mean(f"sum(sum_{name})", f"sum(n_{name})")
+def pooled_mean(name: str, among: str | None = None) -> Column:
+    """A measure's rounded mean over a group of totals, or those that meet ``among``."""
+    return _mean(_total(f"sum_{name}", among), _total(f"n_{name}", among))
 
 
-def pooled_std(name: str) -> Column:
-    """A measure's rounded sample standard deviation over a group of totals, as an aggregate."""
-    return _std(_pooled_deviation(name), f"sum(n_{name})")
+def pooled_std(name: str, among: str | None = None) -> Column:
+    """A measure's rounded sample standard deviation, pooled as in ``pooled_mean``."""
+    return _std(_pooled_deviation(name, among), _total(f"n_{name}", among))
 
 
 def pooled_count(key: str) -> Column:
@@ -87,14 +91,18 @@ class Totals:
     def _additive(self) -> list[str]:
         return [ROWS, *(f"{part}_{name}" for name in self.measures for part in ("n", "sum"))]
 
-    def tally(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """Reduce rows to one row of totals per group."""
+    def aggregates(self) -> list[Column]:
+        """The columns of a row of totals, as aggregates of the rows behind it."""
         parts = [f"count(*) AS {ROWS}"]
         for name in self.measures:
             parts += [f"count({name}) AS n_{name}", f"sum({thousandths(name)}) AS sum_{name}"]
         for name in self.spreads:
             parts.append(f"var_pop({thousandths(name)}) * count({name}) AS m2_{name}")
-        return rows.groupBy(*by, *self.keys).agg(*map(F.expr, parts))
+        return list(map(F.expr, parts))
+
+    def tally(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Reduce rows to one row of totals per group."""
+        return rows.groupBy(*by, *self.keys).agg(*self.aggregates())
 
     def combine(self, totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Add up rows of totals that belong to the same group."""

@@ -8,9 +8,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from moundline.functions.flags import STANDARD, Thresholds
-from moundline.operators.pitches import PROFILED_EVENTS, enrich, plate_appearances
+from moundline.operators.pitches import PROFILED_EVENTS, enrich, plate_appearances, with_game_day
+from moundline.operators.relational import union_all
 from moundline.plans import profiles
-from moundline.plans.ingest import SEASON_WINDOWS, DateRange, store_ranges
+from moundline.plans.ingest import (
+    SEASON_WINDOWS,
+    DateRange,
+    covered_by,
+    report_left_out,
+    store_ranges,
+)
 from moundline.session import run_concurrently
 from moundline.sources import files, processed, raw
 from moundline.sources.tables import load_table, table_path, write_table
@@ -22,14 +29,17 @@ log = logging.getLogger(__name__)
 class Build:
     """Where a build reads and writes, and the definitions it uses.
 
-    The season ``windows`` are taken from ``archive``, and each of ``downloads`` is added whole.
+    The season ``windows`` are taken from ``archive``, which is one dataset or several, and each of
+    ``downloads`` is added whole. Nothing else in the raw folder is read or changed, and days that
+    two windows share count once.
+
     A finished stage leaves a receipt with its settings and the fingerprints of what it read and
     wrote, and is skipped while they still match. So a restart redoes just the stages that were
     cut short, lost an output or are out of date.
     """
 
     spark: SparkSession
-    archive: str
+    archive: str | Sequence[str]
     players: str
     raw_folder: str
     processed_folder: str
@@ -46,12 +56,24 @@ class Build:
         run_concurrently(self.spark, self._build_pitchers, self._build_batters)
         return profiles.pitch_totals(processed.load_tables(self.spark, self.processed_folder))
 
+    def rows_left_out(self) -> int:
+        """How many rows of the archive no window covers."""
+        return report_left_out(self._archived(), self.windows)
+
+    def _sources(self) -> list[str]:
+        return [self.archive] if isinstance(self.archive, str) else list(self.archive)
+
+    def _archived(self) -> DataFrame:
+        sources = raw.read_datasets(self.spark, self._sources())
+        return union_all(map(with_game_day, sources.values()))
+
     def _backfill(self) -> None:
         def work() -> None:
-            store_ranges(raw.read_dataset(self.spark, self.archive), self.windows, self.raw_folder)
+            store = partial(store_ranges, self._archived(), self.windows, self.raw_folder)
+            run_concurrently(self.spark, store, self.rows_left_out)
 
         outputs = [window.path(self.raw_folder) for window in self.windows]
-        self._stage("backfill", work, [self.archive], outputs)
+        self._stage("backfill", work, self._sources(), outputs)
 
     def _add(self, name: str, download: str) -> None:
         def work() -> None:
@@ -60,10 +82,17 @@ class Build:
         self._stage(f"download-{name}", work, [download], [table_path(self.raw_folder, name)])
 
     def _build_pitch_level(self) -> None:
-        datasets = raw.discover(self.spark, self.raw_folder)
+        windows = sorted(set(self.windows))
+        own = [window.path(self.raw_folder) for window in windows]
+        own += [table_path(self.raw_folder, name) for name in raw.name_datasets(self.downloads)]
+        datasets = [path for path in own if files.holds_parquet(self.spark, path)]
 
         def work() -> None:
-            pitches = profiles.read_pitches(self.spark, datasets)
+            frames = raw.read_datasets(self.spark, datasets)
+            for at, name in enumerate(map(raw.dataset_name, own[: len(windows)])):
+                if name in frames:
+                    frames[name] = frames[name].where(~covered_by(windows[:at]))
+            pitches = profiles.combine_checked(self.spark, frames)
             processed.write_pitch_level(enrich(pitches, self.limits), self.processed_folder)
 
         outputs = self._paths(processed.PITCH_LEVEL)

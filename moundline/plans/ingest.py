@@ -9,17 +9,17 @@ from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from moundline.functions.dates import strict_date
-from moundline.operators.pitches import seasons_of, with_game_day
-from moundline.session import map_concurrently, run_concurrently
-from moundline.sources import files
+from moundline.functions.dates import season, strict_date
+from moundline.operators.pitches import with_game_day
+from moundline.session import run_concurrently
+from moundline.sources import files, raw
 from moundline.sources.csv_lines import OK, REJECTED_STATUSES, parse_lines
 from moundline.sources.schemas import CORE_COLUMNS, KEY_COLUMNS, check_columns, small_frame
 from moundline.sources.scratch import materialize
-from moundline.sources.tables import write_table
+from moundline.sources.tables import write_no_rows, write_table
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +44,14 @@ class DateRange:
         """Read both days from YYYY-MM-DD."""
         return cls(date.fromisoformat(start), date.fromisoformat(end))
 
+    @classmethod
+    def from_label(cls, label: str) -> "DateRange":
+        """Read both days from YYYY-MM-DD_YYYY-MM-DD."""
+        start, separator, end = label.partition("_")
+        if not separator:
+            raise ValueError(f"{label} is not a range like 2024-04-01_2024-10-30")
+        return cls.parse(start, end)
+
     @property
     def label(self) -> str:
         """Both days, as they appear in the dataset's name."""
@@ -68,6 +76,19 @@ SEASON_WINDOWS = (
 )
 
 
+def covered_by(ranges: Iterable[DateRange]) -> Column:
+    """Whether a row's game was played in any of the ranges."""
+    return reduce(operator.or_, (each.covers_pitch() for each in ranges), F.lit(False))
+
+
+def report_left_out(pitches: DataFrame, windows: Iterable[DateRange]) -> int:
+    """Count the pitches that lie in no window, and warn if there are any."""
+    count = with_game_day(pitches).where(~covered_by(windows).eqNullSafe(True)).count()
+    if count:
+        log.warning("%d rows of the source lie in no window and are left out", count)
+    return count
+
+
 class IngestError(RuntimeError):
     """Some ranges could not be stored; all the others were."""
 
@@ -80,18 +101,21 @@ class IngestError(RuntimeError):
 def _write_pass(
     pitches: DataFrame, ranges: Sequence[DateRange], raw_folder: str
 ) -> dict[DateRange, int]:
-    tests = [each.covers_pitch() for each in ranges]
-    covered = pitches.where(reduce(operator.or_, tests))
-    counts = covered.agg(*map(F.count_if, tests)).first()
-    if any(counts):
-        labels = F.array(*(F.when(test, each.label) for test, each in zip(tests, ranges)))
-        (
-            covered.withColumn(RANGE_COLUMN, F.explode(labels))
-            .where(F.isnotnull(RANGE_COLUMN))
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(raw_folder, mode="overwrite", partitionBy=RANGE_COLUMN)
-        )
-    return {each: count for each, count in zip(ranges, counts) if count}
+    tests = {each.label: each.covers_pitch() for each in ranges}
+    labels = F.array(*(F.when(test, label) for label, test in tests.items()))
+    counts = Observation()
+    (
+        pitches.where(covered_by(ranges))
+        .observe(counts, *(F.count_if(test).alias(label) for label, test in tests.items()))
+        .withColumn(RANGE_COLUMN, F.explode(labels))
+        .where(F.isnotnull(RANGE_COLUMN))
+        .write.option("partitionOverwriteMode", "dynamic")
+        .parquet(raw_folder, mode="overwrite", partitionBy=RANGE_COLUMN)
+    )
+    saved = {each: count for each in ranges if (count := counts.get[each.label])}
+    for each in set(ranges).difference(saved):
+        write_no_rows(pitches.sparkSession, each.path(raw_folder))
+    return saved
 
 
 def store_ranges(
@@ -100,9 +124,9 @@ def store_ranges(
     """Store each range's pitches as its own dataset, and return the rows saved per range.
 
     Many ranges share one scan of the source. Spark stages their files and moves each dataset
-    into place on commit, so none is ever half-written, a rerun replaces it, an empty range
-    writes nothing and other datasets are left alone. If a shared write fails, its ranges are
-    tried one by one, and ``IngestError`` names those that still fail once the rest are stored.
+    into place on commit, so none is ever half-written, a rerun replaces it, an empty range has
+    no dataset afterwards and other datasets are left alone. If a shared write fails, its ranges
+    are tried one by one, and ``IngestError`` names those that still fail once the rest are stored.
     """
     pitches = check_columns(with_game_day(pitches), {**KEY_COLUMNS, "game_date": "date"}, "source")
     files.make_folder(pitches.sparkSession, raw_folder)
@@ -158,7 +182,7 @@ def backfill_seasons(
             F.max("game_date").alias("last_date"),
         )
     )
-    spans = [(each.start, each.end) for each in windows]
+    spans = [(each.start, each.end) for each in sorted(set(windows))]
     return (
         small_frame(pitches.sparkSession, spans, {"start_dt": "date", "end_dt": "date"})
         .join(contents, _label("start_dt", "end_dt") == F.col(RANGE_COLUMN), "left")
@@ -184,13 +208,12 @@ def ingest_requested_ranges(pitches: DataFrame, requests: DataFrame, raw_folder:
 
 
 def store_calendar_years(pitches: DataFrame, raw_folder: str) -> None:
-    """Store a whole archive as one dataset per year, named like ``raw_2021``."""
-
-    def store(year: int) -> None:
-        whole_year = DateRange(date(year, 1, 1), date(year, 12, 31))
-        write_table(pitches.where(whole_year.covers_pitch()), raw_folder, f"raw_{year}")
-
-    map_concurrently(pitches.sparkSession, store, seasons_of(pitches))
+    """Store a whole archive in one pass as one dataset per year, named like ``raw_2021``."""
+    (
+        pitches.withColumn(raw.NAME_COLUMN, F.concat(F.lit("raw_"), season()))
+        .write.option("partitionOverwriteMode", "dynamic")
+        .parquet(raw_folder, mode="overwrite", partitionBy=raw.NAME_COLUMN)
+    )
 
 
 def parse_downloads(

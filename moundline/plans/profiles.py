@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moundline.operators import batters, pitchers, quality, splits
+from moundline.operators import batters, pitchers, quality
 from moundline.operators.pitches import (
     combine_downloads,
     enrich,
@@ -24,8 +24,8 @@ from moundline.sources.schemas import (
     check_columns,
     empty_frame,
 )
-from moundline.sources.scratch import materialize
-from moundline.sources.tables import write_table, write_tables
+from moundline.sources.scratch import ScratchTables
+from moundline.sources.tables import load_table, write_tables
 
 log = logging.getLogger(__name__)
 
@@ -40,46 +40,50 @@ _PITCHES_PER_ROW = {
 }
 
 
-def read_pitches(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+def combine_checked(spark: SparkSession, datasets: Mapping[str, DataFrame]) -> DataFrame:
     """Check that each raw dataset holds what profiles need, and combine them.
 
     The declared layout takes part as an empty download, so its optional columns are always there.
     """
     downloads = {
         name: check_columns(with_game_day(frame), CORE_COLUMNS, name)
-        for name, frame in raw.read_datasets(spark, paths).items()
+        for name, frame in datasets.items()
     }
-    if not downloads:
-        raise ValueError("there are no raw datasets to read")
     return combine_downloads({"": empty_frame(spark, PITCH_COLUMNS), **downloads})
 
 
+def read_pitches(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """Read, check and combine raw datasets, of which there must be at least one."""
+    datasets = raw.read_datasets(spark, paths)
+    if not datasets:
+        raise ValueError("there are no raw datasets to read")
+    return combine_checked(spark, datasets)
+
+
 def write_pitcher_tables(appearances: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Store both pitcher tables from one pass over the plate appearances."""
-    totals = materialize(pitchers.tally(appearances))
-    tables = {
-        processed.PITCHER_BY_PITCH: pitchers.profile_by_pitch_type(totals),
-        processed.PITCHER_OVERALL: pitchers.overall_summary(totals),
-    }
-    return write_tables(tables, folder)
+    with ScratchTables(appearances.sparkSession) as scratch:
+        totals = scratch.store(pitchers.tally(appearances))
+        tables = {
+            processed.PITCHER_BY_PITCH: pitchers.profile_by_pitch_type(totals),
+            processed.PITCHER_OVERALL: pitchers.overall_summary(totals),
+        }
+        return write_tables(tables, folder)
 
 
 def write_batter_tables(
     appearances: DataFrame, players: DataFrame, folder: str
 ) -> dict[str, DataFrame]:
-    """Store the three batter tables; the summary reuses the work behind the other two."""
+    """Store the three batter tables from one pass over the plate appearances."""
     check_columns(players, PLAYER_COLUMNS, "players")
-    totals, versus_hand = run_concurrently(
-        appearances.sparkSession,
-        lambda: materialize(batters.tally(appearances)),
-        lambda: write_table(splits.batter_vs_hand(appearances), folder, processed.BATTER_VS_HAND),
-    )
-    summary = batters.overall_summary(appearances, players, batters.ratings(totals), versus_hand)
-    tables = {
-        processed.BATTER_BY_PITCH: batters.profile_by_pitch_type(totals, players),
-        processed.BATTER_OVERALL: summary,
-    }
-    return {processed.BATTER_VS_HAND: versus_hand} | write_tables(tables, folder)
+    with ScratchTables(appearances.sparkSession) as scratch:
+        totals = scratch.store(batters.tally_with_splits(appearances))
+        tables = {
+            processed.BATTER_BY_PITCH: batters.profile_by_pitch_type(totals, players),
+            processed.BATTER_VS_HAND: batters.versus_hand(totals),
+            processed.BATTER_OVERALL: batters.overall_summary(totals, players),
+        }
+        return write_tables(tables, folder)
 
 
 def write_profile_tables(
@@ -116,7 +120,28 @@ def pitcher_profiles_job(
         lambda: processed.write_pitch_level(enrich(pitches), folder),
         lambda: write_pitcher_tables(appearances, folder),
     )
-    tables = {processed.PITCH_LEVEL: pitch_level} | profiles
+    return _reported({processed.PITCH_LEVEL: pitch_level} | profiles)
+
+
+def batter_profiles_job(players: DataFrame, folder: str) -> dict[str, DataFrame]:
+    """From the stored pitch-level table to the three batter tables beside it."""
+    pitch_level = load_table(players.sparkSession, folder, processed.PITCH_LEVEL)
+    return _reported(write_batter_tables(plate_appearances(pitch_level), players, folder))
+
+
+def batter_overview(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The batter summary without its splits, and how much the other two tables hold on each."""
+    summary = tables[processed.BATTER_OVERALL].drop(*batters.SPLIT_COLUMNS)
+    pitch_types = tables[processed.BATTER_BY_PITCH].groupBy("batter")
+    faced = f"{_PITCHES_PER_ROW[processed.BATTER_VS_HAND]} AS pitches_faced"
+    return (
+        summary.join(pitch_types.agg(F.count("*").alias("pitch_type_rows")), "batter", "left")
+        .join(tables[processed.BATTER_VS_HAND].selectExpr("batter", faced), "batter", "left")
+        .fillna(0, ["pitch_type_rows", "pitches_faced"])
+    )
+
+
+def _reported(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     for shape in pitch_totals(tables).collect():
         log.info("%s: %d rows, %d columns", shape.table_name, shape.row_count, shape.column_count)
     return tables

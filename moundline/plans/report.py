@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moundline.operators import analyses
 from moundline.session import map_concurrently
-from moundline.sources import files
 from moundline.sources.processed import (
     BATTER_BY_PITCH,
     BATTER_OVERALL,
@@ -18,8 +17,9 @@ from moundline.sources.processed import (
     PROFILE_TABLES,
     load_tables,
 )
-from moundline.sources.schemas import empty_frame, small_frame
-from moundline.sources.tables import table_path, write_table
+from moundline.sources.schemas import small_frame
+from moundline.sources.scratch import cached
+from moundline.sources.tables import table_path, write_no_rows, write_table
 
 log = logging.getLogger(__name__)
 
@@ -50,12 +50,6 @@ ANALYSES = {
 }
 
 
-def _blank_earlier_result(spark: SparkSession, report_folder: str, name: str) -> None:
-    """Keep an earlier report's rows from passing for those of this one."""
-    if files.exists(spark, table_path(report_folder, name)):
-        write_table(empty_frame(spark, {"no_result": "string"}), report_folder, name)
-
-
 def analysis_report(
     spark: SparkSession,
     processed_folder: str,
@@ -64,21 +58,23 @@ def analysis_report(
 ) -> DataFrame:
     """Run and save every analysis, and mark each saved, empty or failed.
 
-    A failure is logged and does not stop the other analyses; a missing input table does.
+    A failure is logged and does not stop the other analyses; a missing input table does. Only
+    saved analyses have a dataset afterwards, whatever an earlier report held.
     """
     tables = load_tables(spark, processed_folder, PROFILE_TABLES)
 
     def run(name: str) -> tuple[str, str, int]:
         compute, reads = contents[name]
         try:
-            result = compute(*(tables[table] for table in reads))
-            if not result.isEmpty():
-                return name, "saved", write_table(result, report_folder, name).count()
+            with cached(compute(*(tables[table] for table in reads))) as result:
+                if row_count := result.count():
+                    write_table(result, report_folder, name)
+                    return name, "saved", row_count
             status = "empty"
         except Exception:
             log.exception("analysis %s failed", name)
             status = "failed"
-        _blank_earlier_result(spark, report_folder, name)
+        write_no_rows(spark, table_path(report_folder, name))
         return name, status, 0
 
     columns = {"analysis": "string", "status": "string", "row_count": "bigint"}

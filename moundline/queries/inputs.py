@@ -90,7 +90,7 @@ class Inputs:
     @cached_property
     def batter_summary(self) -> DataFrame:
         """Each batter's ratings, name, side and splits."""
-        return batters.overall_summary(self.appearances, self.players, self.batter_ratings)
+        return batters.overall_summary(batters.tally_with_splits(self.appearances), self.players)
 
 
 def stored(frame: DataFrame, name: str) -> DataFrame:

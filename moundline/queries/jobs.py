@@ -1,9 +1,12 @@
 """Ingest, build, report and maintenance jobs."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moundline.operators import quality
-from moundline.operators.pitches import combine_downloads
+from moundline.operators.pitches import combine_downloads, enrich
 from moundline.plans import ingest, profiles, report, validation
 from moundline.plans.archive import PitchArchive
 from moundline.plans.build import Build
@@ -11,10 +14,16 @@ from moundline.plans.refresh import BatterProfileStore
 from moundline.queries.inputs import Inputs
 from moundline.session import run_concurrently
 from moundline.sources import processed, raw
-from moundline.sources.scratch import scratch_folder
+from moundline.sources.scratch import materialize, scratch_folder
 from moundline.sources.tables import write_table
 
 DOWNLOADS = ("pitches", "pitches_recent")
+# The usual windows without 2020, with the exhibition games of 2024, and with 2025 so far.
+CHOSEN_WINDOWS = (
+    *ingest.SEASON_WINDOWS[1:4],
+    ingest.DateRange.parse("2024-03-01", "2024-10-30"),
+    ingest.DateRange.parse("2025-03-01", "2025-07-30"),
+)
 
 
 def ingest_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +87,14 @@ def pitcher_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables[processed.PITCHER_OVERALL]
 
 
+def batter_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the pitch-level table from both downloads, and build the batter tables from it."""
+    data, folder = Inputs(spark, data_dir), scratch_folder(spark)
+    pitches = profiles.read_pitches(spark, map(data.path, DOWNLOADS))
+    processed.write_pitch_level(enrich(pitches), folder)
+    return profiles.batter_overview(profiles.batter_profiles_job(data.players, folder))
+
+
 def build_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole restartable build, and describe its six tables."""
     data, folder = Inputs(spark, data_dir), scratch_folder(spark)
@@ -91,6 +108,18 @@ def build_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     ).run()
 
 
+def rebuild_chosen_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build for the usual windows, rebuild in place for others, and compare the tables."""
+    data, folder = Inputs(spark, data_dir), scratch_folder(spark)
+    sources = [data.path(name) for name in DOWNLOADS]
+    usual = Build(spark, sources, data.path("players"), f"{folder}/raw", f"{folder}/processed")
+    before = materialize(usual.run().selectExpr("table_name", "row_count AS rows_before"))
+    chosen = replace(usual, windows=CHOSEN_WINDOWS)
+    left_out = F.lit(chosen.rows_left_out()).cast("bigint")
+    after = chosen.run().drop("column_count").withColumn("rows_left_out", left_out)
+    return before.join(after, "table_name")
+
+
 def write_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the six tables straight from the archive, and count the pitches in each."""
     data = Inputs(spark, data_dir)

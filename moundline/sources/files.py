@@ -75,6 +75,11 @@ def find_parquet_file(spark: SparkSession, path: str) -> str | None:
     return None
 
 
+def holds_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is, or has below it, a visible Parquet file."""
+    return exists(spark, path) and find_parquet_file(spark, path) is not None
+
+
 def fingerprint(spark: SparkSession, path: str) -> list[int]:
     """Bytes, file count and time of the last write: these change when a dataset is rewritten."""
     system, location = _locate(spark, path)

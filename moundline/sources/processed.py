@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moundline.functions.dates import season
 from moundline.session import map_concurrently
-from moundline.sources import files
 from moundline.sources.schemas import PITCH_KEY
-from moundline.sources.tables import load_table, table_path, write_table
+from moundline.sources.tables import load_table, write_partitioned
 
 PITCH_LEVEL = "pitch_level_enhanced"
 PITCHER_BY_PITCH = "pitcher_profile_by_pitch_type"
@@ -38,18 +37,9 @@ PARTITION_COLUMN = "season"
 
 def write_pitch_level(enriched: DataFrame, folder: str) -> DataFrame:
     """Store the pitch-level table by season, each file in pitch order, and read it back."""
-    spark = enriched.sparkSession
-    path = table_path(folder, PITCH_LEVEL)
     stored = enriched.withColumn(PARTITION_COLUMN, season())
-    (
-        stored.sortWithinPartitions(PARTITION_COLUMN, *PITCH_KEY)
-        .write.option("partitionOverwriteMode", "static")
-        .parquet(path, mode="overwrite", partitionBy=PARTITION_COLUMN)
-    )
-    if not files.list_names(spark, path):
-        # A partitioned write of no rows leaves no file that records the columns.
-        return write_table(stored.limit(0), folder, PITCH_LEVEL)
-    return spark.read.schema(stored.schema).parquet(path)
+    ordered = stored.sortWithinPartitions(PARTITION_COLUMN, *PITCH_KEY)
+    return write_partitioned(ordered, folder, PITCH_LEVEL, PARTITION_COLUMN)
 
 
 def content_columns(table: DataFrame) -> list[str]:

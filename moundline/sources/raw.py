@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from moundline.session import map_concurrently
 from moundline.sources import files
 
+# Datasets that are written together lie in subfolders `dataset=<name>`.
+NAME_COLUMN = "dataset"
+
 
 class UnreadableDatasetError(OSError):
     """A raw dataset is absent or is not valid Parquet."""
@@ -17,7 +20,8 @@ class UnreadableDatasetError(OSError):
 
 def dataset_name(path: str) -> str:
     """A dataset's name: the last part of its path, without the extension."""
-    return PurePosixPath(path).name.removesuffix(files.PARQUET_SUFFIX)
+    name = PurePosixPath(path).name
+    return name.removeprefix(f"{NAME_COLUMN}=").removesuffix(files.PARQUET_SUFFIX)
 
 
 def name_datasets(paths: Iterable[str]) -> dict[str, str]:

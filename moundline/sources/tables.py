@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moundline.session import map_concurrently
 from moundline.sources import files
@@ -24,6 +25,26 @@ def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def write_partitioned(frame: DataFrame, folder: str, name: str, by: str) -> DataFrame:
+    """Store a table with a subfolder per value of ``by``, replacing all of an earlier one."""
+    spark, path = frame.sparkSession, table_path(folder, name)
+    writer = frame.write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy=by)
+    if not files.list_names(spark, path):
+        # A partitioned write of no rows leaves no file that records the columns.
+        return write_table(frame.limit(0), folder, name)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def write_no_rows(spark: SparkSession, path: str) -> None:
+    """Store an empty result: nothing on a first run, and no data files in place of earlier ones."""
+    if files.holds_parquet(spark, path):
+        # Unlike a plain write of no rows, a partitioned one makes no file.
+        nothing = spark.range(0).withColumn("part", F.col("id"))
+        writer = nothing.write.option("partitionOverwriteMode", "static")
+        writer.parquet(path, mode="overwrite", partitionBy="part")
+
+
 def write_tables(frames: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Store independent tables at the same time."""
     spark = next(iter(frames.values())).sparkSession
@@ -32,8 +53,9 @@ def write_tables(frames: Mapping[str, DataFrame], folder: str) -> dict[str, Data
 
 
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a stored table, refusing one whose write was never committed."""
+    """Read a stored table, refusing one whose write was never committed or left no files."""
     path = table_path(folder, name)
-    if not (files.is_file(spark, path) or files.exists(spark, f"{path}/{files.SUCCESS_MARKER}")):
+    committed = files.is_file(spark, path) or files.exists(spark, f"{path}/{files.SUCCESS_MARKER}")
+    if not (committed and files.holds_parquet(spark, path)):
         raise MissingTableError(f"table {name} is missing or unfinished at {path}")
     return spark.read.parquet(path)

@@ -11,9 +11,11 @@ from moundline.cli import main
 from moundline.operators.pitches import enrich
 from moundline.plans import profiles, report
 from moundline.plans.build import Build
+from moundline.plans.ingest import DateRange
+from moundline.queries import jobs
 from moundline.sources import processed
 from moundline.sources.schemas import SchemaError
-from moundline.sources.tables import MissingTableError, load_table, table_path
+from moundline.sources.tables import MissingTableError, load_table, table_path, write_tables
 from tests.support import SLIDER, Crash, crash_on_call, data_files, pitches, players, rows_of
 
 CLEAN_RUN = [
@@ -77,6 +79,33 @@ def test_other_results_rebuild_the_profiles_but_not_the_pitches(finished):
     assert rewritten_by_running(finished) == set(processed.PROFILE_TABLES)
 
 
+def test_a_rebuild_holds_only_what_the_source_and_windows_now_give(spark, tmp_path):
+    def stored_pitches(build):
+        totals = dict(rows_of(build.run(), "table_name", "row_count"))
+        return totals[processed.PITCH_LEVEL], build.rows_left_out()
+
+    build = replace(new_build(spark, tmp_path), downloads=[])
+    assert stored_pitches(build) == (3, 1)
+    usual = data_files(build.raw_folder)
+    spans = [("2024-01-01", "2024-06-30"), ("2024-03-01", "2024-12-31")]
+    overlapping = [DateRange.parse(*span) for span in spans]
+    assert stored_pitches(replace(build, windows=overlapping)) == (4, 0)
+    assert usual < data_files(build.raw_folder)
+
+    pitches(spark, {"game_date": date(2019, 5, 1)}).write.parquet(build.archive, mode="overwrite")
+    assert stored_pitches(build) == (0, 1)
+
+
+def test_rebuilding_for_the_chosen_windows(spark, tmp_path):
+    days = "2020-08-01", "2022-05-01", "2024-03-15", "2024-05-01", "2025-04-01", "2025-08-01"
+    *old, first, second = ({"game_date": date.fromisoformat(day)} for day in days)
+    tables = {"pitches": pitches(spark, *old), "pitches_recent": pitches(spark, first, second)}
+    write_tables({**tables, "players": players(spark)}, str(tmp_path))
+    found = rows_of(jobs.rebuild_chosen_windows(spark, str(tmp_path)))
+    assert len(found) == 6 and (processed.PITCH_LEVEL, 3, 4, 4, 2) in found
+    assert (processed.BATTER_OVERALL, 1, 1, 4, 2) in found
+
+
 def test_a_download_that_lacks_a_column_stops_the_build_by_name(spark, tmp_path):
     pitches(spark, {}).drop("sz_top").write.parquet(f"{tmp_path}/thin")
     with pytest.raises(SchemaError, match="thin: column sz_top is missing"):
@@ -118,7 +147,9 @@ def test_the_report_survives_a_failure_and_leaves_no_stale_rows(spark, finished,
     assert first == [("a", "saved", 2), ("b", "empty", 0), ("c", "failed", 0), ("d", "saved", 2)]
     assert sorted(path.stem for path in tmp_path.iterdir()) == ["a", "d"]
     assert run(a=nothing, d=broken) == [("a", "empty", 0), ("d", "failed", 0)]
-    assert all(load_table(spark, str(tmp_path), name).isEmpty() for name in "ad")
+    assert data_files(tmp_path) == set()
+    with pytest.raises(MissingTableError):
+        load_table(spark, str(tmp_path), "a")
 
 
 def test_the_stages_can_be_run_as_separate_commands(spark, finished, tmp_path):

@@ -72,7 +72,8 @@ def test_pitcher_summary_counts_typed_pitches_but_averages_all(game):
 
 
 def test_batter_summary_by_hand(spark, game):
-    summary = batters.overall_summary(game, players(spark, (20, "de la cruz", "JO")))
+    register = players(spark, (20, "de la cruz", "JO"))
+    summary = batters.overall_summary(batters.tally_with_splits(game), register)
     assert len(summary.columns) == 100
     assert_figures(
         summary,
@@ -116,7 +117,7 @@ def test_a_player_with_only_untyped_pitches_has_a_summary_but_no_profile(spark):
         usage_weighted_csw=(None,),
     )
     assert_figures(
-        batters.overall_summary(rows, players(spark)),
+        batters.overall_summary(batters.tally_with_splits(rows), players(spark)),
         zone_swing_rate=(None,),
         discipline_score=(None,),
         batter_side=(None,),

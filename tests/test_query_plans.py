@@ -3,11 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from moundline.operators.matchups import Lookups
+from moundline.models import next_pitch
+from moundline.operators import batters, pitchers
+from moundline.operators.matchups import Lookups, best_pitcher_choice
 from moundline.operators.pitches import enrich
 from moundline.queries.catalog import all_queries
 from moundline.queries.inputs import Inputs
+from moundline.sources.scratch import materialize
+from tests.support import SLIDER, appearances, pitches
 
 
 @pytest.fixture
@@ -42,6 +47,14 @@ def test_a_summary_is_one_filtered_scan_aggregated_before_any_shuffle(data, plan
     assert "des:string" not in plan and "Join" not in plan and "SortAggregate" not in plan
 
 
+def test_the_batter_summary_scans_the_pitches_once_and_never_sorts_them(data, plan_of):
+    plan = plan_of(data.batter_summary)
+    assert plan.count("pitches.parquet]") == 1
+    before_the_shuffle = plan[plan.index("(1) Scan") : plan.index(") Exchange")]
+    assert "HashAggregate" in before_the_shuffle and "Sort" not in before_the_shuffle
+    assert nodes(plan_of(data.batter_summary.drop("formatted_name")), "Exchange") == 2
+
+
 def test_unselected_parts_of_the_batter_summary_are_not_computed(data, plan_of):
     plan = plan_of(data.batter_summary.select("batter", "overall_woba"))
     assert plan.count("pitches.parquet]") == 1
@@ -66,15 +79,21 @@ def test_no_query_falls_back_on_all_pairs_or_python(data, plan_of, name):
     assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas", plan)
 
 
-def test_a_busy_player_is_split_when_profiles_are_too_large_to_broadcast(spark, settings, plan_of):
+@pytest.fixture
+def nothing_is_broadcast(settings):
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         }
     )
+
+
+@pytest.mark.usefixtures("nothing_is_broadcast")
+def test_a_busy_player_is_split_when_profiles_are_too_large_to_broadcast(spark, plan_of):
     everyone = spark.range(1000).groupBy("id").count()
     lookups = Lookups(everyone.toDF("pitcher", "stuff"), everyone.toDF("batter", "power"))
     at_bats = spark.range(200_000, numPartitions=16).selectExpr(
@@ -83,3 +102,36 @@ def test_a_busy_player_is_split_when_profiles_are_too_large_to_broadcast(spark,
     joined = lookups.materialized().attach(at_bats)
     assert joined.toArrow().drop_null().num_rows == 200_000
     assert nodes(plan_of(joined), r"SortMergeJoin\(skew=true") == 2
+
+
+def busy_rows(spark, *columns):
+    """Made-up rows of which two thirds belong to one pitcher."""
+    return spark.range(120_000, numPartitions=16).selectExpr(
+        "if(id % 3 > 0, 10, id % 1000) AS pitcher", *columns
+    )
+
+
+@pytest.mark.usefixtures("nothing_is_broadcast")
+def test_a_candidate_in_most_decisions_is_split(spark, plan_of):
+    history = appearances(spark, {}, SLIDER)
+    thrown = pitchers.profile_by_pitch_type(pitchers.tally(history))
+    faced = batters.profile_by_pitch_type(batters.tally(history))
+    asked = busy_rows(spark, "xxhash64(id) AS decision_id", "20L AS batter")
+    ranked = best_pitcher_choice(asked, thrown, faced)
+    assert ranked.toArrow().num_rows == 120_000
+    assert nodes(plan_of(ranked), r"SortMergeJoin\(skew=true") == 2
+
+
+@pytest.mark.usefixtures("nothing_is_broadcast")
+def test_the_busiest_pitcher_is_split_in_every_join_of_the_next_pitch_model(
+    spark, plan_of, tmp_path
+):
+    contexts = next_pitch.pitch_contexts(pitches(spark, {}, SLIDER))
+    model = next_pitch.fit(contexts, str(tmp_path))
+    usual = {name: F.lit(value) for name, value in contexts.first().asDict().items()}
+    thrown = busy_rows(spark, "xxhash64(id) AS game_pk")
+    thrown = thrown.withColumns({name: usual[name] for name in usual.keys() - thrown.columns})
+    predicted = next_pitch.predict(model, materialize(thrown))
+    assert predicted.toArrow().num_rows == 120_000
+    plan = plan_of(predicted)
+    assert nodes(plan, r"SortMergeJoin\(skew=true") == 1 + len(next_pitch.LIFT_CONTEXTS)
