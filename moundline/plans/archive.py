@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moundline.sources.bucketed import BucketedTable
+from moundline.sources.changes import ChangeTable
 from moundline.sources.schemas import (
     CORE_COLUMNS,
     FEED_COLUMNS,
@@ -34,11 +34,12 @@ class PitchArchive:
     """A stored table with one row per pitch key.
 
     Each row remembers its version, so an older message never replaces a newer one, and batches
-    give the same table in any order and however often they are applied.
+    give the same table in any order and however often they are applied. A merge writes only
+    the pitches that it names.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = BucketedTable(spark, folder, "game_pk")
+        self._table = ChangeTable(spark, folder, PITCH_KEY)
 
     def add_download(self, pitches: DataFrame) -> None:
         """Store downloaded pitches, each once. A pitch that has a message keeps that version."""
@@ -57,7 +58,12 @@ class PitchArchive:
         )
         return self._table.read().select(*PITCH_COLUMNS, "message_id", origin.alias("origin"))
 
+    def compact(self) -> list[str]:
+        """Fold the merges so far into the base, and list the datasets that are no longer read."""
+        return self._table.compact()
+
     def _merge(self, rows: DataFrame, downloaded: bool) -> None:
-        sequence = self._table.merge_count() if downloaded else None
-        versions = conform(rows, FEED_COLUMNS).withColumn("download", F.lit(sequence).cast("int"))
-        self._table.merge(versions, _newest)
+        batch = self._table.last_batch() + 1
+        download = F.lit(batch if downloaded else None).cast("int")
+        versions = conform(rows, FEED_COLUMNS).withColumn("download", download)
+        self._table.append(_newest(self._table.with_stored(versions)), batch)

@@ -1,4 +1,7 @@
-"""Upserts into a Parquet table, by overwriting only the partitions that they touch."""
+"""Bulk upserts into a Parquet table, by overwriting the partitions that they touch.
+
+This suits updates that reach many of the keys. For small and frequent ones, see ``changes``.
+"""
 
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass
@@ -52,15 +55,6 @@ class BucketedTable:
         self._bucket_by = bucket_by
         self._min_buckets = min_buckets
 
-    def merge_count(self) -> int:
-        """How many merges have finished."""
-        state = self._state()
-        return state.merges if state else 0
-
-    def exists(self) -> bool:
-        """Whether a merge has finished."""
-        return self.merge_count() > 0
-
     def has_applied(self, update_id: str) -> bool:
         """Whether the merge of that id has finished."""
         state = self._state()
@@ -73,12 +67,6 @@ class BucketedTable:
         state = self._required_state()
         return self._scan(state, range(len(state.slots)))
 
-    def matching(self, rows: DataFrame, keys: Iterable[str]) -> DataFrame:
-        """The stored rows that share ``keys`` with one of ``rows``; other buckets are not read."""
-        state, keys = self._required_state(), list(keys)
-        stored = self._scan(state, self._rows_per_bucket(state, rows))
-        return stored.join(rows.select(keys).distinct(), keys, "left_semi")
-
     def merge(self, changes: DataFrame, resolve: Resolve, update_id: str | None = None) -> None:
         """Apply ``changes``; with an ``update_id``, just once however often it is offered.
 

@@ -2,7 +2,7 @@
 
 Messages arrive late, twice and out of order, and may correct a pitch from years ago. A watermark
 would drop those, and a state store without one would hold every pitch for ever. So each job
-remembers through its own stored table and reads only the partitions that a batch touches. All
+remembers through its own stored table and writes only the rows that a batch changes. All
 writes are keyed by batch number, which makes it harmless when Spark replays a batch.
 """
 
@@ -25,9 +25,16 @@ from moundline.operators.pitches import (
     with_pitch_flags,
 )
 from moundline.sources import files
-from moundline.sources.bucketed import BucketedTable
-from moundline.sources.schemas import CORE_COLUMNS, FEED_COLUMNS, PITCH_KEY, ddl, empty_frame
-from moundline.sources.scratch import cached
+from moundline.sources.changes import ChangeTable
+from moundline.sources.schemas import (
+    AT_BAT_KEY,
+    CORE_COLUMNS,
+    FEED_COLUMNS,
+    PITCH_KEY,
+    ddl,
+    empty_frame,
+)
+from moundline.sources.scratch import ScratchTables
 from moundline.streaming import runner
 
 
@@ -37,6 +44,7 @@ class FeedJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._tables: list[ChangeTable] = []
 
     @abstractmethod
     def apply(self, messages: DataFrame, batch_id: int) -> None:
@@ -50,6 +58,14 @@ class FeedJob(ABC):
         """Follow a stream of messages from where the last run stopped."""
         return runner.start(feed.writeStream.foreachBatch(self.apply), self.folder, interval)
 
+    def compact(self) -> list[str]:
+        """Fold the batches so far together, and list the datasets that are no longer read."""
+        return [path for table in self._tables for path in table.compact()]
+
+    def _table(self, name: str, key: tuple[str, ...]) -> ChangeTable:
+        self._tables.append(ChangeTable(self.spark, f"{self.folder}/{name}", key))
+        return self._tables[-1]
+
     def _no_messages(self) -> DataFrame:
         return empty_frame(self.spark, FEED_COLUMNS)
 
@@ -98,19 +114,19 @@ class MessageLog(FeedJob):
 class LivePitches(FeedJob):
     """The enriched current version of every pitch.
 
-    A game that receives a message is enriched afresh, which also repairs the previous-pitch
+    An at-bat that receives a message is enriched afresh, which also repairs the previous-pitch
     columns of the pitch after a late or corrected one.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._pitches = BucketedTable(spark, f"{folder}/pitches", "game_pk")
+        self._pitches = self._table("pitches", AT_BAT_KEY)
 
     def apply(self, messages: DataFrame, batch_id: int) -> None:
-        self._pitches.merge(messages, self._enrich_current, str(batch_id))
+        self._pitches.append(self._enrich_current(self._pitches.with_stored(messages)), batch_id)
 
     def read(self) -> DataFrame:
-        if not self._pitches.exists():
+        if self._pitches.last_batch() < 0:
             return self._enrich_current(self._no_messages())
         return self._pitches.read()
 
@@ -128,30 +144,29 @@ class LivePitcherProfiles(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._pitches = BucketedTable(spark, f"{folder}/pitches", "game_pk")
-        self._profiles = BucketedTable(spark, f"{folder}/profiles", "pitcher")
+        self._pitches = self._table("pitches", PITCH_KEY)
+        self._profiles = self._table("profiles", ("pitcher",))
 
     def apply(self, messages: DataFrame, batch_id: int) -> None:
-        update = str(batch_id)
         messages = messages.select("message_id", "sent_at", *CORE_COLUMNS)
-        # The profiles go first: their change is measured against the pitches before this batch.
-        if not self._profiles.has_applied(update):
-            with cached(self._change(messages)) as change:
-                self._profiles.merge(change, self._renew, update)
-        self._pitches.merge(messages, current_versions, update)
+        with ScratchTables(self.spark) as scratch:
+            if self._pitches.last_batch() < 0:
+                after = current_versions(messages)
+                change = self._tally(after)
+            else:
+                before = scratch.store(self._pitches.matching(messages))
+                after = current_versions(before.unionByName(messages))
+                taken_back = pitchers.TOTALS.negate(self._tally(before))
+                change = scratch.store(self._tally(after).unionByName(taken_back))
+            # The profiles go first: their change is measured against the pitches before this batch.
+            self._profiles.append(self._renew(self._profiles.with_stored(change)), batch_id)
+            self._pitches.append(after, batch_id)
 
     def read(self) -> DataFrame:
-        if not self._profiles.exists():
+        if self._profiles.last_batch() < 0:
             return pitchers.profile_by_pitch_type(self._tally(self._no_messages()))
         return pitchers.select_profile(self._profiles.read()).where("total_pitches > 0")
 
-    def _change(self, messages: DataFrame) -> DataFrame:
-        if not self._pitches.exists():
-            return self._tally(current_versions(messages))
-        before = self._pitches.matching(messages, PITCH_KEY)
-        after = current_versions(before.unionByName(messages))
-        return self._tally(after).unionByName(pitchers.TOTALS.negate(self._tally(before)))
-
     @staticmethod
     def _tally(pitches: DataFrame) -> DataFrame:
         return pitchers.tally(plate_appearances(with_pitch_flags(pitches)))
@@ -174,16 +189,17 @@ class HourlyPitchRates(FeedJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._log = MessageLog(spark, folder, {name: FEED_COLUMNS[name] for name in self._INPUTS})
-        self._hours = BucketedTable(spark, f"{folder}/hours", "hour_start")
+        self._hours = self._table("hours", ("hour_start", "pitcher"))
 
     def apply(self, messages: DataFrame, batch_id: int) -> None:
         days_after_game = F.datediff(utc_day("sent_at"), "game_date")
         live = messages.where(F.isnotnull("pitcher") & days_after_game.between(0, 1))
         added = self._tally(self._log.land(live, batch_id))
-        self._hours.merge(added, self._combine, str(batch_id))
+        self._hours.append(self._combine(self._hours.with_stored(added)), batch_id)
 
     def read(self) -> DataFrame:
-        hours = self._hours.read() if self._hours.exists() else self._tally(self._no_messages())
+        started = self._hours.last_batch() >= 0
+        hours = self._hours.read() if started else self._tally(self._no_messages())
         average = "try_divide(speed_sum, speed_count) AS avg_velocity"
         return hours.selectExpr(*self._KEYS, "messages", "whiffs", average, "max_velocity")
 

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from moundline.operators import batters, pitchers
 from moundline.operators.pitches import enrich, plate_appearances, with_pitch_flags
-from moundline.sources import files
+from moundline.sources import changes
 from moundline.sources.schemas import FEED_COLUMNS, REQUEST_COLUMNS, small_frame
 from moundline.streaming import feed
 from moundline.streaming.requests import MatchupFeatures
@@ -100,7 +100,7 @@ def test_profiles_survive_a_stop_between_their_two_tables(spark, tmp_path, monke
     job = feed.LivePitcherProfiles(spark, str(tmp_path))
     job.apply(messages(spark, *ARRIVALS[0]), 0)
     rest = messages(spark, *ARRIVALS[1], *ARRIVALS[2])
-    crash_on_call(monkeypatch, files, "write_json", lambda _, path, __: "pitches/state" in path)
+    crash_on_call(monkeypatch, changes, "write_table", lambda _, path, __: path.endswith("pitches"))
     with pytest.raises(Crash):
         job.apply(rest, 1)
     job.apply(rest, 1)
