@@ -1,8 +1,9 @@
 """Injury risk from workload and loss of speed.
 
-Tracking data records no injuries, so the model learns a stand-in: a pitcher in regular use who
-then does not appear for weeks while the season goes on. Demotions and releases look the same,
-which makes the output a screening aid and not a diagnosis.
+Given the injured list, the model learns whether a stint starts soon after a day's work. Tracking
+data alone records no injuries, so without the list it learns a stand-in: a pitcher in regular use
+who then does not appear for weeks while the regular season goes on. Demotions and releases look
+the same. Either way the output is a screening aid and not a diagnosis.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -55,31 +56,51 @@ def _daily_speed(pitches: DataFrame) -> DataFrame:
     )
 
 
-def pitcher_days(pitches: DataFrame) -> DataFrame:
-    """The risk features of every day a pitcher threw, and whether an absence followed.
-
-    ``sidelined`` is null where it cannot be told: late in a season, or for a pitcher who was not
-    in regular use to begin with.
-    """
-    season_ends = pitches.groupBy(season()).agg(F.max("game_date").alias("last_day"))
+def _with_absences(days: DataFrame, pitches: DataFrame) -> DataFrame:
+    # Most clubs sit the play-offs out, so only the regular season shows who is missing.
+    last_day = F.expr("coalesce(max(game_date) FILTER (WHERE game_type = 'R'), max(game_date))")
+    season_ends = pitches.groupBy(season()).agg(last_day.alias("last_day"))
     last_days = season_ends.agg(F.map_from_entries(F.collect_list(F.struct("*")))).scalar()
-    load_ratio = f"(pitches_7d / {ACUTE_DAYS}) / (pitches_28d / {CHRONIC_DAYS})"
     observable = (F.col("days_since_last") <= ABSENCE_DAYS) & (
         F.datediff(last_days[F.col("season")], "game_date") >= ABSENCE_DAYS
     )
     days_to_next = F.datediff(F.lead("game_date").over(career()), "game_date")
-    absent = F.coalesce(days_to_next > ABSENCE_DAYS, F.lit(True))
-    return (
-        with_trailing_load(_daily_speed(pitches))
-        .withColumns({"season": season(), "load_ratio": F.expr(load_ratio), "absent": absent})
-        .withColumn("sidelined", F.when(observable, F.col("absent")))
-        .select(*_DAY, "season", *RISK_FEATURES, "sidelined")
+    absent = days.withColumn("absent", F.coalesce(days_to_next > ABSENCE_DAYS, F.lit(True)))
+    return absent.withColumn("sidelined", F.when(observable, F.col("absent")))
+
+
+def _with_stints(days: DataFrame, stints: DataFrame) -> DataFrame:
+    sound = stints.where("first_day <= coalesce(last_day, first_day)")
+    # The calendar bounds the number of days on which a player's stints can start.
+    starts = sound.groupBy(F.col("player_id").alias("pitcher")).agg(
+        F.collect_set("first_day").alias("starts")
+    )
+    listed = F.exists("starts", lambda day: F.datediff(day, "game_date").between(1, ABSENCE_DAYS))
+    observable = F.datediff(sound.agg(F.max("first_day")).scalar(), "game_date") >= ABSENCE_DAYS
+    label = F.when(observable, listed.eqNullSafe(True))
+    return days.join(starts, "pitcher", "left").withColumn("sidelined", label)
+
+
+def pitcher_days(pitches: DataFrame, stints: DataFrame | None = None) -> DataFrame:
+    """The risk features of every day a pitcher threw, and whether they were ``sidelined`` next.
+
+    That is null where it cannot be told. With ``stints``, those are the last weeks of the list.
+    Without, they are the last weeks of the regular season, the play-offs, and the days of a
+    pitcher who was not in regular use to begin with.
+    """
+    load_ratio = f"(pitches_7d / {ACUTE_DAYS}) / (pitches_28d / {CHRONIC_DAYS})"
+    days = with_trailing_load(_daily_speed(pitches)).withColumns(
+        {"season": season(), "load_ratio": F.expr(load_ratio)}
     )
+    labelled = _with_absences(days, pitches) if stints is None else _with_stints(days, stints)
+    return labelled.select(*_DAY, "season", *RISK_FEATURES, "sidelined")
 
 
-def injury_risk(pitches: DataFrame, model_folder: str) -> DataFrame:
+def injury_risk(
+    pitches: DataFrame, model_folder: str, stints: DataFrame | None = None
+) -> DataFrame:
     """Each pitcher's chance of being sidelined after each day of the latest season."""
-    training, latest = split_latest_season(pitcher_days(pitches))
+    training, latest = split_latest_season(pitcher_days(pitches, stints))
     labelled = SeasonSplit(training.where("sidelined IS NOT NULL"), latest)
     scored = RISK_MODEL.fit_and_score(labelled, model_folder)
     return scored.drop("season").withColumnRenamed("p_sidelined", "injury_risk")
