@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moundline.models.features import at_bat_features
 from moundline.operators import analyses, matchups, quality
-from moundline.operators.pitches import PROFILED_EVENTS, plate_appearances, with_game_day
+from moundline.operators.pitches import PROFILED_EVENTS, with_game_day
 from moundline.plans import evaluation, ingest, profiles, report, validation
 from moundline.plans.archive import PitchArchive
 from moundline.plans.build import Build
+from moundline.plans.modelling import ModelFolder
 from moundline.plans.refresh import BatterProfileStore
 from moundline.plans.retraining import ModelVersions
 from moundline.queries.catalog import all_queries
@@ -31,7 +32,12 @@ FEED_JOBS = {
     "hourly": feed.HourlyPitchRates,
 }
 
-_CHOICES = {"feed_job": FEED_JOBS, "query_name": all_queries()}
+_SEASONS = tuple(window.label for window in ingest.SEASON_WINDOWS)
+_CHOICES = {
+    "feed_job": FEED_JOBS,
+    "table": {"archive": PitchArchive, **FEED_JOBS},
+    "query_name": all_queries(),
+}
 _COMMANDS: dict[str, Callable[..., DataFrame]] = {}
 
 
@@ -44,6 +50,10 @@ def _pitches(spark: SparkSession, path: str) -> DataFrame:
     return with_game_day(raw.read_dataset(spark, path))
 
 
+def _windows(labels: Sequence[str]) -> list[ingest.DateRange]:
+    return [ingest.DateRange.from_label(label) for label in labels]
+
+
 @_command
 def _ingest(spark: SparkSession, source: str, start: str, end: str, raw_folder: str) -> DataFrame:
     """Store the pitches from one day to another as a raw dataset."""
@@ -53,9 +63,13 @@ def _ingest(spark: SparkSession, source: str, start: str, end: str, raw_folder:
 
 
 @_command
-def _backfill(spark: SparkSession, source: str, raw_folder: str) -> DataFrame:
-    """Store one raw dataset for each season window."""
-    return ingest.backfill_seasons(_pitches(spark, source), raw_folder)
+def _backfill(
+    spark: SparkSession, source: str, raw_folder: str, windows: Sequence[str] = _SEASONS
+) -> DataFrame:
+    """Store one raw dataset for each season window, given like 2025-03-01_2025-10-30."""
+    pitches, spans = _pitches(spark, source), _windows(windows)
+    ingest.report_left_out(pitches, spans)
+    return ingest.backfill_seasons(pitches, raw_folder, spans)
 
 
 @_command
@@ -102,9 +116,8 @@ def _pitchers(spark: SparkSession, raw_folder: str, processed_folder: str) -> Da
 @_command
 def _batters(spark: SparkSession, players: str, processed_folder: str) -> DataFrame:
     """Build the three batter tables from the stored pitch-level table."""
-    rows = plate_appearances(load_table(spark, processed_folder, processed.PITCH_LEVEL))
     register = raw.read_dataset(spark, players)
-    return profiles.pitch_totals(profiles.write_batter_tables(rows, register, processed_folder))
+    return profiles.pitch_totals(profiles.batter_profiles_job(register, processed_folder))
 
 
 @_command
@@ -116,9 +129,11 @@ def _build(
     processed_folder: str,
     downloads: Sequence[str] = (),
     events: Sequence[str] = PROFILED_EVENTS,
+    windows: Sequence[str] = _SEASONS,
 ) -> DataFrame:
     """Fill the raw folder and build all six tables, skipping stages that are up to date."""
-    return Build(spark, source, players, raw_folder, processed_folder, downloads, events).run()
+    paths = source, players, raw_folder, processed_folder, downloads
+    return Build(spark, *paths, events=events, windows=_windows(windows)).run()
 
 
 @_command
@@ -163,6 +178,13 @@ def _upsert(
     return archive.read().groupBy("origin").count()
 
 
+@_command
+def _compact(spark: SparkSession, table: str, folder: str) -> DataFrame:
+    """Fold a live table's batches together, and list the datasets that may then be removed."""
+    superseded = _CHOICES["table"][table](spark, folder).compact()
+    return small_frame(spark, zip(superseded), {"superseded": "string"})
+
+
 @_command
 def _refresh(spark: SparkSession, download: str, players: str, folder: str) -> DataFrame:
     """Add a download to the stored batter profiles, unless one of that name is in them."""
@@ -175,11 +197,29 @@ def _refresh(spark: SparkSession, download: str, players: str, folder: str) -> D
 def _evaluate(spark: SparkSession, source: str, folder: str) -> DataFrame:
     """Train the outcome and contact models, and store their scores, metrics and importances."""
     pitches = _pitches(spark, source)
-    evaluation.importance_report(at_bat_features(pitches), folder)
     evaluation.regression_report(pitches, folder)
     return evaluation.classification_report(pitches, folder)
 
 
+@_command
+def _train(spark: SparkSession, source: str, model_folder: str) -> DataFrame:
+    """Keep the feature tables, the at-bat and contact models and their reports in a folder."""
+    return ModelFolder(spark, model_folder).train(_pitches(spark, source))
+
+
+@_command
+def _predict(spark: SparkSession, model_folder: str, download: str, folder: str) -> DataFrame:
+    """Score a download with the kept models, and store the predictions under its name."""
+    table, name = raw.read_dataset(spark, download), raw.dataset_name(download)
+    return ModelFolder(spark, model_folder).score_download(table, name, folder)
+
+
+@_command
+def _what_if(spark: SparkSession, model_folder: str, requests: str) -> DataFrame:
+    """Rank the pitches that each request's pitcher could throw, with the kept contact models."""
+    return ModelFolder(spark, model_folder).what_if(raw.read_dataset(spark, requests))
+
+
 @_command
 def _retrain(spark: SparkSession, source: str, folder: str) -> DataFrame:
     """Train the strikeout model for each season that has no version yet."""

@@ -1,5 +1,6 @@
 """Models of how hard a ball in play is hit."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,11 +12,12 @@ from moundline.models.features import (
     PITCHER_CONTACT_FEATURES,
     History,
     contact_features,
+    season_totals,
 )
 from moundline.models.training import TreeModel, gradient_boosting, split_latest_season
-from moundline.session import run_concurrently
+from moundline.operators.pitches import seasons_of
 from moundline.sources.schemas import PITCH_KEY
-from moundline.sources.scratch import materialize
+from moundline.sources.scratch import ScratchTables, materialize_all
 
 _EXIT_VELOCITY = {"predicted_launch_speed": "launch_speed"}
 _HARD_CONTACT = {"p_hard_contact": HARD_CONTACT}
@@ -32,16 +34,23 @@ def contact_predictions(model: TreeModel, features: DataFrame, model_folder: str
 
 
 def pitch_choice_what_if(pitches: DataFrame, requests: DataFrame, model_folder: str) -> DataFrame:
+    """Train and save the contact model on all the pitches, and rank each request's choices."""
+    totals = materialize_all(*season_totals(pitches))
+    balls = contact_features(pitches, history=History(*totals, seasons_of(pitches)))
+    with ScratchTables(pitches.sparkSession) as scratch:
+        fitted = CONTACT_MODEL.fit(scratch.store(balls), model_folder)
+    return rank_pitch_choices(fitted, History(*totals), requests)
+
+
+def rank_pitch_choices(
+    fitted: PipelineModel | None, history: History, requests: DataFrame
+) -> DataFrame:
     """For each request, the contact to expect from every pitch in the arsenal, softest first.
 
     Each pitch is assumed to have the pitcher's average speed, spin, movement and location.
     """
     typical = [*PITCHER_CONTACT_FEATURES, *(f"{name}_mean AS {name}" for name in PITCH_MEASURES)]
-    fitted, profiles = run_concurrently(
-        pitches.sparkSession,
-        lambda: CONTACT_MODEL.fit(materialize(contact_features(pitches)), model_folder),
-        lambda: History(pitches, per_season=False).by_pitch_type(typical, BATTER_CONTACT_FEATURES),
-    )
+    profiles = history.by_pitch_type(typical, BATTER_CONTACT_FEATURES)
     options = (
         requests.withColumnRenamed("pitch_type", "requested_type")
         .join(profiles.pitching, "pitcher")

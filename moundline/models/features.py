@@ -78,18 +78,31 @@ BATTER_TYPE_FEATURES = {
 PITCH_TYPE_FEATURES = ("pitch_type", *PITCHER_TYPE_FEATURES, *BATTER_TYPE_FEATURES)
 
 
+def season_totals(pitches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pitchers' and the batters' totals for each season."""
+    appearances = plate_appearances(with_pitch_flags(pitches)).withColumn("season", season())
+    return pitchers.tally(appearances, ["season"]), batters.tally(appearances, ["season"])
+
+
 class History:
-    """Player profiles for models: as of the start of each season, or over all the pitches."""
-
-    def __init__(self, pitches: DataFrame, per_season: bool = True):
-        self._by = ["season"] if per_season else []
-        appearances = plate_appearances(with_pitch_flags(pitches)).withColumn("season", season())
-        self._pitcher_totals = pitchers.tally(appearances, self._by)
-        self._batter_totals = batters.tally(appearances, self._by)
-        if per_season:
-            seasons = seasons_of(pitches)
-            self._pitcher_totals = pitchers.TOTALS.before_each_season(self._pitcher_totals, seasons)
-            self._batter_totals = batters.TOTALS.before_each_season(self._batter_totals, seasons)
+    """Player profiles from ``season_totals``: before each of ``seasons``, or over all seasons."""
+
+    def __init__(
+        self, pitching: DataFrame, batting: DataFrame, seasons: Sequence[int] | None = None
+    ):
+        if seasons is None:
+            self._by = []
+            self._pitcher_totals = pitchers.TOTALS.combine(pitching)
+            self._batter_totals = batters.TOTALS.combine(batting)
+        else:
+            self._by = ["season"]
+            self._pitcher_totals = pitchers.TOTALS.before_each_season(pitching, seasons)
+            self._batter_totals = batters.TOTALS.before_each_season(batting, seasons)
+
+    @classmethod
+    def of(cls, pitches: DataFrame, per_season: bool = True) -> "History":
+        """The profiles that these pitches give."""
+        return cls(*season_totals(pitches), seasons_of(pitches) if per_season else None)
 
     def overall(self) -> Lookups:
         """The summary figures among the at-bat features."""
@@ -136,25 +149,27 @@ def finished_at_bats(pitches: DataFrame) -> DataFrame:
 
 
 def at_bat_features(
-    pitches: DataFrame, also: Sequence[str] = (), overall: Lookups | None = None
+    pitches: DataFrame, also: Sequence[str] = (), history: History | None = None
 ) -> DataFrame:
     """One row per result: both players' profiles, their interactions, situation and outcome.
 
-    ``also`` names further pitch columns to carry along; they are not features. Pass
-    ``overall`` if the players' ``History`` has been looked up already.
+    ``also`` names further pitch columns to carry along; they are not features. Profiles come
+    from ``history``, which by default is that of the same pitches.
     """
-    overall = overall or History(pitches).overall()
+    history = history or History.of(pitches)
     results = distinct_pitches(
         finished_at_bats(pitches),
         season(), "pitcher", "batter", "inning", *also,
         F.expr("stand = p_throws AS same_hand"),
         *named(flags.base_state() | flags.outcome_flags()),
     )
-    joined = overall.attach(results).withColumns(interactions())
+    joined = history.overall().attach(results).withColumns(interactions())
     return joined.selectExpr(*ROW_KEYS, *AT_BAT_FEATURES, *OUTCOME_LABELS, *also)
 
 
-def contact_features(pitches: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+def contact_features(
+    pitches: DataFrame, also: Sequence[str] = (), history: History | None = None
+) -> DataFrame:
     """One row per measured ball in play: the pitch, both profiles for it, and the exit speed."""
     in_play = pitches.where(F.col("description").startswith("hit_into_play")).dropna(
         subset=["pitcher", "batter", "pitch_type", "launch_speed"]
@@ -164,6 +179,7 @@ def contact_features(pitches: DataFrame, also: Sequence[str] = ()) -> DataFrame:
         season(), "pitcher", "batter", "pitch_type", "balls", "strikes",
         *PITCH_MEASURES, "launch_speed", *also,
     )
-    profiles = History(pitches).by_pitch_type(PITCHER_CONTACT_FEATURES, BATTER_CONTACT_FEATURES)
+    history = history or History.of(pitches)
+    profiles = history.by_pitch_type(PITCHER_CONTACT_FEATURES, BATTER_CONTACT_FEATURES)
     labelled = profiles.attach(balls).withColumn(HARD_CONTACT, flags.contact_flags()[HARD_CONTACT])
     return labelled.selectExpr(*ROW_KEYS, *CONTACT_FEATURES, "launch_speed", HARD_CONTACT, *also)

@@ -103,11 +103,9 @@ def joint_outcome_probabilities(features: DataFrame, model_folder: str) -> DataF
 
 def _with_final_pitch(pitches: DataFrame) -> tuple[DataFrame, Lookups]:
     """At-bat features with the last pitch's type, and the players' tendencies per type."""
-    history = History(pitches)
-    overall, tendencies = run_concurrently(
-        pitches.sparkSession, history.overall, history.strikeout_tendencies
-    )
-    return at_bat_features(pitches, ["pitch_type"], overall), tendencies
+    history = History.of(pitches)
+    features = partial(at_bat_features, pitches, ["pitch_type"], history)
+    return tuple(run_concurrently(pitches.sparkSession, features, history.strikeout_tendencies))
 
 
 def blended_strikeout_probabilities(pitches: DataFrame) -> DataFrame:

@@ -49,8 +49,12 @@ class SeasonSplit(NamedTuple):
 
 
 def split_latest_season(rows: DataFrame) -> SeasonSplit:
-    """Compute a feature table once, and hold its latest season out."""
-    rows = materialize(rows)
+    """Compute a feature table once, in folders by season, and hold its latest season out."""
+    return hold_out_latest_season(materialize(rows, partition_by=["season"]))
+
+
+def hold_out_latest_season(rows: DataFrame) -> SeasonSplit:
+    """Split a stored feature table."""
     latest = F.lit(rows.agg(F.max("season")).first()[0])
     return SeasonSplit(rows.where(F.col("season") < latest), rows.where(F.col("season") == latest))
 

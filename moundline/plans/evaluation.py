@@ -3,7 +3,8 @@
 from collections import Counter, defaultdict
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moundline.models import explain, metrics
@@ -32,11 +33,18 @@ _FOLD_COLUMNS = {
 
 
 def classification_report(pitches: DataFrame, folder: str) -> DataFrame:
-    """Compare both kinds of ensemble on each outcome, in the test period and the hold-out month."""
+    """Compare both kinds of ensemble on each outcome, in the test period and the hold-out month.
+
+    The forests' ``feature_importance`` is stored too, which saves fitting them again.
+    """
     split = split_latest_season(at_bat_features(pitches, also=["game_date"]))
 
     def score(name: str) -> DataFrame:
-        scored = metrics.with_split(CONTENDERS[name].fit_and_score(split), split.latest)
+        model = CONTENDERS[name]
+        fitted = model.fit(split.training)
+        if model is OUTCOME_MODEL:
+            _store_importance(pitches.sparkSession, fitted, folder)
+        scored = metrics.with_split(model.score(fitted, split.latest), split.latest)
         return metrics.by_target(scored, *PITCH_KEY, f"'{name}' AS model", "split")
 
     scored = union_all(map_concurrently(pitches.sparkSession, score, CONTENDERS))
@@ -61,7 +69,11 @@ def regression_report(pitches: DataFrame, folder: str) -> DataFrame:
 def importance_report(features: DataFrame, folder: str) -> DataFrame:
     """Rank the features of the hit, strikeout and walk models."""
     fitted = OUTCOME_MODEL.fit(split_latest_season(features).training)
-    ranked = explain.feature_importance(features.sparkSession, OUTCOME_MODEL, fitted)
+    return _store_importance(features.sparkSession, fitted, folder)
+
+
+def _store_importance(spark: SparkSession, fitted: PipelineModel | None, folder: str) -> DataFrame:
+    ranked = explain.feature_importance(spark, OUTCOME_MODEL, fitted)
     return write_table(ranked, folder, "feature_importance")
 
 

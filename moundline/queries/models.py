@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from moundline.models import contact, explain, features, injury, metrics, next_pitch, outcomes
 from moundline.models.training import split_latest_season
 from moundline.plans import evaluation
+from moundline.plans.modelling import SCORING_MODELS, ModelFolder
 from moundline.plans.retraining import ModelVersions
 from moundline.queries.inputs import Inputs, stored
 from moundline.sources.scratch import scratch_folder
@@ -82,6 +83,25 @@ def injury_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return injury.injury_risk(Inputs(spark, data_dir).pitches, scratch_folder(spark))
 
 
+def injured_list_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pitcher's risk of going on the injured list after each day of the latest season."""
+    data = Inputs(spark, data_dir)
+    return injury.injury_risk(data.pitches, scratch_folder(spark), data.table("injury_stints"))
+
+
+def model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the feature tables, the at-bat and contact models and their reports in one folder."""
+    return ModelFolder(spark, scratch_folder(spark)).train(Inputs(spark, data_dir).pitches)
+
+
+def score_new_download(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the boosted models from the archive, then score the latest download with them."""
+    data, folder = Inputs(spark, data_dir), scratch_folder(spark)
+    kept = ModelFolder(spark, f"{folder}/models")
+    kept.train(data.pitches, SCORING_MODELS)
+    return kept.score_download(data.table("pitches_recent"), "pitches_recent", f"{folder}/scores")
+
+
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random forest against gradient boosting on hits, strikeouts and walks."""
     return evaluation.classification_report(Inputs(spark, data_dir).pitches, scratch_folder(spark))

@@ -76,7 +76,7 @@ class OutcomeScoring(RequestJob):
         fitted, *_ = run_concurrently(
             self.spark,
             lambda: OUTCOME_MODEL.fit(materialize(at_bat_features(pitches)), self.folder),
-            lambda: self._store("profiles", History(pitches, per_season=False).overall()),
+            lambda: self._store("profiles", History.of(pitches, per_season=False).overall()),
             lambda: self._store("hands", usual_hands(pitches)),
         )
         files.write_json(self.spark, f"{self.folder}/prepared.json", {"trained": bool(fitted)})

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from moundline.cli import main
 from moundline.plans import ingest
 from moundline.plans.ingest import DateRange
 from moundline.sources import raw
@@ -52,6 +53,28 @@ def test_an_empty_range_makes_the_folder_but_no_dataset(spark, source, folder):
     assert raw.discover(spark, folder) == []
 
 
+def test_a_range_that_has_become_empty_keeps_no_dataset(spark, source, folder):
+    ingest.backfill_seasons(source, folder, [APRIL, MAY])
+    may = data_files(MAY.path(folder))
+    assert ingest.ingest_date_range(source.where("month(game_date) = 5"), APRIL, folder).isEmpty()
+    assert stored_counts(spark, folder) == {f"dates={MAY.label}": 2}
+    assert data_files(MAY.path(folder)) == may
+    summary = ingest.backfill_seasons(source.limit(0), folder, [APRIL, MAY])
+    assert rows_of(summary, "row_count") == [(0,), (0,)] and stored_counts(spark, folder) == {}
+    assert ingest.store_ranges(source, [APRIL], folder) == {APRIL: 4}
+    assert stored_counts(spark, folder) == {f"dates={APRIL.label}": 4}
+
+
+def test_the_backfill_command_takes_windows_and_warns_of_the_rest(spark, source, tmp_path, caplog):
+    source.write.parquet(f"{tmp_path}/source")
+    command = ["backfill", f"{tmp_path}/source", f"{tmp_path}/raw", "--windows"]
+    main([*command, MAY.label])
+    assert stored_counts(spark, f"{tmp_path}/raw") == {f"dates={MAY.label}": 2}
+    assert "8 rows of the source lie in no window" in caplog.text
+    with pytest.raises(ValueError, match="not a range"):
+        main([*command, "2024-05-01"])
+
+
 def test_a_reversed_range_is_refused():
     with pytest.raises(ValueError, match="after its end"):
         DateRange.parse("2024-05-02", "2024-05-01")

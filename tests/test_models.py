@@ -1,6 +1,7 @@
 """Held-out accuracy and freedom from leakage, on a made-up league with planted effects."""
 
 import math
+import shutil
 from datetime import date
 
 import numpy as np
@@ -8,11 +9,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from moundline.cli import main
 from moundline.models import contact, injury, metrics, next_pitch, outcomes
 from moundline.models.features import AT_BAT_FEATURES, at_bat_features, contact_features
+from moundline.models.training import TreeModel
 from moundline.plans import evaluation
+from moundline.plans.modelling import SCORING_MODELS, MissingModelError, ModelFolder
 from moundline.plans.retraining import ModelVersions
-from moundline.sources.schemas import PITCH_KEY, REQUEST_COLUMNS
+from moundline.sources.schemas import PITCH_KEY, REQUEST_COLUMNS, small_frame
 from moundline.sources.scratch import materialize
 from moundline.sources.tables import load_table
 from moundline.streaming.requests import OutcomeScoring
@@ -240,6 +244,88 @@ def test_a_drop_in_speed_raises_the_risk_of_an_absence(spark, model_folder):
     assert roc_auc(known.sidelined, known.injury_risk) > 0.8
 
 
+def outings(spark, *days, **change):
+    return pitches(spark, *({"game_date": date(2024, *day), **change} for day in days))
+
+
+def test_a_pitcher_whose_club_misses_the_play_offs_is_not_sidelined(spark):
+    regular = outings(spark, (7, 1), (7, 5), (9, 1), (9, 5), (9, 20), (9, 28), game_type="R")
+    play_offs = outings(spark, (10, 28), pitcher=11, game_pk=2, game_type="P")
+    days = injury.pitcher_days(regular.union(play_offs)).where("pitcher = 10")
+    labels = [label for _, label in rows_of(days, "game_date", "sidelined")]
+    assert labels == [None, True, None, False, None, None]
+
+
+def test_only_a_sound_stint_that_starts_within_three_weeks_is_an_injury(spark):
+    stints = [
+        *[(10, date(2024, 6, 22), None)] * 2,
+        (10, date(2024, 8, 3), date(2024, 8, 1)),
+        (10, None, None),
+        (None, date(2024, 9, 1), None),
+    ]
+    layout = {"player_id": "bigint", "first_day": "date", "last_day": "date"}
+    thrown = outings(spark, (5, 31), (6, 1), (6, 22), (8, 1), (8, 20))
+    days = injury.pitcher_days(thrown, small_frame(spark, stints, layout))
+    labels = [label for _, label in rows_of(days, "game_date", "sidelined")]
+    assert labels == [False, True, False, False, None]
+
+
+@pytest.fixture(scope="module")
+def kept(league, tmp_path_factory):
+    root = tmp_path_factory.mktemp("kept")
+    league.write.parquet(f"{root}/source")
+    main(["train", f"{root}/source", f"{root}/models", "--output", f"{root}/report"])
+    return root
+
+
+def test_the_training_job_reports_on_the_models_it_keeps(spark, kept):
+    report = load_table(spark, f"{kept}/models", "metrics").toArrow().to_pandas()
+    report = report.set_index(["target", "model"])
+    assert len(report) == 8 and (report.rmse < report.baseline_rmse).all()
+    assert report.roc_auc.count() == 7 and report.roc_auc.min() > 0.6
+    walks = complete(load_table(spark, f"{kept}/models/at_bat_boosting", "scores"))
+    walks = walks[walks.target == "walk"]
+    assert report.loc["walk", "gradient_boosting"].drop("baseline_rmse").tolist() == pytest.approx(
+        [
+            3 * AT_BATS_PER_SEASON,
+            SCORED_AT_BATS,
+            walks.actual.mean(),
+            walks.prediction.mean(),
+            np.sqrt(((walks.actual - walks.prediction) ** 2).mean()),
+            roc_auc(walks.actual, walks.prediction),
+        ],
+        rel=1e-4,
+    )
+    importance = load_table(spark, f"{kept}/models", "feature_importance")
+    assert set(rows_of(importance, "target", "model")) == set(report.index)
+
+
+def test_kept_models_score_without_training_as_they_did_when_trained(
+    spark, league, kept, tmp_path, monkeypatch
+):
+    monkeypatch.delattr(TreeModel, "fit")
+    league.where("game_date = '2024-06-01'").write.parquet(f"{tmp_path}/june")
+    main(["predict", f"{kept}/models", f"{tmp_path}/june", f"{tmp_path}/scores"])
+    found = rows_of(load_table(spark, f"{tmp_path}/scores", "june"))
+    earlier = [load_table(spark, f"{kept}/models/{name}", "scores") for name in SCORING_MODELS]
+    assert len({row[3] for row in found}) == 5
+    assert set(found) < set(rows_of(earlier[0].union(earlier[1])))
+
+    requests(spark, {"pitcher": 1, "batter": 2}).write.parquet(f"{tmp_path}/asked")
+    main(["what-if", f"{kept}/models", f"{tmp_path}/asked", "--output", f"{tmp_path}/answer"])
+    assert sorted(complete(spark.read.parquet(f"{tmp_path}/answer")).pitch_type) == ["FF", "SL"]
+
+
+def test_retraining_on_one_season_leaves_no_old_model_in_use(spark, league, kept, tmp_path):
+    folder, latest = tmp_path / "models", league.where("year(game_date) = 2024")
+    models = ModelFolder(spark, str(folder))
+    with pytest.raises(MissingModelError, match="at_bat_boosting"):
+        models.score_download(latest, "latest", str(tmp_path))
+    shutil.copytree(kept / "models", folder)
+    assert models.train(latest).isEmpty()
+    assert models.score_download(latest, "latest", str(tmp_path)).isEmpty()
+
+
 def test_the_classification_report_describes_its_stored_scores(spark, league, tmp_path):
     report = evaluation.classification_report(league, str(tmp_path))
     stored = complete(load_table(spark, str(tmp_path), "scored_at_bats"))
