@@ -40,14 +40,14 @@ CASES = [
     (GNU.format("General", "2"), ["GPL-2.0-or-later"], "copyleft"),
     (GNU.format("Lesser General", "2.1"), ["LGPL-2.1-or-later"], "copyleft"),
     (GNU.format("Affero General", "3"), ["AGPL-3.0-or-later"], "copyleft"),
-    ("It is licenced under the GNU General Public Licence, version 3.", ["GPL-3.0-only"], "copyleft"),
+    ("Licenced under the GNU General Public Licence, version 3.", ["GPL-3.0-only"], "copyleft"),
     ("Released under GPLv2.", ["GPL-2.0-only"], "copyleft"),
     ("Released under the GPL.", ["LicenseRef-GPL"], "copyleft"),
     ("// SPDX-License-Identifier: MIT OR Apache-2.0", ["MIT", "Apache-2.0"], "permissive"),
     ("It is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "copyleft"),
     ("Licensed under CC BY-NC-SA 4.0.", ["CC-BY-NC-SA-4.0"], "non-commercial"),
     ("Available under a Creative Commons Attribution 3.0 licence.", ["CC-BY-3.0"], "permissive"),
-    ("License: CC0. Released under CC BY-ND.", ["CC0-1.0", "LicenseRef-CC-BY-ND"], "no-derivatives"),
+    ("License: CC0. License: CC BY-ND.", ["CC0-1.0", "LicenseRef-CC-BY-ND"], "no-derivatives"),
     ("© 2021 Example. ALL RIGHTS RESERVED", ["LicenseRef-All-Rights-Reserved"], "proprietary"),
     ("Licensed under the Example Community License.", ["LicenseRef-Unknown"], "unknown"),
     ("This file is not licensed under the MIT License.", [], "none"),

@@ -60,7 +60,9 @@ def test_the_surge_level_decides_on_a_weaker_part():
     assert LineBlocks(surge_share=0.4).extract(page) == "a" * 100 + "\n" + "b" * 40
 
 
-@pytest.mark.parametrize("piece", ["<", "<a ", '<a b="', "<div>x", "<!--", "</b>", "&#9", "9", "<p>"])
+@pytest.mark.parametrize(
+    "piece", ["<", "<a ", '<a b="', "<div>x", "<!--", "</b>", "&#9", "9", "<p>"]
+)
 def test_hostile_pages_take_linear_time(piece):
     started = time.process_time()
     extract("&#" + piece * 100_000)

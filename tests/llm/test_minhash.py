@@ -89,7 +89,8 @@ def test_signatures_grow_as_the_threshold_falls():
 
 def test_repeated_and_missing_ids_and_clashing_columns(spark):
     one, other = " ".join(words(1, 40)), " ".join(words(2, 40))
-    rows = [(1, one), (1, one), (2, one + " more"), (3, "short"), (3, other), (None, one), (4, None)]
+    rows = [(1, one), (1, one), (2, one + " more"), (3, "short"), (3, other)]
+    rows += [(None, one), (4, None)]
     corpus = with_clashing_columns(documents(spark, rows))
     assert rows_of(near_duplicate_groups(corpus)) == [
         (1, 36, 1, True, 2),

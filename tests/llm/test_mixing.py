@@ -36,8 +36,9 @@ def test_sources_reach_their_targets_with_poisson_counts(corpus):
     shares = Counter(row.source for row in mixed)
     assert shares == pytest.approx({"web": 4000, "books": 3000, None: 1000}, rel=0.08)
     repeats = Counter(row.doc_id for row in mixed if row.source == "books")
+    frequencies = Counter(repeats.values())
     for count in range(1, 7):
-        assert list(repeats.values()).count(count) == pytest.approx(1000 * poisson(3, count), abs=40)
+        assert frequencies[count] == pytest.approx(1000 * poisson(3, count), abs=40)
     assert len({(row.doc_id, row.copy) for row in mixed}) == len(mixed)
     assert sum(row.source == "web" for row in mixed[:800]) == pytest.approx(400, abs=60)
 

@@ -44,8 +44,8 @@ def test_each_kind_is_found(text, kind, written):
 
 
 def test_ordinary_numbers_and_capitals_are_not_personal_data():
-    text = "On 2024-05-01 at 12:30:45, New York sold 1234567890123 of v1.2.3.4.5; the token: expired."
-    assert mentions(text) == []
+    text = "On 2024-05-01 at 12:30:45, New York sold 1234567890123 of v1.2.3.4.5."
+    assert mentions(text) == mentions("The token: expired.") == []
 
 
 def test_surrogates_keep_their_kind_format_and_surroundings(spark):

@@ -17,7 +17,7 @@ def assert_even_and_gapless(places, shards):
     counts = Counter(shard for shard, _ in places)
     sizes = [counts[shard] for shard in range(shards)]
     assert max(sizes) - min(sizes) <= 1
-    assert sorted(places) == [(shard, slot) for shard in range(shards) for slot in range(sizes[shard])]
+    assert sorted(places) == [(at, slot) for at, size in enumerate(sizes) for slot in range(size)]
 
 
 def test_fisher_yates_gives_every_order_equally_often():
