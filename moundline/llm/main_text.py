@@ -4,12 +4,13 @@ Stripped of markup, a page is a column of lines: long and close together in the
 far apart elsewhere. The lengths of the lines are summed over a sliding window. The article starts
 where that sum surges from zero to a high level, and ends where it dives to zero again.
 
-Many pages come without line breaks, so the empty lines are not taken from the source. Two blocks
-are as many lines apart as there are layout containers to leave and to enter between them.
+Many pages come without line breaks, so the empty lines are not taken from the source. Blocks are
+adjacent within a layout container, and far apart if they lie in unrelated ones.
 """
 
+import re
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,65 +18,120 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moundline.llm.frames import with_fields
-from moundline.llm.markup import Line, text_lines
+from moundline.llm.markup import Element, Line, text_lines
 from moundline.llm.words import map_texts
 
+# So many lines of links in a row are a menu.
+MENU_LINES = 3
+# A headline with a byline or a lead can stand apart from the body.
+TITLE_LINES = 3
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ )?((reader )?comments|kommentare|commentaires|comentarios)( \(\d+\))?:?", re.IGNORECASE
+)
+
+
+@dataclass(frozen=True)
+class _Stretch:
+    """The lines from a surge to the next dive, and the highest sum of a window among them."""
+
+    lines: list[Line]
+    peak: int
+
+    @property
+    def container(self) -> Element:
+        return max(self.lines, key=lambda line: len(line.text)).element.container
+
+
+def _alike(one: Element, other: Element) -> bool:
+    return one.parent is other.parent and (one.tag, one.classes) == (other.tag, other.classes)
+
 
 @dataclass(frozen=True)
 class LineBlocks:
-    """The shape of an article in the distribution.
+    """The shape of an article in the distribution of sums over ``window`` lines.
 
-    A rise is a surge if it reaches ``surge_share`` of the highest sum over ``window`` lines. A line
+    The article is the stretch under the headline, or else the one with the highest peak. A stretch
+    in a container like its own continues it if it surges to ``surge_share`` of that peak. A line
     with more than ``link_share`` of its text in links counts as empty.
     """
 
-    window: int = 2
-    surge_share: float = 0.5
+    window: int = 5
+    surge_share: float = 0.3
     link_share: float = 0.5
 
+    def _is_link(self, line: Line) -> bool:
+        return line.linked > self.link_share * len(line.text)
+
     def _length(self, line: Line) -> int:
-        return 0 if line.linked > self.link_share * len(line.text) else len(line.text)
+        # Links inside an article weigh next to nothing, but they belong to it.
+        return int(line.element.article is not None) if self._is_link(line) else len(line.text)
+
+    def _without_menus(self, lines: list[Line]) -> list[Line]:
+        """A menu outside any container stays, as the empty lines that part the page."""
+        runs = ((links, list(run)) for links, run in groupby(lines, self._is_link))
+        return [
+            line
+            for links, run in runs
+            for line in run
+            if not (links and len(run) >= MENU_LINES and line.element.depth)
+        ]
 
     def _gap(self, above: Line, below: Line) -> int:
-        """The empty lines between two blocks, counted up to the width of the window."""
+        """The empty lines between two blocks; a whole window of them makes the sums dive."""
         one, other = above.element, below.element
-        if one.article or other.article:
-            return 0 if one.article is other.article else self.window
-        # Neighbours of one class, or that hold bare text, are the paragraphs of one text.
+        if _COMMENTS_HEADING.fullmatch(below.text) or one.article is not other.article:
+            return self.window
+        # Like neighbours with a class, or that hold bare text, are the paragraphs of one text.
         bare = one is one.container and other is other.container
-        one, other, crossed = one.container, other.container, 0
-        if one.parent is other.parent and one.classes == other.classes and (one.classes or bare):
+        one, other = one.container, other.container
+        parts = _alike(one, other) and (one.classes or bare or one.tag == "section")
+        if one is other or one.article or parts:
             return 0
-        while one is not other and crossed < self.window:
-            deeper, other = (one, other) if one.depth > other.depth else (other, one)
-            one, crossed = deeper.parent.container, crossed + 1
-        return crossed
+        inner, outer = (one, other) if one.depth > other.depth else (other, one)
+        return 1 if inner.parent.container is outer else self.window
 
-    def _distribution(self, lines: list[Line]) -> tuple[np.ndarray, np.ndarray]:
-        """The row of each line, and for each row the sum of the window that ends there."""
+    def _stretches(self, lines: list[Line]) -> list[_Stretch]:
         rows = np.cumsum([0, *(1 + self._gap(*pair) for pair in pairwise(lines))])
         lengths = np.zeros(rows[-1] + 1, np.int64)
-        # Links inside an article weigh next to nothing, but they do not end it.
-        lengths[rows] = [self._length(line) or bool(line.element.article) for line in lines]
-        return rows, np.convolve(lengths, np.ones(self.window, np.int64))
+        lengths[rows] = list(map(self._length, lines))
+        sums = np.convolve(lengths, np.ones(self.window, np.int64))
+        turns = np.flatnonzero(np.diff(sums > 0, prepend=False, append=False))
+        stretches = []
+        for surge, dive in zip(turns[::2], turns[1::2]):
+            start, stop = np.searchsorted(rows, [surge, dive - self.window + 1])
+            stretches.append(_Stretch(lines[start:stop], sums[surge:dive].max()))
+        return stretches
+
+    def _title_and_body(self, stretches: list[_Stretch]) -> tuple[_Stretch, _Stretch]:
+        strongest = max(stretches, key=lambda stretch: stretch.peak)
+        headed = [
+            at
+            for at, stretch in enumerate(stretches)
+            if any(line.headline and not self._is_link(line) for line in stretch.lines)
+        ]
+        if not headed:
+            return strongest, strongest
+        at = max(headed, key=lambda each: stretches[each].peak)
+        title, *later = stretches[at:]
+        if len(title.lines) > TITLE_LINES or title.peak >= self.surge_share * strongest.peak:
+            return title, title
+        return (title if later and later[0] is strongest else strongest), strongest
 
     def main_lines(self, lines: list[Line]) -> list[Line]:
-        """The lines from the first surge to the last dive, with a headline just above them."""
-        lines = _declared_content(lines)
-        if not lines:
+        """The lines between the surges and dives of the article."""
+        lines = self._without_menus(_declared_content(lines))
+        stretches = self._stretches(lines) if lines else []
+        stretches = [s for s in stretches if not _COMMENTS_HEADING.fullmatch(s.lines[0].text)]
+        if not stretches:
             return []
-        rows, sums = self._distribution(lines)
-        if not sums.any():
-            return []
-        high = np.flatnonzero(sums >= self.surge_share * sums.max())
-        empty = np.flatnonzero(sums == 0)
-        surge = empty[empty < high[0]].max(initial=-1)
-        dive = empty[empty > high[-1]].min(initial=len(sums))
-        start, stop = np.searchsorted(rows, [surge + 1, dive - self.window + 1])
-        headlines = [at for at in range(max(start - 3, 0), stop) if lines[at].headline]
-        if headlines and headlines[-1] < start:
-            start = headlines[-1]
-        return lines[start:stop]
+        title, body = self._title_and_body(stretches)
+        level, container = self.surge_share * body.peak, body.container
+
+        def belongs(stretch: _Stretch) -> bool:
+            continues = stretch.peak >= level and _alike(stretch.container, container)
+            return continues or stretch is title
+
+        return [line for stretch in filter(belongs, stretches) for line in stretch.lines]
 
     def extract(self, page: str) -> str:
         """The main text of one page, with one line per block."""
@@ -83,15 +139,11 @@ class LineBlocks:
 
 
 def _declared_content(lines: list[Line]) -> list[Line]:
-    """Narrow a page to its main element, and to its only or headed article, where it has these."""
+    """Narrow a page to its main element, and to articles with a headline and a body, if any."""
     lines = [line for line in lines if line.element.in_main] or lines
-    articles = {line.element.article for line in lines} - {None}
-    headed = {line.element.article for line in lines if line.headline}
-    if headed - {None}:
-        return [line for line in lines if line.element.article in headed - {None}]
-    if len(articles) == 1 and not headed:
-        return [line for line in lines if line.element.article]
-    return lines
+    headed = {line.element.article for line in lines if line.headline} - {None}
+    whole = headed & {line.element.article for line in lines if not line.headline}
+    return [line for line in lines if line.element.article in whole] or lines
 
 
 def extract_main_text(

@@ -65,7 +65,7 @@ class Element:
     furniture: bool = False
     suspect: bool = False
     in_link: bool = False
-    # The nearest layout container and the outermost declared article, each perhaps itself.
+    # The nearest layout container, perhaps itself, and what stands for its declared article.
     container: "Element | None" = None
     article: "Element | None" = None
     in_main: bool = False
@@ -108,8 +108,11 @@ def _element(tag: str, attributes: str, parent: Element) -> Element:
     element.in_main = parent.in_main or element.has_main
     if tag in _CONTAINERS:
         element.container, element.depth = element, parent.depth + 1
-        if tag == "article" or not _ARTICLE_WORDS.isdisjoint(words):
+        if tag == "article":
             element.article = parent.article or element
+        elif not _ARTICLE_WORDS.isdisjoint(words):
+            # Neighbours such as "post-title" and "post-body" make up one article.
+            element.article = parent.article or parent
     return element
 
 

@@ -38,6 +38,17 @@ LAYOUTS = {
     "wrapped in a form": f'<form action="/"><div>{LINKS}</div><div>{STORY}</div></form>',
     "teasers": f"<div>{STORY}</div><div><article><p>{NOISE}</p></article></div>",
     "replies as articles": f"<article>{STORY}</article><article><p>{ESSAY}</p></article>",
+    "title and body classes": f'<div class="post-title"><h1>{HEAD}</h1><p>{ONE}</p></div>'
+    f'<div class="post-body"><p>{TWO}<p>{THREE}<p>{FOUR}</div><div><p>{NOISE}</p></div>',
+    "unnamed replies": f'<div class="a">{STORY}</div><div class="b">'
+    + f'<div class="c"><p>Sam</p><p>{ESSAY}</p></div>' * 9,
+    "replies under a heading": f"<article>{STORY}<h3>2 Comments</h3><p>{ESSAY}<p>{NOISE}</article>",
+    "split by an advert": f'<div class="a"><h1>{HEAD}</h1><p>{ONE}<p>{TWO}</div>'
+    f'<div class="b">{NOISE}</div><div class="a"><p>{THREE}<p>{FOUR}</div>',
+    "menu inside": f"<div><h1>{HEAD}</h1><p>{ONE}{LINKS}<p>{TWO}<p>{THREE}<p>{FOUR}</div>",
+    "site name as a headline": f'<div class="a"><h1>Site</h1></div><div class="b">{STORY}</div>',
+    "sections": f"<div><section><h1>{HEAD}</h1><p>{ONE}<p>{TWO}<p>{THREE}</section>"
+    f"<section><p>{FOUR}</section></div>",
     "broken": f"<head><title>{NOISE}</title><script>a='</p><p>'</script><!-- <p>{NOISE} --></div>"
     f'<article title="a > b"><h1>{HEAD}</h1><p><b>{ONE}<p>{TWO}</i><p>{THREE}<p>{FOUR}<a href="',
 }
@@ -55,9 +66,9 @@ def test_references_and_white_space():
 
 
 def test_the_surge_level_decides_on_a_weaker_part():
-    page = f"<div><p>{'a' * 100}</p></div><div><p>{'b' * 40}</p></div>"
+    page = f"<div><p>{'a' * 100}</p></div><div><p>{'b' * 20}</p></div>"
     assert extract(page) == "a" * 100
-    assert LineBlocks(surge_share=0.4).extract(page) == "a" * 100 + "\n" + "b" * 40
+    assert LineBlocks(surge_share=0.2).extract(page) == "a" * 100 + "\n" + "b" * 20
 
 
 @pytest.mark.parametrize(
