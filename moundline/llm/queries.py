@@ -84,7 +84,7 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_shards(documents, f"{scratch_folder(spark)}/shards", shards=16).select(
         "doc_id",
         text_size(F.col("text")).alias("size"),
-        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
         F.lit("rows").alias("law"),
         "shard",
         "slot",
