@@ -25,6 +25,7 @@ from moundline.llm.words import map_texts
 MENU_LINES = 3
 # A headline with a byline or a lead can stand apart from the body.
 TITLE_LINES = 3
+_SUBHEADINGS = ("h2", "h3", "h4", "h5", "h6")
 _COMMENTS_HEADING = re.compile(
     r"(\d+ )?((reader )?comments|kommentare|commentaires|comentarios)( \(\d+\))?:?", re.IGNORECASE
 )
@@ -42,6 +43,10 @@ class _Stretch:
         return max(self.lines, key=lambda line: len(line.text)).element.container
 
 
+def _heads_comments(line: Line) -> bool:
+    return line.element.tag in _SUBHEADINGS and _COMMENTS_HEADING.fullmatch(line.text) is not None
+
+
 def _alike(one: Element, other: Element) -> bool:
     return one.parent is other.parent and (one.tag, one.classes) == (other.tag, other.classes)
 
@@ -79,7 +84,7 @@ class LineBlocks:
     def _gap(self, above: Line, below: Line) -> int:
         """The empty lines between two blocks; a whole window of them makes the sums dive."""
         one, other = above.element, below.element
-        if _COMMENTS_HEADING.fullmatch(below.text) or one.article is not other.article:
+        if _heads_comments(below) or one.article is not other.article:
             return self.window
         # Like neighbours with a class, or that hold bare text, are the paragraphs of one text.
         bare = one is one.container and other is other.container
@@ -121,7 +126,7 @@ class LineBlocks:
         """The lines between the surges and dives of the article."""
         lines = self._without_menus(_declared_content(lines))
         stretches = self._stretches(lines) if lines else []
-        stretches = [s for s in stretches if not _COMMENTS_HEADING.fullmatch(s.lines[0].text)]
+        stretches = [stretch for stretch in stretches if not _heads_comments(stretch.lines[0])]
         if not stretches:
             return []
         title, body = self._title_and_body(stretches)

@@ -40,7 +40,7 @@ TITLES = {
 _SURNAME_ENDING = re.compile(r"(?<=\w\w)(?:[оеё]ва?|ина?|ский|ская|ος|ου|ης|ας|η)$")
 _GENDERS = {name: kind for kind, names in GIVEN_NAMES.items() for name in names}
 
-_CAPITAL, _SMALL = "[A-ZÀ-ÖØ-ÞА-ЯЁΆ-Ϋ]", "[a-zß-öø-ÿа-яёά-ώ]"
+_CAPITAL, _SMALL = "[A-ZÀ-ÖØ-ÞА-ЯЁΑ-ΡΣ-ΩΆΈΉΊΌΎΏ]", "[a-zß-öø-ÿа-яёά-ώ]"
 _NAME = rf"(?:O['’]|Ma?c)?{_CAPITAL}{_SMALL}+(?:-{_CAPITAL}{_SMALL}+)?\b"
 _TITLED = re.compile(rf"\b({'|'.join(TITLES)})\.? (?:(?:Dr|Prof)\.? )*(?:({_NAME}) )?({_NAME})")
 _PAIR = re.compile(rf"\b({_NAME}) (?={_CAPITAL}\. ({_NAME})|({_NAME}))")
@@ -48,11 +48,12 @@ _WORD = re.compile(rf"\b(?:{_NAME}|{_CAPITAL}{{2,}}\b)")
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _SECRET_LABEL = r"(?i:token|secret|passw(?:or)?d|(?:api|access|secret)[_-]?key)"
+_WORD_WITH_DIGIT = r"""(?=[^\s"'\d]{0,200}\d)[^\s"']{7,}\w"""
 _SECRET_PREFIX = r"AKIA|gh[pousr]_|sk[-_](?:live_|test_)?|xox[abp]-"
 # Tried in this order. The group is the part to replace, and its name is the kind, up to any "__".
 _PATTERNS = (
     r"(?<![.%+-])(?P<email>[\w.%+-]+@(?:[\w-]+\.)+[^\W\d_]{2,})",
-    rf"""\w{{0,30}}?{_SECRET_LABEL}["']? ?[:=] ?["']?(?P<secret>(?=[^\s"'\d]*\d)[^\s"']{{7,}}\w)""",
+    rf"""\w{{0,30}}?{_SECRET_LABEL}["']? ?[:=] ?["']?(?P<secret>{_WORD_WITH_DIGIT})""",
     rf"(?:{_SECRET_PREFIX})(?P<secret__prefixed>[A-Za-z0-9][\w-]{{15,}})",
     rf"(?<!\d\.)(?P<ipv4>(?:{_OCTET}\.){{3}}{_OCTET})(?!\w|\.\d)",
     r"(?<!:)(?P<ipv6>[0-9a-fA-F]{4}(?::[0-9a-fA-F]{0,4}){1,6}:[0-9a-fA-F]{1,4})(?!\w)",

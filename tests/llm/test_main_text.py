@@ -65,6 +65,10 @@ def test_references_and_white_space():
     assert extract(page) == "1 <b> 2 < 3 &amp;é😀 unbroken link"
 
 
+def test_a_count_of_comments_under_the_headline_does_not_end_the_article():
+    assert extract(f"<article><h1>{HEAD}</h1><p>3 comments</p>{BODY}</article>").endswith(FOUR)
+
+
 def test_the_surge_level_decides_on_a_weaker_part():
     page = f"<div><p>{'a' * 100}</p></div><div><p>{'b' * 20}</p></div>"
     assert extract(page) == "a" * 100

@@ -2,6 +2,7 @@
 
 import ipaddress
 import re
+import time
 
 import pyarrow as pa
 import pytest
@@ -48,6 +49,13 @@ def test_ordinary_numbers_and_capitals_are_not_personal_data():
     assert mentions(text) == mentions("The token: expired.") == []
 
 
+@pytest.mark.parametrize("piece", ["token=", "a.", "a@", "1 ", "1.", "+1", "Mr. ", "Mary ", "AB12"])
+def test_hostile_texts_take_linear_time(piece):
+    started = time.process_time()
+    mentions(piece * 100_000 + " :")
+    assert time.process_time() - started < 10
+
+
 def test_surrogates_keep_their_kind_format_and_surroundings(spark):
     texts, spans = surrogates(spark, [text for text, _, _ in SAMPLES])
     for (text, kind, written), new_text, [new] in zip(SAMPLES, texts, spans):
