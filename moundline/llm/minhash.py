@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moundline.llm.bloom import split_by_bloom_filter
 from moundline.llm.components import connected_components
 from moundline.llm.tiles import Comparison, Tile, spanning_links
 from moundline.llm.words import Words, bounds_of, distinct, fingerprints, map_texts, slices
@@ -177,7 +178,8 @@ def _components(
     members = scratch.store(
         neighbours.union(centres).join(sets, "id").select("group", "id", "version", weight)
     )
-    wanted = texts.join(members, ["id", "version"], "left_semi")
+    likely, _ = split_by_bloom_filter(texts, members, "id", scratch.store)
+    wanted = likely.join(members, ["id", "version"], "left_semi")
     items = scratch.store(wanted.groupBy("id").agg(F.first("text").alias("item")))
     exact = Comparison(
         partial(shingle_sets, width=similarity.shingle_words),
@@ -251,16 +253,18 @@ def drop_near_duplicates(
     with ScratchTables(documents.sparkSession) as scratch:
         groups = _groups(documents, similarity, key, text, scratch)
         surplus = materialize(groups.where("NOT kept OR n_rows > 1").select("id", "kept"))
-    same_id = documents[key] == surplus["id"]
-    single = documents.join(surplus, same_id, "left_anti")
+    rows = documents.select(F.col(key).alias("id"), F.struct("*").alias("row"))
+    suspects, unique = split_by_bloom_filter(rows, surplus, "id")
+    kept = unique.union(suspects.join(surplus, "id", "left_anti"))
     repeated = surplus.where("kept")
-    if repeated.isEmpty():
-        return single
-    sketch = map_texts(text, partial(_sketch, similarity, 1), _SKETCH)
-    version, row = F.xxhash64(F.col(text).cast("string")), F.struct("*")
-    rank = F.struct(sketch["n_shingles"], version, F.xxhash64(row.cast("string")))
-    rows = documents.join(repeated, same_id, "left_semi").select(
-        F.col(key).alias("id"), row.alias("row"), rank.alias("rank")
-    )
-    fullest = rows.groupBy("id").agg(F.max_by("row", "rank").alias("row"))
-    return single.union(fullest.select("row.*"))
+    if not repeated.isEmpty():
+        kept = kept.union(_fullest(suspects.join(repeated, "id", "left_semi"), similarity, text))
+    return kept.select("row.*")
+
+
+def _fullest(rows: DataFrame, similarity: Similarity, text: str) -> DataFrame:
+    """Of the rows that share an id, one with the text that the document was judged by."""
+    size = map_texts("text", partial(_sketch, similarity, 1), _SKETCH)["n_shingles"]
+    rank = F.struct(size, F.xxhash64("text"), F.xxhash64(F.col("row").cast("string")))
+    ranked = rows.withColumn("text", F.col("row")[text].cast("string")).withColumn("rank", rank)
+    return ranked.groupBy("id").agg(F.max_by("row", "rank").alias("row"))
