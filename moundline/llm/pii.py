@@ -2,7 +2,7 @@
 
 Mentions are found in one pass and reduced to distinct entities. Each entity draws a surrogate, and
 draws again if that is a real value of the corpus or belongs to another entity. The surrogates are
-joined back to the mentions, and each text is rewritten once.
+joined back to the mentions, and each text is rewritten once. Clean texts skip the shuffle.
 """
 
 from functools import reduce
@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moundline.llm.bloom import split_by_bloom_filter
 from moundline.llm.frames import digest, unpack
 from moundline.llm.pii_entities import MENTIONS, find_mentions
 from moundline.llm.pii_surrogates import as_written, draw_surrogate
@@ -66,17 +67,17 @@ def _rewrite_one(text: str, edits: list[dict]) -> tuple[str, list[tuple[int, int
 
 
 def _rewritten(text: Column, edits: Column) -> Column:
-    """The new ``text`` and its ``spans``; null, at no cost, where there are no edits."""
+    """The new ``text`` and its ``spans``, or null where there are no edits."""
 
     @F.arrow_udf(f"text string, spans {_SPANS}")
     def rewrite(texts: pa.Array, all_edits: pa.Array) -> pa.Array:
         rows = (
-            _rewrite_one(each.as_py(), its_edits.as_py()) if each.is_valid else None
+            _rewrite_one(each.as_py(), its_edits.as_py()) if its_edits.is_valid else None
             for each, its_edits in zip(texts, all_edits)
         )
         return pa.array(rows, pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN)}))
 
-    return rewrite(F.when(edits.isNotNull(), F.make_valid_utf8(text)), edits)
+    return rewrite(F.make_valid_utf8(text), edits)
 
 
 def replace_personal_data(
@@ -108,12 +109,14 @@ def replace_personal_data(
             .groupBy("document")
             .agg(F.sort_array(F.collect_list(edit)).alias("edits"))
         )
+    rows = documents.select(F.struct("*").alias("row"), keyed)
+    suspects, clean = split_by_bloom_filter(rows, edits, "document")
     old, new = F.col("row")[text].cast("string"), F.col("new")
     spans = F.coalesce(new["spans"], F.array().cast(_SPANS))
     rewritten = (
-        documents.select(F.struct("*").alias("row"), keyed)
-        .join(edits, "document", "left")
+        suspects.join(edits, "document", "left")
         .select("row", _rewritten(old, F.col("edits")).alias("new"))
+        .unionByName(clean.select("row"), allowMissingColumns=True)
         .select(
             F.col("row").withField(text, F.coalesce(new["text"], old)).alias("row"),
             F.size(spans).cast("long").alias("n_replaced"),
