@@ -9,7 +9,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from moundline.llm.frames import digest, repeat_rows, running_totals, text_size, unpack
@@ -34,10 +34,15 @@ def _scatter(records: DataFrame, most_copies: int, buckets: int, seed: int) -> D
     """Give every copy of a record its own ``ticket``, and by that its ``bucket``."""
     ticket = F.xxhash64(F.lit(seed), "digest", "copy")
     return repeat_rows(records, most_copies).withColumns(
-        {"ticket": ticket, "bucket": F.pmod(ticket, F.lit(buckets))}
+        {"ticket": ticket, "bucket": F.pmod(ticket, F.lit(buckets)).cast("int")}
     )
 
 
+def _by_bucket(frame: DataFrame, buckets: int) -> GroupedData:
+    """One task per bucket, however many shuffle partitions the session has."""
+    return frame.repartitionById(buckets, "bucket").groupBy("bucket")
+
+
 def shuffle_into_shards(
     documents: DataFrame, shards: int = 16, seed: int = 0, bucket_bytes: int = BUCKET_BYTES
 ) -> DataFrame:
@@ -83,8 +88,8 @@ def shuffle_into_shards(
         )
     scattered = _scatter(records, most_copies, buckets, seed).select("row", "bucket", "ticket")
     placed = (
-        scattered.groupBy("bucket")
-        .cogroup(extents.groupBy("bucket"))
+        _by_bucket(scattered, buckets)
+        .cogroup(_by_bucket(extents, buckets))
         .applyInArrow(shuffle, scattered.withColumnRenamed("ticket", "position").schema)
         .withColumn("shard", F.expr(f"CAST(position * {shards} DIV {total_rows} AS INT)"))
     )
