@@ -10,20 +10,23 @@ from pyspark.sql import functions as F
 from moundline.sources.scratch import ScratchTables
 
 
-def _smallest_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low")).toDF(name, "smallest")
+def _with_smallest(edges: DataFrame, end: str, scratch: ScratchTables) -> DataFrame:
+    """Add the ``smallest`` of the smaller neighbours of one end of each edge, if it has any."""
+    # With the minima stored, Spark can broadcast them or else split the partition of a hub.
+    smallest = scratch.store(edges.groupBy("high").agg(F.min("low")).toDF(end, "smallest"))
+    return edges.join(smallest, end, "left")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, scratch: ScratchTables) -> DataFrame:
     """Hand the larger neighbours of each node to its smallest neighbour."""
-    joined = edges.join(_smallest_neighbours(edges, "low"), "low", "left")
+    joined = _with_smallest(edges, "low", scratch)
     return joined.select("high", F.coalesce("smallest", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, scratch: ScratchTables) -> DataFrame:
     """Hand each node, and its smaller neighbours, to the smallest of those neighbours."""
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    joined = edges.join(_smallest_neighbours(edges, "high"), "high")
+    joined = _with_smallest(edges, "high", scratch)
     return joined.select(moved.alias("high"), F.col("smallest").alias("low")).distinct()
 
 
@@ -43,6 +46,7 @@ def connected_components(links: DataFrame, scratch: ScratchTables) -> DataFrame:
     ends = F.greatest("id", "root").alias("high"), F.least("id", "root").alias("low")
     edges = scratch.store(links.where(F.col("id") != F.col("root")).select(*ends).distinct())
     while not _are_stars(edges):
-        earlier, edges = edges, scratch.store(_small_star(_large_star(edges)))
+        with ScratchTables(links.sparkSession) as step:
+            earlier, edges = edges, scratch.store(_small_star(_large_star(edges, step), step))
         scratch.release(earlier)
     return edges.toDF("id", "component_id")

@@ -43,8 +43,10 @@ def test_every_pair_of_a_crowded_group_meets_in_exactly_one_small_tile(spark, se
         partners = size - 1 if tile.sides is None else (tile.sides[:, None] != tile.sides).sum(1)
         return np.arange(size), partners
 
-    answers = compare_all_pairs(*numbers(spark, range(200)), Comparison(list, count_partners, 20))
-    assert rows_of(answers.groupBy("id").sum("tally")) == [(n, 199) for n in range(200)]
+    comparison = Comparison(list, count_partners, 20)
+    with ScratchTables(spark) as scratch:
+        answers = compare_all_pairs(*numbers(spark, range(200)), comparison, scratch)
+        assert rows_of(answers.groupBy("id").sum("tally")) == [(n, 199) for n in range(200)]
 
 
 @pytest.mark.parametrize("crowd", [0, 600])
