@@ -7,7 +7,6 @@ a bucket are compared by their exact cosine, and a pair counts in the first tabl
 
 import math
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +31,11 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return np.ldexp(values, -exponents)
 
 
+def _signs(matrix: np.ndarray, planes: np.ndarray) -> np.ndarray:
+    """Each vector's sides of the hyperplanes of one table, or of several, as one number."""
+    return (matrix @ planes > 0) @ (1 << np.arange(planes.shape[-1], dtype=np.int32))
+
+
 @dataclass(frozen=True)
 class SignHash:
     """``tables`` independent hash functions of ``bits`` hyperplanes each."""
@@ -51,6 +55,11 @@ class SignHash:
             raise ValueError(f"a threshold of {threshold} would need {tables} tables")
         return cls(tables, bits, seed)
 
+    def planes(self, length: int) -> np.ndarray:
+        """For vectors of this length, one matrix of hyperplanes per table."""
+        random = np.random.default_rng([self.seed, length])
+        return random.standard_normal((self.tables, length, self.bits))
+
     def buckets(self, vector: Column) -> Column:
         """A vector's bucket in each table, as a number made of its length, the table and signs."""
 
@@ -61,32 +70,37 @@ class SignHash:
             for length in np.unique(lengths):
                 rows = np.flatnonzero(lengths == length)
                 matrix = _matrix(vectors.take(rows))
-                random = np.random.default_rng([self.seed, length])
-                for table in range(self.tables):
-                    above = matrix @ random.standard_normal((length, self.bits)) > 0
-                    found[rows, table] += above @ (1 << np.arange(self.bits))
+                for table, planes in enumerate(self.planes(length)):
+                    found[rows, table] += _signs(matrix, planes)
             return pa.ListArray.from_arrays(self.tables * np.arange(len(found) + 1), found.ravel())
 
         return keys(vector)
 
 
-def _compare(threshold: float, tile: Tile) -> tuple[np.ndarray, np.ndarray | int]:
-    """The roots of a tile, and how many vectors each member is linked to for the first time."""
-    matrix = _matrix(tile.items.field("vector"))
-    products = matrix @ matrix.T
-    squares = products.diagonal()
-    linked = products / np.sqrt(np.outer(squares, squares)) >= threshold
-    np.fill_diagonal(linked, False)
-    if tile.sides is not None:
-        linked &= tile.sides[:, None] != tile.sides
-    if not linked.any():
-        return np.arange(len(matrix)), 0
-    roots = tile.roots(lambda one, others: linked[one, others])
-    for keys in tile.items.field("buckets").flatten().to_numpy().reshape(len(matrix), -1).T.copy():
-        if keys[0] == tile.group:
-            break
-        linked &= keys[:, None] != keys
-    return roots, linked @ tile.items.field("copies").to_numpy()
+def _comparison(sign_hash: SignHash, threshold: float) -> Comparison:
+    """Finds a tile's roots, and how many vectors each member is linked to for the first time."""
+    planes_by_length = {}
+
+    def compare(tile: Tile) -> tuple[np.ndarray, np.ndarray | int]:
+        matrix = _matrix(tile.items.field("vector"))
+        products = matrix @ matrix.T
+        squares = products.diagonal()
+        linked = products / np.sqrt(np.outer(squares, squares)) >= threshold
+        np.fill_diagonal(linked, False)
+        if tile.sides is not None:
+            linked &= tile.sides[:, None] != tile.sides
+        if not linked.any():
+            return np.arange(len(matrix)), 0
+        roots = tile.roots(lambda one, others: linked[one, others])
+        length, table = divmod(int(tile.group) >> MAX_BITS, MAX_TABLES)
+        if length not in planes_by_length:
+            planes_by_length[length] = sign_hash.planes(length)
+        # Hashing again is cheaper than shuffling all buckets of a vector into each of them.
+        for signs in _signs(matrix, planes_by_length[length][:table]):
+            linked &= signs[:, None] != signs
+        return roots, linked @ tile.items.field("copies").to_numpy()
+
+    return Comparison(lambda items: items, compare, VECTORS_PER_BLOCK)
 
 
 def _usable(vector: Column) -> Column:
@@ -131,8 +145,9 @@ def near_duplicate_vectors(
         )
         answers = compare_all_pairs(
             points.select(F.explode("buckets").alias("group"), "id", F.lit(1).alias("weight")),
-            points.select("id", F.struct("vector", "buckets", "copies").alias("item")),
-            Comparison(lambda items: items, partial(_compare, threshold), VECTORS_PER_BLOCK),
+            points.select("id", F.struct("vector", "copies").alias("item")),
+            _comparison(sign_hash, threshold),
+            scratch,
         )
         links = scratch.store(
             answers.where("tally > 0 OR id != root")
