@@ -7,6 +7,7 @@ a bucket are compared by their exact cosine, and a pair counts in the first tabl
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from moundline.llm.tiles import Comparison, Tile, compare_all_pairs
 from moundline.sources.scratch import ScratchTables, materialize
 
 VECTORS_PER_BLOCK = 1024
+MEMBERSHIPS_PER_PASS = 1 << 27
 MIN_BITS, MAX_BITS = 8, 30
 MAX_TABLES = 4096
 
@@ -103,6 +105,25 @@ def _comparison(sign_hash: SignHash, threshold: float) -> Comparison:
     return Comparison(lambda items: items, compare, VECTORS_PER_BLOCK)
 
 
+def _links(
+    points: DataFrame, sign_hash: SignHash, threshold: float, scratch: ScratchTables
+) -> DataFrame:
+    """Spanning links (``id``, ``root``) whose ``tally`` adds up to each vector's direct links.
+
+    Each table shuffles all vectors once, so a large input works through a few tables at a time.
+    """
+    items = points.select("id", F.struct("vector", "copies").alias("item"))
+    comparison, found = _comparison(sign_hash, threshold), []
+    step = max(1, MEMBERSHIPS_PER_PASS // (points.count() + 1))
+    for first in range(0, sign_hash.tables, step):
+        buckets = F.slice("buckets", first + 1, min(step, sign_hash.tables))
+        members = points.select(F.explode(buckets).alias("group"), "id", F.lit(1).alias("weight"))
+        answers = compare_all_pairs(members, items, comparison, scratch)
+        linked = answers.where("tally > 0 OR id != root").groupBy("id", "root")
+        found.append(scratch.store(linked.agg(F.sum("tally").alias("tally"))))
+    return reduce(DataFrame.union, found)
+
+
 def _usable(vector: Column) -> Column:
     finite = F.forall(vector, lambda value: F.abs(value.cast("double")) < math.inf)
     return F.when(finite & F.exists(vector, lambda value: value != 0), vector)
@@ -143,17 +164,7 @@ def near_duplicate_vectors(
             .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
             .withColumn("buckets", sign_hash.buckets(F.col("vector")))
         )
-        answers = compare_all_pairs(
-            points.select(F.explode("buckets").alias("group"), "id", F.lit(1).alias("weight")),
-            points.select("id", F.struct("vector", "copies").alias("item")),
-            _comparison(sign_hash, threshold),
-            scratch,
-        )
-        links = scratch.store(
-            answers.where("tally > 0 OR id != root")
-            .groupBy("id", "root")
-            .agg(F.sum("tally").alias("tally"))
-        )
+        links = _links(points, sign_hash, threshold, scratch)
         classes = (
             points.join(links.groupBy("id").agg(F.sum("tally").alias("tally")), "id", "left")
             .join(connected_components(links, scratch), "id", "left")

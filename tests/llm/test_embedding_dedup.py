@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from moundline.llm import embedding_dedup
 from moundline.llm.embedding_dedup import SignHash, near_duplicate_vectors
@@ -15,7 +16,9 @@ def embeddings(spark, rows):
     return small_frame(spark, rows, {"vec_id": "bigint", "embedding": "array<double>"})
 
 
-def test_links_and_components_equal_brute_force_with_crowded_buckets(spark, monkeypatch):
+@pytest.mark.parametrize("per_pass", [embedding_dedup.MEMBERSHIPS_PER_PASS, 3500])
+def test_links_and_components_equal_brute_force_with_crowded_buckets(spark, monkeypatch, per_pass):
+    monkeypatch.setattr(embedding_dedup, "MEMBERSHIPS_PER_PASS", per_pass)
     monkeypatch.setattr(embedding_dedup, "VECTORS_PER_BLOCK", 16)
     random = np.random.default_rng(0)
     centres = random.normal(size=(60, 24))
