@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 21
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -56,6 +56,12 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)
 
 
+def occurrences(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Every position at which a sorted array has one of the values."""
+    first = np.searchsorted(ordered, values)
+    return ranges(first, np.searchsorted(ordered, values, "right") - first)
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """The distinct values in rising order."""
     ordered = np.sort(values)
