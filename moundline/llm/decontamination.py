@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moundline.llm.frames import running_totals, spare_name, text_size
-from moundline.llm.words import Words, distinct, fingerprints, map_texts, ranges, valid_text
+from moundline.llm.words import Words, distinct, fingerprints, map_texts, occurrences, valid_text
 from moundline.sources.scratch import ScratchTables
 
 BLOCK_BYTES = 16 << 20
@@ -128,8 +128,7 @@ class _SeedIndex:
 
     def _candidates(self, seeds: np.ndarray, threshold: float) -> list[int]:
         """The items of which these seeds cover enough; tiles never cover more than seeds do."""
-        first = np.searchsorted(self.seeds, seeds)
-        starts = self.positions[ranges(first, np.searchsorted(self.seeds, seeds, "right") - first)]
+        starts = self.positions[occurrences(self.seeds, seeds)]
         covered = distinct((starts[:, None] + np.arange(self.min_tile)).ravel())
         owners = np.searchsorted(self.bounds, covered, "right") - 1
         items, counts = np.unique(owners, return_counts=True)

@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from moundline.llm.bloom import split_by_bloom_filter
 from moundline.llm.components import connected_components
-from moundline.llm.tiles import Comparison, Tile, spanning_links
-from moundline.llm.words import Words, bounds_of, distinct, fingerprints, map_texts, slices
+from moundline.llm.tiles import ANCHORS, Comparison, Tile, spanning_links
+from moundline.llm.words import Words, distinct, fingerprints, map_texts, occurrences, slices
 from moundline.sources.scratch import ScratchTables, materialize
 
 SYMBOL_BITS = 8
@@ -151,17 +151,24 @@ def hamming_join(
 
 
 def _compare_sets(threshold: Fraction, tile: Tile) -> tuple[np.ndarray, int]:
-    sizes = np.array([len(each) for each in tile.items])
-    shingles, codes = np.unique(np.concatenate(tile.items), return_inverse=True)
-    sets = np.split(codes, np.cumsum(sizes)[:-1])
+    """Exact similarities, from an inverted index of how each set departs from the majority.
+
+    Two sets differ in just the shingles in which one of them departs and the other does not. Near
+    copies depart in few, so this touches a small part of what they hold.
+    """
+    shingles, holders = np.unique(np.concatenate(tile.items), return_counts=True)
+    usual = shingles[2 * holders > len(tile.items)]
+    departures = [np.setxor1d(each, usual, assume_unique=True) for each in tile.items]
+    sizes, lengths = (np.array(list(map(len, sets))) for sets in (tile.items, departures))
+    entries = np.concatenate(departures)
+    order = np.argsort(entries)
+    index, owners = entries[order], np.repeat(np.arange(len(sizes)), lengths)[order]
 
     def near(one: int, others: np.ndarray) -> np.ndarray:
-        held = np.zeros(len(shingles), bool)
-        held[sets[one]] = True
-        hits = held[np.concatenate([sets[other] for other in others])]
-        shared = np.add.reduceat(hits, bounds_of(sizes[others])[:-1], dtype=np.int64)
-        union = sizes[one] + sizes[others] - shared
-        return shared * threshold.denominator >= union * threshold.numerator
+        both = np.bincount(owners[occurrences(index, departures[one])], minlength=len(sizes))
+        apart = lengths[one] + lengths[others] - 2 * both[others]
+        shared = (sizes[one] + sizes[others] - apart) // 2
+        return shared * threshold.denominator >= (shared + apart) * threshold.numerator
 
     return tile.roots(near), 0
 
@@ -174,11 +181,13 @@ def _components(
     close = hamming_join(sets, radius, similarity.chunk_errors, scratch)
     neighbours = connected_components(close, scratch).withColumnRenamed("component_id", "group")
     centres = neighbours.select(F.col("group").alias("id"), "group").distinct()
-    weight = F.greatest("n_shingles", F.lit(LEAST_WEIGHT)).alias("weight")
+    # However long the texts, a block should hold as many of its own as it is given anchors.
+    capped = F.least("n_shingles", F.lit(SHINGLES_PER_BLOCK // ANCHORS))
+    weight = F.greatest(capped, F.lit(LEAST_WEIGHT)).alias("weight")
     members = scratch.store(
         neighbours.union(centres).join(sets, "id").select("group", "id", "version", weight)
     )
-    likely, _ = split_by_bloom_filter(texts, members, "id", scratch.store)
+    likely, _ = split_by_bloom_filter(texts, members, "id")
     wanted = likely.join(members, ["id", "version"], "left_semi")
     items = scratch.store(wanted.groupBy("id").agg(F.first("text").alias("item")))
     exact = Comparison(
