@@ -1,14 +1,11 @@
 """Keeping most of a corpus out of the shuffle of a join that concerns few of its rows."""
 
 import math
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moundline.sources.scratch import materialize
-
 KEYS_PER_WORD = 4
 # Bounds the broadcast. Past some tens of millions of keys, the filter lets ever more rows pass.
 MAX_WORDS = 1 << 22
@@ -22,14 +19,11 @@ def _mask(hashed: Column) -> Column:
 
 
 def split_by_bloom_filter(
-    rows: DataFrame,
-    keys: DataFrame,
-    key: str,
-    store: Callable[[DataFrame], DataFrame] = materialize,
+    rows: DataFrame, keys: DataFrame, key: str
 ) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``key`` may be among ``keys``, and those whose key is certainly not.
 
-    The filter is a table of 64-bit words, kept by ``store``; each key sets bits in one of them.
+    The filter is a table of 64-bit words, and each key sets bits in one of them.
     """
     size = min(math.ceil(keys.count() / KEYS_PER_WORD) + 1, MAX_WORDS)
 
@@ -38,7 +32,7 @@ def split_by_bloom_filter(
         return F.shiftrightunsigned(hashed, 6 * _BITS_PER_KEY) % size, _mask(hashed)
 
     word, mask = place(keys)
-    words = store(keys.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits")))
+    words = keys.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
     word, mask = place(rows)
     passes = (words["word"] == word) & (words["bits"].bitwiseAND(mask) == mask)
     return tuple(rows.join(F.broadcast(words), passes, how) for how in ("left_semi", "left_anti"))

@@ -7,26 +7,24 @@ step is a pre-aggregated minimum and a join, so no task gathers the neighbours o
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moundline.llm.frames import per_key
 from moundline.sources.scratch import ScratchTables
 
 
-def _with_smallest(edges: DataFrame, end: str, scratch: ScratchTables) -> DataFrame:
+def _with_smallest(edges: DataFrame, end: str) -> DataFrame:
     """Add the ``smallest`` of the smaller neighbours of one end of each edge, if it has any."""
-    # With the minima stored, Spark can broadcast them or else split the partition of a hub.
-    smallest = scratch.store(edges.groupBy("high").agg(F.min("low")).toDF(end, "smallest"))
-    return edges.join(smallest, end, "left")
+    return edges.join(per_key(edges, "high", F.min("low")).toDF(end, "smallest"), end, "left")
 
 
-def _large_star(edges: DataFrame, scratch: ScratchTables) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
     """Hand the larger neighbours of each node to its smallest neighbour."""
-    joined = _with_smallest(edges, "low", scratch)
-    return joined.select("high", F.coalesce("smallest", "low").alias("low"))
+    return _with_smallest(edges, "low").select("high", F.coalesce("smallest", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame, scratch: ScratchTables) -> DataFrame:
+def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node, and its smaller neighbours, to the smallest of those neighbours."""
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    joined = _with_smallest(edges, "high", scratch)
+    joined = _with_smallest(edges, "high")
     return joined.select(moved.alias("high"), F.col("smallest").alias("low")).distinct()
 
 
@@ -46,7 +44,6 @@ def connected_components(links: DataFrame, scratch: ScratchTables) -> DataFrame:
     ends = F.greatest("id", "root").alias("high"), F.least("id", "root").alias("low")
     edges = scratch.store(links.where(F.col("id") != F.col("root")).select(*ends).distinct())
     while not _are_stars(edges):
-        with ScratchTables(links.sparkSession) as step:
-            earlier, edges = edges, scratch.store(_small_star(_large_star(edges, step), step))
+        earlier, edges = edges, scratch.store(_small_star(_large_star(edges)))
         scratch.release(earlier)
     return edges.toDF("id", "component_id")

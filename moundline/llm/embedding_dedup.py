@@ -118,7 +118,7 @@ def _links(
     for first in range(0, sign_hash.tables, step):
         buckets = F.slice("buckets", first + 1, min(step, sign_hash.tables))
         members = points.select(F.explode(buckets).alias("group"), "id", F.lit(1).alias("weight"))
-        answers = compare_all_pairs(members, items, comparison, scratch)
+        answers = compare_all_pairs(members, items, comparison)
         linked = answers.where("tally > 0 OR id != root").groupBy("id", "root")
         found.append(scratch.store(linked.agg(F.sum("tally").alias("tally"))))
     return reduce(DataFrame.union, found)

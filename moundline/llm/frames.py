@@ -45,6 +45,16 @@ def text_size(text: Column) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1
 
 
+def per_key(frame: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Aggregates per ``key``, ready to be joined to rows among which one key may be hot.
+
+    Adaptive execution cannot split a skewed join that reads straight from an aggregation on the
+    join key. Handing the key on as one more aggregate gives the join a shuffle of its own.
+    """
+    grouped = frame.groupBy(F.col(key).alias("grouped_by"))
+    return grouped.agg(F.max(key).alias(key), *aggregates).drop("grouped_by")
+
+
 def repeat_rows(frame: DataFrame, most: int) -> DataFrame:
     """Repeat each row ``copies`` times and number the repeats from 0 in ``copy``.
 

@@ -4,9 +4,6 @@
 ``item``) with what is compared. A group that weighs more than ``capacity`` is cut into blocks by
 a hash of the id. One task compares one *tile*, a block with itself or with one other block, and
 answers with one row per member, whose ``root`` is the first member that it is connected to.
-
-Figures per group are stored before they are joined to the members, because adaptive execution
-cannot split the partition of a crowded group in a join that reads straight from an aggregation.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -18,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moundline.llm.frames import per_key
 from moundline.sources.scratch import ScratchTables
 
 # About this many members of a crowded group join all of its blocks, to tie them together.
@@ -111,16 +109,14 @@ def _blocks(weight: Column, capacity: int) -> Column:
 
 
 def compare_all_pairs(
-    members: DataFrame,
-    items: DataFrame,
-    comparison: Comparison,
-    scratch: ScratchTables,
-    settled: Column | None = None,
+    members: DataFrame, items: DataFrame, comparison: Comparison, settled: Column | None = None
 ) -> DataFrame:
     """Compare each pair of a group in exactly one tile, unless both members are ``settled``."""
     marked = members.withColumn("settled", F.lit(False) if settled is None else settled)
     settled, weight, capacity = F.col("settled"), F.col("weight"), comparison.capacity
-    sizes = marked.groupBy("group").agg(
+    sizes = per_key(
+        marked,
+        "group",
         F.count("*").alias("size"),
         _blocks(F.when(settled, 0).otherwise(weight), capacity).alias("open_blocks"),
         _blocks(F.when(settled, weight).otherwise(0), capacity).alias("settled_blocks"),
@@ -130,8 +126,7 @@ def compare_all_pairs(
         F.pmod(F.xxhash64("id"), open_blocks)
     )
     partners = F.when(settled, open_blocks).otherwise(open_blocks + settled_blocks)
-    unsettled = scratch.store(sizes.where("size > 1 AND open_blocks > 0"))
-    paired = marked.join(unsettled, "group").select(
+    paired = marked.join(sizes.where("size > 1 AND open_blocks > 0"), "group").select(
         "group",
         "id",
         block.alias("block"),
@@ -142,18 +137,15 @@ def compare_all_pairs(
     return _compare_tiles(placed, items, comparison)
 
 
-def _compare_blocks(
-    members: DataFrame, items: DataFrame, comparison: Comparison, scratch: ScratchTables
-) -> DataFrame:
+def _compare_blocks(members: DataFrame, items: DataFrame, comparison: Comparison) -> DataFrame:
     """Compare within blocks only, each of them led by the anchors of its group."""
-    sizes = members.groupBy("group").agg(
-        F.count("*").alias("size"), _blocks(F.col("weight"), comparison.capacity).alias("blocks")
-    )
+    needed = _blocks(F.col("weight"), comparison.capacity)
+    sizes = per_key(members, "group", F.count("*").alias("size"), needed.alias("blocks"))
     crowded = F.col("blocks") > 1
     anchor = crowded & (F.pmod(F.xxhash64("id", "group"), F.col("size")) < ANCHORS)
     own_block = F.array(F.pmod(F.xxhash64("id"), F.col("blocks")))
     blocks = F.when(anchor, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own_block)
-    placed = members.join(scratch.store(sizes.where("size > 1")), "group").select(
+    placed = members.join(sizes.where("size > 1"), "group").select(
         "group",
         "id",
         "weight",
@@ -175,16 +167,16 @@ def spanning_links(
     are then compared with the whole group, so the cost of a crowd of near copies is in proportion
     to its size.
     """
-    compared = _compare_blocks(members, items, comparison, scratch).where("crowded OR id != root")
+    compared = _compare_blocks(members, items, comparison).where("crowded OR id != root")
     local = scratch.store(compared.select("group", "id", "weight", "crowded", "root"))
     links, crowded = local.select("id", "root"), local.where("crowded")
     if crowded.isEmpty():
         return links
     sets = crowded.groupBy("group", "root").count()
-    largest = sets.groupBy("group").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
+    largest = per_key(sets, "group", F.max(F.struct("count", "root"))["root"].alias("largest"))
     # Only an anchor is in several blocks, and its roots are anchors too.
     rooted = crowded.groupBy("group", "id", "weight").agg(F.collect_set("root").alias("roots"))
-    marked = scratch.store(rooted.join(scratch.store(largest), "group"))
+    marked = scratch.store(rooted.join(largest, "group"))
     settled = F.array_contains("roots", F.col("largest"))
-    across = compare_all_pairs(marked, items, comparison, scratch, settled)
+    across = compare_all_pairs(marked, items, comparison, settled)
     return links.union(across.select("id", "root"))

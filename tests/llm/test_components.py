@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from moundline.llm.components import connected_components
-from moundline.llm.frames import RANKS_PER_TASK, running_totals
+from moundline.llm.frames import RANKS_PER_TASK, per_key, running_totals
 from moundline.llm.tiles import Comparison, compare_all_pairs, spanning_links
 from moundline.sources.schemas import small_frame
 from moundline.sources.scratch import ScratchTables
-from tests.llm.support import smallest_reachable
+from tests.llm.support import executed_plan, smallest_reachable
 from tests.support import rows_of
 
 
@@ -43,10 +43,8 @@ def test_every_pair_of_a_crowded_group_meets_in_exactly_one_small_tile(spark, se
         partners = size - 1 if tile.sides is None else (tile.sides[:, None] != tile.sides).sum(1)
         return np.arange(size), partners
 
-    comparison = Comparison(list, count_partners, 20)
-    with ScratchTables(spark) as scratch:
-        answers = compare_all_pairs(*numbers(spark, range(200)), comparison, scratch)
-        assert rows_of(answers.groupBy("id").sum("tally")) == [(n, 199) for n in range(200)]
+    answers = compare_all_pairs(*numbers(spark, range(200)), Comparison(list, count_partners, 20))
+    assert rows_of(answers.groupBy("id").sum("tally")) == [(n, 199) for n in range(200)]
 
 
 @pytest.mark.parametrize("crowd", [0, 600])
@@ -73,3 +71,18 @@ def test_running_totals_cross_the_ranges_of_tasks(spark):
     table = small_frame(spark, zip(ranks, range(1, 7)), {"rank": "bigint", "value": "bigint"})
     totals = running_totals(table, F.col("rank"), {"total": "value"})
     assert rows_of(totals, "rank", "total") == list(zip(ranks, [1, 3, 6, 10, 15, 21]))
+
+
+def test_a_hot_key_is_split_when_its_own_aggregates_are_joined_back(spark, settings):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        }
+    )
+    rows = spark.range(90_000, numPartitions=8).selectExpr("id", "if(id % 9 > 0, 0, id) AS key")
+    joined = rows.join(per_key(rows, "key", F.count("*").alias("size")), "key")
+    assert set(joined.toArrow()["size"].to_pylist()) == {1, 80_001}
+    assert "skew=true" in executed_plan(joined)
