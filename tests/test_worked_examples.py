@@ -105,6 +105,12 @@ def test_doing_worse_against_left_handers_is_a_negative_advantage(run):
     assert run("platoon_advantage")[:2] == [(1, 0.0, 2.0, -2.0), (2, None, 0.9, None)]
 
 
+def test_every_batter_has_a_row_for_each_key_count(run):
+    rows = run("count_woba_long", "batter", "count_state", "woba")
+    assert len(rows) == 20
+    assert rows[:4] == [(1, "0-0", None), (1, "0-2", 1.0), (1, "2-0", None), (1, "3-1", None)]
+
+
 def test_the_preview_keeps_batters_without_a_name(run):
     shown = "batter", "formatted_name", "overall_woba", "discipline_score"
     assert run("batter_preview", *shown) == [
