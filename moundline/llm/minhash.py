@@ -123,7 +123,10 @@ def _buckets(signatures: DataFrame, chunk_errors: int) -> DataFrame:
         + F.col("chunk").bitwiseAND(mask)
         for number, mask in enumerate(masks)
     ]
-    chunks = signatures.select("id", F.posexplode("signature").alias("place", "chunk"))
+    # Each signature makes many keys, so a file's worth of them would be too much for one task.
+    tasks = int(signatures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = signatures.select("id", "signature").repartition(tasks, "id")
+    chunks = spread.select("id", F.posexplode("signature").alias("place", "chunk"))
     return chunks.select(F.explode(F.array(*keys)).alias("group"), "id", F.lit(1).alias("weight"))
 
 
