@@ -1,8 +1,12 @@
 """Near-duplicate vectors by random-hyperplane sign hashing (Charikar, 2002).
 
 Two vectors at an angle a fall on the same side of a random hyperplane with probability 1 - a / pi.
-Each of several tables buckets the vectors by their sides of a few hyperplanes. Vectors that share
-a bucket are compared by their exact cosine, and a pair counts in the first table that it shares.
+Each of several tables buckets the vectors by their sides of a few hyperplanes, and a pair counts in
+the first table that it shares.
+
+Buckets are first screened on sketches, the packed signs of the first tables, which take about 32
+bytes however long the vectors are. A vector itself travels only to the buckets where its sketch
+newly meets a close one, and is compared there by its exact cosine.
 """
 
 import math
@@ -24,6 +28,7 @@ VECTORS_PER_BLOCK = 1024
 MEMBERSHIPS_PER_PASS = 1 << 27
 MIN_BITS, MAX_BITS = 8, 30
 MAX_TABLES = 4096
+SKETCH_BITS = 256
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -40,46 +45,96 @@ def _signs(matrix: np.ndarray, planes: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class SignHash:
-    """``tables`` independent hash functions of ``bits`` hyperplanes each."""
+    """``tables`` independent hash functions of ``bits`` hyperplanes each.
+
+    Two sketches are close if they differ in at most ``radius`` of their ``sketch_bits`` signs.
+    """
 
     tables: int
     bits: int
+    sketch_bits: int
+    radius: int
     seed: int
 
     @classmethod
     def sized(cls, vectors: int, threshold: float, miss_rate: float, seed: int) -> "SignHash":
-        """Enough bits for an average bucket to fit in a block, and the tables that this needs."""
+        """Enough bits for an average bucket to fit in a block, and the tables that this needs.
+
+        The radius is the least that keeps the misses of tables and sketches together in bounds.
+        """
         wanted = math.ceil(math.log2(1 + 2 * vectors / VECTORS_PER_BLOCK))
         bits = min(max(wanted, MIN_BITS), MAX_BITS)
-        apart = 1 - (1 - math.acos(threshold) / math.pi) ** bits
+        differ = math.acos(threshold) / math.pi
+        apart = 1 - (1 - differ) ** bits
         tables = math.ceil(math.log(miss_rate) / math.log(apart)) if apart else 1
         if tables > MAX_TABLES:
             raise ValueError(f"a threshold of {threshold} would need {tables} tables")
-        return cls(tables, bits, seed)
+        signs = bits * math.ceil(SKETCH_BITS / bits)
+        radius, missed = signs, apart**tables
+        while radius:
+            missed += math.comb(signs, radius) * differ**radius * (1 - differ) ** (signs - radius)
+            if missed > miss_rate:
+                break
+            radius -= 1
+        return cls(tables, bits, signs, radius, seed)
 
     def planes(self, length: int) -> np.ndarray:
-        """For vectors of this length, one matrix of hyperplanes per table."""
+        """For vectors of this length, one matrix of hyperplanes per table; enough for a sketch."""
         random = np.random.default_rng([self.seed, length])
-        return random.standard_normal((self.tables, length, self.bits))
+        tables = max(self.tables, self.sketch_bits // self.bits)
+        return random.standard_normal((tables, length, self.bits))
 
-    def buckets(self, vector: Column) -> Column:
-        """A vector's bucket in each table, as a number made of its length, the table and signs."""
+    def hashes(self, vector: Column) -> Column:
+        """A vector's ``sketch``, and its ``buckets`` as numbers made of length, table and signs."""
 
-        @F.arrow_udf("array<long>")
-        def keys(vectors: pa.Array) -> pa.Array:
+        @F.arrow_udf("sketch binary, buckets array<long>")
+        def hashed(vectors: pa.Array) -> pa.Array:
             lengths = pc.list_value_length(vectors).to_numpy().astype(np.int64)
-            found = (lengths[:, None] * MAX_TABLES + np.arange(self.tables)) << MAX_BITS
+            keys = (lengths[:, None] * MAX_TABLES + np.arange(self.tables)) << MAX_BITS
+            sides = np.zeros((len(vectors), self.sketch_bits), bool)
             for length in np.unique(lengths):
                 rows = np.flatnonzero(lengths == length)
-                matrix = _matrix(vectors.take(rows))
-                for table, planes in enumerate(self.planes(length)):
-                    found[rows, table] += _signs(matrix, planes)
-            return pa.ListArray.from_arrays(self.tables * np.arange(len(found) + 1), found.ravel())
+                matrix, planes = _matrix(vectors.take(rows)), self.planes(length)
+                sides[rows] = matrix @ np.hstack(planes[: self.sketch_bits // self.bits]) > 0
+                for table in range(self.tables):
+                    keys[rows, table] += _signs(matrix, planes[table])
+            sketches = pa.array(map(bytes, np.packbits(sides, axis=1)), pa.binary())
+            buckets = pa.ListArray.from_arrays(self.tables * np.arange(len(keys) + 1), keys.ravel())
+            return pa.StructArray.from_arrays([sketches, buckets], ["sketch", "buckets"])
+
+        return hashed(vector)
+
+
+def _own_pairs(tile: Tile, marked: np.ndarray) -> np.ndarray:
+    """Of the marked pairs of members, those that this tile answers for."""
+    np.fill_diagonal(marked, False)
+    return marked if tile.sides is None else marked & (tile.sides[:, None] != tile.sides)
+
+
+def _screening(sign_hash: SignHash) -> Comparison:
+    """Counts each member's close sketches, except those that it has met in an earlier table."""
+    places = 1 << np.arange(sign_hash.bits, dtype=np.int32)
+
+    def unpacked(sketches: pa.Array) -> np.ndarray:
+        packed = np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(len(sketches), -1)
+        return np.unpackbits(packed, axis=1, count=sign_hash.sketch_bits)
 
-        return keys(vector)
+    def compare(tile: Tile) -> tuple[np.ndarray, np.ndarray]:
+        signed = 2 * tile.items.astype(np.float32) - 1
+        close = _own_pairs(tile, signed @ signed.T >= sign_hash.sketch_bits - 2 * sign_hash.radius)
+        paired = np.flatnonzero(close.any(axis=1))
+        close, table = close[paired][:, paired], (int(tile.group) >> MAX_BITS) % MAX_TABLES
+        by_table = tile.items.reshape(len(signed), -1, sign_hash.bits)
+        for signs in by_table[paired, :table].swapaxes(0, 1) @ places:
+            close &= signs[:, None] != signs
+        tallies = np.zeros(len(signed), np.int64)
+        tallies[paired] = close.sum(axis=1)
+        return np.arange(len(signed)), tallies
 
+    return Comparison(unpacked, compare, VECTORS_PER_BLOCK)
 
-def _comparison(sign_hash: SignHash, threshold: float) -> Comparison:
+
+def _verification(sign_hash: SignHash, threshold: float) -> Comparison:
     """Finds a tile's roots, and how many vectors each member is linked to for the first time."""
     planes_by_length = {}
 
@@ -87,10 +142,7 @@ def _comparison(sign_hash: SignHash, threshold: float) -> Comparison:
         matrix = _matrix(tile.items.field("vector"))
         products = matrix @ matrix.T
         squares = products.diagonal()
-        linked = products / np.sqrt(np.outer(squares, squares)) >= threshold
-        np.fill_diagonal(linked, False)
-        if tile.sides is not None:
-            linked &= tile.sides[:, None] != tile.sides
+        linked = _own_pairs(tile, products / np.sqrt(np.outer(squares, squares)) >= threshold)
         if not linked.any():
             return np.arange(len(matrix)), 0
         roots = tile.roots(lambda one, others: linked[one, others])
@@ -105,20 +157,33 @@ def _comparison(sign_hash: SignHash, threshold: float) -> Comparison:
     return Comparison(lambda items: items, compare, VECTORS_PER_BLOCK)
 
 
-def _links(
-    points: DataFrame, sign_hash: SignHash, threshold: float, scratch: ScratchTables
-) -> DataFrame:
-    """Spanning links (``id``, ``root``) whose ``tally`` adds up to each vector's direct links.
+def screened_members(points: DataFrame, sign_hash: SignHash, scratch: ScratchTables) -> DataFrame:
+    """The memberships of points (``id``, ``sketch``, ``buckets``) that need an exact comparison.
 
-    Each table shuffles all vectors once, so a large input works through a few tables at a time.
+    Each table shuffles all sketches once, so a large input works through a few tables at a time.
     """
-    items = points.select("id", F.struct("vector", "copies").alias("item"))
-    comparison, found = _comparison(sign_hash, threshold), []
+    sketches, passed = points.select("id", F.col("sketch").alias("item")), []
+    weight = F.lit(1).alias("weight")
     step = max(1, MEMBERSHIPS_PER_PASS // (points.count() + 1))
     for first in range(0, sign_hash.tables, step):
         buckets = F.slice("buckets", first + 1, min(step, sign_hash.tables))
-        members = points.select(F.explode(buckets).alias("group"), "id", F.lit(1).alias("weight"))
-        answers = compare_all_pairs(members, items, comparison)
+        members = points.select(F.explode(buckets).alias("group"), "id", weight)
+        answers = compare_all_pairs(members, sketches, _screening(sign_hash))
+        passed.append(scratch.store(answers.where("tally > 0").select("group", "id").distinct()))
+    return reduce(DataFrame.union, passed).select("group", "id", weight)
+
+
+def _links(
+    points: DataFrame, sign_hash: SignHash, threshold: float, scratch: ScratchTables
+) -> DataFrame:
+    """Spanning links (``id``, ``root``) whose ``tally`` adds up to each vector's direct links."""
+    members = screened_members(points, sign_hash, scratch)
+    wanted = points.join(members, "id", "left_semi")
+    items = wanted.select("id", F.struct("vector", "copies").alias("item"))
+    passes, found = members.count() // MEMBERSHIPS_PER_PASS + 1, []
+    for number in range(passes):
+        share = members.where(F.pmod(F.xxhash64("group"), F.lit(passes)) == number)
+        answers = compare_all_pairs(share, items, _verification(sign_hash, threshold))
         linked = answers.where("tally > 0 OR id != root").groupBy("id", "root")
         found.append(scratch.store(linked.agg(F.sum("tally").alias("tally"))))
     return reduce(DataFrame.union, found)
@@ -162,7 +227,8 @@ def near_duplicate_vectors(
             named.where(F.col("vector").isNotNull())
             .groupBy("digest", "vector")
             .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-            .withColumn("buckets", sign_hash.buckets(F.col("vector")))
+            .withColumn("hashes", sign_hash.hashes(F.col("vector")))
+            .select("digest", "vector", "id", "copies", "hashes.*")
         )
         links = _links(points, sign_hash, threshold, scratch)
         classes = (

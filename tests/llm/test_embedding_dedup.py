@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from moundline.llm import embedding_dedup
-from moundline.llm.embedding_dedup import SignHash, near_duplicate_vectors
+from moundline.llm.embedding_dedup import SignHash, near_duplicate_vectors, screened_members
 from moundline.sources.schemas import small_frame
+from moundline.sources.scratch import ScratchTables
 from tests.llm.support import smallest_reachable, with_clashing_columns
 from tests.support import rows_of
 
@@ -63,3 +64,26 @@ def test_larger_tables_get_finer_buckets_at_the_same_miss_rate():
     assert small.bits < large.bits
     for each in (small, large):
         assert (1 - (1 - math.acos(0.9) / math.pi) ** each.bits) ** each.tables <= 1e-4
+
+
+@pytest.mark.parametrize("vectors, threshold", [(10**3, 0.9), (10**7, 0.9), (10**3, 0.99)])
+def test_tables_and_sketches_together_keep_to_the_miss_rate(vectors, threshold):
+    each, trials, rate = SignHash.sized(vectors, threshold, 0.02, 0), 20_000, 0.02
+    shape = (trials, len(each.planes(2)), each.bits)
+    differs = np.random.default_rng(0).random(shape) < math.acos(threshold) / math.pi
+    meet = (~differs[:, : each.tables].any(axis=2)).any(axis=1)
+    close = differs.reshape(trials, -1)[:, : each.sketch_bits].sum(axis=1) <= each.radius
+    assert 1 - np.mean(meet & close) < rate + 3 * math.sqrt(rate / trials)
+    assert each.radius < each.sketch_bits / 4
+
+
+def test_a_close_pair_travels_to_one_bucket_and_unrelated_vectors_to_none(spark):
+    random = np.random.default_rng(0)
+    vectors = random.normal(size=(600, 256))
+    vectors[50:100] = vectors[:50] + 0.2 * random.normal(size=(50, 256))
+    sign_hash = SignHash.sized(len(vectors), 0.9, 1e-4, 0)
+    rows = embeddings(spark, enumerate(vectors.tolist()))
+    hashed = rows.select("vec_id", sign_hash.hashes(rows["embedding"])).toDF("id", "hashes")
+    with ScratchTables(spark) as scratch:
+        members = screened_members(hashed.select("id", "hashes.*"), sign_hash, scratch)
+        assert rows_of(members, "id") == [(n,) for n in range(100)]
