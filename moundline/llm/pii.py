@@ -85,11 +85,11 @@ def replace_personal_data(
 ) -> DataFrame:
     """Rewrite the texts, and add ``n_replaced`` and the ``replaced`` spans of the new text.
 
-    Names, e-mail and IP addresses, access tokens, and telephone, card, bank account and social
-    security numbers are replaced. All mentions of an entity get the same surrogate, different
-    entities get different ones, and none is an entity found in the corpus. Without ``secret`` the
-    surrogates cannot be traced back. The real values are held in scratch tables only until this
-    call returns.
+    Names, street, e-mail and IP addresses, access tokens, and telephone, card, bank account and
+    social security numbers are replaced. All mentions of an entity get the same surrogate,
+    different entities get different ones, and none is an entity found in the corpus. Without
+    ``secret`` the surrogates cannot be traced back. The real values are held in scratch tables
+    only until this call returns.
 
     Texts of any length are read whole. A text without personal data, null and empty ones included,
     is unchanged. Ids may be null, and repeated rows all stay. The two new columns replace columns

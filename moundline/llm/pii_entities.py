@@ -46,6 +46,31 @@ _TITLED = re.compile(rf"\b({'|'.join(TITLES)})\.? (?:(?:Dr|Prof)\.? )*(?:({_NAME
 _PAIR = re.compile(rf"\b({_NAME}) (?={_CAPITAL}\. ({_NAME})|({_NAME}))")
 _WORD = re.compile(rf"\b(?:{_NAME}|{_CAPITAL}{{2,}}\b)")
 
+# Words for kinds of street by language, and the small words within addresses.
+_STREETS = {
+    "en": "Street|St|Avenue|Ave|Road|Rd|Boulevard|Blvd|Lane|Ln|Drive|Terrace",
+    "fr": "rue|avenue|boulevard|allée|impasse|chemin|quai",
+    "es": "Calle|Avenida|Paseo|Plaza",
+    "ru": "улица|ул|проспект|переулок",
+    "de": "straße|strasse|str|weg|gasse|allee",
+}
+_PARTICLES = "de|del|des|du|la|las|los|d|l|bis|д"
+_STREET_NAME = rf"(?:(?:{_PARTICLES})[ '’]){{0,2}}{_NAME}(?: {_NAME})?"
+# After the street, four digits would more often be a year.
+_HOUSE = r"\d{1,3}[a-z]?(?![.,:/-]\d)"
+_ADDRESS = re.compile(
+    rf"\b(?:\d{{1,5}}[A-Za-z]? (?:{_NAME} ){{1,3}}(?:{_STREETS['en']})"
+    rf"|\d{{1,4}}(?: bis)?,? (?i:{_STREETS['fr']}) {_STREET_NAME}"
+    rf"|(?:{_STREETS['es']}|{_STREETS['ru']})\.? {_STREET_NAME},? (?:д\. )?{_HOUSE}"
+    rf"|{_CAPITAL}{_SMALL}{{2,}}(?:{_STREETS['de']}|str\.) {_HOUSE})\b"
+)
+# A word of an address. Its group ``own`` is what identifies the place, if anything does.
+ADDRESS_WORD = re.compile(
+    rf"(?:{'|'.join(_STREETS.values())}|{_PARTICLES}"
+    rf"|(?P<own>\w+?)(?P<ending>{_STREETS['de']}|))\b",
+    re.IGNORECASE,
+)
+
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _SECRET_LABEL = r"(?i:token|secret|passw(?:or)?d|(?:api|access|secret)[_-]?key)"
 _WORD_WITH_DIGIT = r"""(?=[^\s"'\d]{0,200}\d)[^\s"']{7,}\w"""
@@ -68,6 +93,10 @@ _STRUCTURED_LINE = re.compile(r"^[^\n\d@:_-]*(?:[\d@:_-]|AKIA).*", re.MULTILINE)
 # Fast tests that every text with a mention passes, in the syntax of Arrow's regular expressions.
 _STRUCTURED_HINT = r"[\p{Nd}@:_-]|AKIA"
 _NAME_HINT = rf"(?:{'|'.join([*TITLES, *map(str.capitalize, _GENDERS)])})\.? \p{{Lu}}"
+_ADDRESS_HINT = (
+    rf"\p{{Nd}}.* (?:{_STREETS['en']}|(?i:{_STREETS['fr']}))\b"
+    rf"|(?:{_STREETS['es']}|{_STREETS['ru']}|{_STREETS['de']})\.? .*\p{{Nd}}"
+)
 
 _MENTION = pa.struct(
     {"start": pa.int32(), "end": pa.int32(), "kind": pa.string(), "value": pa.string()}
@@ -124,6 +153,13 @@ def _structured_mentions(text: str) -> Iterator[Mention]:
                 yield Mention(*match.span(match.lastgroup), kind, value)
 
 
+def _address_mentions(text: str) -> Iterator[Mention]:
+    """Street addresses. The value is the number and the name, so "Street" and "St" agree."""
+    for match in _ADDRESS.finditer(text):
+        words = (word["own"] for word in ADDRESS_WORD.finditer(match[0]))
+        yield Mention(*match.span(), "address", " ".join(filter(None, words)).lower())
+
+
 def _name_mentions(text: str) -> Iterator[Mention]:
     """Names after a title or a known given name, and every other place where the text has them."""
     kinds = {}
@@ -145,7 +181,11 @@ def _name_mentions(text: str) -> Iterator[Mention]:
 def find_mentions(texts: pa.Array) -> pa.Array:
     """The mentions of each text from left to right; of overlapping ones, the first and longest."""
     candidates = [[] for _ in range(len(texts))]
-    for hint, search in ((_STRUCTURED_HINT, _structured_mentions), (_NAME_HINT, _name_mentions)):
+    for hint, search in (
+        (_STRUCTURED_HINT, _structured_mentions),
+        (_ADDRESS_HINT, _address_mentions),
+        (_NAME_HINT, _name_mentions),
+    ):
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, hint)).to_pylist():
             candidates[row].extend(search(texts[row].as_py()))
     found = [[] for _ in candidates]

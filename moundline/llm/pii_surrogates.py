@@ -3,10 +3,11 @@
 import hmac
 import ipaddress
 import random
+import re
 import string
 import unicodedata
 
-from moundline.llm.pii_entities import GIVEN_NAMES, iban_digits, luhn_digit
+from moundline.llm.pii_entities import ADDRESS_WORD, GIVEN_NAMES, iban_digits, luhn_digit
 
 # So many draws come from the list of given names, before names are invented.
 LISTED_ATTEMPTS = 2
@@ -66,6 +67,13 @@ def _octet(octet: str, source: random.Random) -> str:
     return str(source.randrange(10 ** (len(octet) - 1), min(10 ** len(octet), 255)))
 
 
+def _address_word(word: str, growth: str, source: random.Random) -> str:
+    if not word[0].isdigit():
+        return "".join(_like(letter, source) for letter in word)
+    rest = "".join(_like(symbol, source) for symbol in growth + word[1:])
+    return source.choice(string.digits[1:]) + rest
+
+
 def draw_surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
     """A canonical value of the same kind, gender, script and format, decided by an HMAC.
 
@@ -76,6 +84,8 @@ def draw_surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
     growth = "0" * max(0, attempt - FORMAT_ATTEMPTS + 1)
     if kind.endswith("name"):
         return _name(kind, value, attempt, source)
+    if kind == "address":
+        return " ".join(_address_word(word, growth, source) for word in value.split())
     if kind in ("ipv4", "ipv6") and growth:
         return str(ipaddress.IPv6Address("2001:db8::") + source.getrandbits(96))
     if kind == "ipv4":
@@ -95,10 +105,24 @@ def draw_surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
     return value[:kept] + _scramble(value[kept:] + growth, source)
 
 
+def _written_address(surrogate: str, original: str) -> str:
+    fresh = iter(surrogate.split())
+
+    def replace(word: re.Match) -> str:
+        if not (old := word["own"]):
+            return word[0]
+        case = str.upper if old.isupper() else str.capitalize if old[0].isupper() else str.lower
+        return case(next(fresh)) + word["ending"]
+
+    return ADDRESS_WORD.sub(replace, original)
+
+
 def as_written(kind: str, surrogate: str, original: str) -> str:
     """Give a canonical surrogate the case and the separators of the mention that it replaces."""
     if kind.endswith("name"):
         return surrogate.upper() if original.isupper() else surrogate.capitalize()
+    if kind == "address":
+        return _written_address(surrogate, original)
     symbols = [symbol for symbol in surrogate if symbol.isalnum()]
     if kind in ("secret", "ipv4", "ipv6") or len(symbols) != sum(map(str.isalnum, original)):
         return surrogate

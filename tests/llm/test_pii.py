@@ -9,7 +9,7 @@ import pytest
 
 from moundline.llm.pii import replace_personal_data
 from moundline.llm.pii_entities import GIVEN_NAMES, find_mentions, iban_digits, luhn_digit
-from moundline.llm.pii_surrogates import FORMAT_ATTEMPTS, draw_surrogate, script_of
+from moundline.llm.pii_surrogates import FORMAT_ATTEMPTS, as_written, draw_surrogate, script_of
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import rows_of
 
@@ -24,6 +24,7 @@ SAMPLES = [
     ("number 000-12-3456", "ssn", "000-12-3456"),
     ("pay GB82 WEST 1234 5698 7654 32 now", "iban", "GB82 WEST 1234 5698 7654 32"),
     ('my_api_key = "00aa11bb22cc33dd"', "secret", "00aa11bb22cc33dd"),
+    ("at 4021B Old Quorvane Road, upstairs", "address", "4021B Old Quorvane Road"),
     ("key ghp_MadeUpMadeUpMadeUp00", "secret", "MadeUpMadeUpMadeUp00"),
 ]
 
@@ -49,7 +50,34 @@ def test_ordinary_numbers_and_capitals_are_not_personal_data():
     assert mentions(text) == mentions("The token: expired.") == []
 
 
-@pytest.mark.parametrize("piece", ["token=", "a.", "a@", "1 ", "1.", "+1", "Mr. ", "Mary ", "AB12"])
+@pytest.mark.parametrize(
+    "written, again, shape",
+    [
+        ("12 Mary Quorvane Street", "12 Mary Quorvane St", r"[1-9]\d( [A-Z][a-z]+){2} St(reet)?"),
+        ("7 bis, rue de l'Ozère", "7 Rue de l’Ozère", r"[1-9]( bis,)? [Rr]ue de l.[A-Z][a-z]{4}"),
+        ("Calle del Zaquí, 48", "Calle Zaquí 48", r"Calle (del )?[A-Z][a-z]{4},? [1-9]\d"),
+        ("Quorvanstraße 5a", "Quorvanstr. 5a", r"[A-Z][a-z]{6}str(aße|\.) [1-9][a-z]"),
+        ("ул. Заквила, д. 9", "улица Заквила 9", r"ул(\.|ица) [А-Я][а-я]{6}(, д\.)? [1-9]"),
+    ],
+)
+def test_an_address_keeps_its_form_and_is_one_entity_in_any_spelling(written, again, shape):
+    found = find_mentions(pa.array([f"({written}).", again])).to_pylist()
+    [value] = {mention["value"] for [mention] in found}
+    surrogate = draw_surrogate(b"key", "address", value, 0)
+    assert len(draw_surrogate(b"key", "address", value, FORMAT_ATTEMPTS)) == len(value) + 1
+    for original in (written, again):
+        new = as_written("address", surrogate, original)
+        assert mentions(f"({original}).") == [("address", original)]
+        assert new != original and re.fullmatch(shape, new)
+
+
+def test_a_street_without_a_house_number_is_not_an_address():
+    assert mentions("In 3 days Wall Street fell. Der Ausweg 2024, 12 rue, Plaza Mayor 10:30.") == []
+
+
+@pytest.mark.parametrize(
+    "piece", ["token=", "a.", "a@", "1 ", "1.", "+1", "Mr. ", "Mary ", "AB12", "1 Ab St ", "1 rue "]
+)
 def test_hostile_texts_take_linear_time(piece):
     started = time.process_time()
     mentions(piece * 100_000 + " :")
