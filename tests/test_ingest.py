@@ -4,6 +4,7 @@ import math
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from moundline.cli import main
@@ -110,3 +111,20 @@ def test_requests_are_judged_one_by_one(spark, source, folder, monkeypatch):
     )
     assert rows_of(ingest.ingest_requested_ranges(source, asked, folder)) == expected
     assert len(raw.discover(spark, folder)) == 2
+
+
+def test_ranges_are_written_unsorted_without_changing_the_session(
+    spark, source, folder, monkeypatch, settings
+):
+    open_files, zone = "spark.sql.maxConcurrentOutputFileWriters", "spark.sql.session.timeZone"
+    write, seen = DataFrameWriter.parquet, []
+
+    def watched(writer, *arguments, **options):
+        own = writer._spark.conf
+        seen.append((int(own.get(open_files)) >= 2, own.get(zone), spark.conf.get(open_files)))
+        write(writer, *arguments, **options)
+
+    settings({zone: "Asia/Tokyo"})
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    assert ingest.store_ranges(source, [APRIL, MAY], folder) == {APRIL: 4, MAY: 2}
+    assert seen == [(True, "Asia/Tokyo", "0")]
