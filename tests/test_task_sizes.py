@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moundline.operators import quality
+from moundline.operators.pitches import enrich
 from tests.support import pitches, players
 
 
@@ -28,3 +29,7 @@ def assert_small_tasks(spark, capsys):
 def test_validation(spark, assert_small_tasks):
     register = players(spark, (20, "bat", "sam"))
     assert_small_tasks(lambda rows: quality.offending_pitches(rows, register))
+
+
+def test_enrichment(assert_small_tasks):
+    assert_small_tasks(enrich)
