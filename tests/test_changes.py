@@ -100,3 +100,21 @@ def test_the_compact_command(spark, tmp_path, capsys):
     before = rows_of(archive.read())
     main(["compact", "archive", str(tmp_path)])
     assert "changes-1.parquet" in capsys.readouterr().out and rows_of(archive.read()) == before
+
+
+@pytest.mark.parametrize("words", [1, 1000])
+def test_large_batches_screen_the_base_without_losing_a_row(spark, table, monkeypatch, words):
+    limits = {"MAX_UNSCREENED_BYTES": 0, "MAX_PUSHED_KEYS": 1, "FILTER_WORDS": words}
+    for name, value in limits.items():
+        monkeypatch.setattr(changes, name, value)
+    table.append(numbers(spark, (0, 200), "a"), 0)
+    table.append(numbers(spark, (180, 220), "b"), 1)
+    assert rows_of(table.read()) == [(key, "a" if key < 180 else "b") for key in range(220)]
+    narrower = numbers(spark, (179, 181), "asked").withColumn("id", F.col("id").cast("int"))
+    assert rows_of(table.matching(narrower)) == [(179, "a"), (180, "b")]
+
+
+def test_the_first_download_is_shuffled_once(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(changes, "write_table", lambda rows, *_: rows.explain())
+    PitchArchive(spark, str(tmp_path)).add_download(pitches(spark, {}, {}))
+    assert capsys.readouterr().out.count("Exchange") == 1
