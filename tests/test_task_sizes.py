@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from moundline.models import next_pitch
 from moundline.operators import quality
 from moundline.operators.pitches import enrich
 from tests.support import pitches, players
@@ -33,3 +34,7 @@ def test_validation(spark, assert_small_tasks):
 
 def test_enrichment(assert_small_tasks):
     assert_small_tasks(enrich)
+
+
+def test_next_pitch_contexts(assert_small_tasks):
+    assert_small_tasks(next_pitch.pitch_contexts)
