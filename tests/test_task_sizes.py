@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moundline.models import next_pitch
-from moundline.operators import quality, sequences, workload
+from moundline.operators import matchups, quality, sequences, workload
 from moundline.operators.pitches import enrich
 from tests.support import pitches, players
 
@@ -46,3 +46,7 @@ def test_velocity_fatigue(assert_small_tasks):
 
 def test_pitch_transitions(assert_small_tasks):
     assert_small_tasks(sequences.pitch_transitions)
+
+
+def test_head_to_head(assert_small_tasks):
+    assert_small_tasks(matchups.head_to_head)
