@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from moundline.models import next_pitch
+from moundline.models import injury, next_pitch
 from moundline.operators import matchups, quality, sequences, workload
 from moundline.operators.pitches import enrich
 from tests.support import pitches, players
@@ -50,3 +50,9 @@ def test_pitch_transitions(assert_small_tasks):
 
 def test_head_to_head(assert_small_tasks):
     assert_small_tasks(matchups.head_to_head)
+
+
+def test_days_before_the_injured_list(spark, assert_small_tasks):
+    days = [f"DATE'2024-06-01' AS {name}" for name in ("first_day", "last_day")]
+    stints = spark.range(1).selectExpr("id AS player_id", *days)
+    assert_small_tasks(lambda rows: injury.pitcher_days(rows, stints))
