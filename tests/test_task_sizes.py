@@ -56,3 +56,7 @@ def test_days_before_the_injured_list(spark, assert_small_tasks):
     days = [f"DATE'2024-06-01' AS {name}" for name in ("first_day", "last_day")]
     stints = spark.range(1).selectExpr("id AS player_id", *days)
     assert_small_tasks(lambda rows: injury.pitcher_days(rows, stints))
+
+
+def test_days_before_an_absence(assert_small_tasks):
+    assert_small_tasks(injury.pitcher_days)
