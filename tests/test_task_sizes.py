@@ -60,3 +60,7 @@ def test_days_before_the_injured_list(spark, assert_small_tasks):
 
 def test_days_before_an_absence(assert_small_tasks):
     assert_small_tasks(injury.pitcher_days)
+
+
+def test_count_moves(assert_small_tasks):
+    assert_small_tasks(sequences._count_moves)
