@@ -194,6 +194,13 @@ def test_the_two_stages_multiply_out(league):
     assert roc_auc(likeliest.is_strikeout, likeliest.p_strikeout) > 0.6
 
 
+def test_candidate_types_are_scored_in_tasks_of_bounded_size(league, monkeypatch):
+    monkeypatch.setattr(outcomes, "AT_BATS_PER_TASK", 500)
+    scored = outcomes.two_stage_strikeout_probabilities(league)
+    sizes = rows_of(scored.groupBy(F.spark_partition_id()).count(), "count")
+    assert len(sizes) == math.ceil(SCORED_AT_BATS / 500) and max(sizes) <= (2 * 500,)
+
+
 def test_contact_models_beat_a_constant_guess(league, model_folder):
     balls = contact_features(league)
     rows = complete(contact.contact_predictions(contact.CONTACT_MODEL, balls, model_folder))
