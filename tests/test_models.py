@@ -232,6 +232,13 @@ def test_the_previous_pitch_helps_to_predict_the_next(league, model_folder):
     assert (rows.predicted_type == rows.pitch_type).mean() > baseline + 0.15
 
 
+def test_the_latest_pitches_are_not_gathered_into_one_task(league, model_folder, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    predicted = next_pitch.next_pitch_predictions(league, model_folder)
+    sizes = complete(predicted.groupBy(F.spark_partition_id()).count())["count"]
+    assert sizes.max() < 0.6 * sizes.sum()
+
+
 def test_a_drop_in_speed_raises_the_risk_of_an_absence(spark, model_folder):
     draw, outings = np.random.default_rng(7), []
     for pitcher in range(60):
