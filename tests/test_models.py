@@ -330,6 +330,14 @@ def test_kept_models_score_without_training_as_they_did_when_trained(
     assert sorted(complete(spark.read.parquet(f"{tmp_path}/answer")).pitch_type) == ["FF", "SL"]
 
 
+def test_the_held_out_season_is_scored_by_several_tasks(spark, league, model_folder, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    ModelFolder(spark, model_folder).train(league, ["contact_boosting"])
+    scores = load_table(spark, f"{model_folder}/contact_boosting", "scores")
+    sizes = complete(scores.groupBy(F.input_file_name()).count())["count"]
+    assert sizes.max() < 0.6 * sizes.sum()
+
+
 def test_retraining_on_one_season_leaves_no_old_model_in_use(spark, league, kept, tmp_path):
     folder, latest = tmp_path / "models", league.where("year(game_date) = 2024")
     models = ModelFolder(spark, str(folder))
